@@ -53,11 +53,17 @@ def fill_month_gaps(counts: DataFrame, by: Keys = (), value: str = "order_count"
     return filled.select(*by, "month", F.coalesce(F.col(value), F.lit(0)).cast("long").alias(value))
 
 
-def monthly_demand(rows: DataFrame, by: Keys = ()) -> DataFrame:
-    """Gap-filled monthly distinct order counts per series, ordered by series and month.
+def monthly_series(rows: DataFrame, by: Keys = ()) -> DataFrame:
+    """Gap-filled monthly distinct order counts per series (unordered).
 
     ``rows`` carry ``order_id``, ``month`` (null months are ignored) and the ``by`` columns.
     """
     by = keys(by)
     counts = monthly_counts(rows.where(F.col("month").isNotNull()), by)
-    return fill_month_gaps(counts, by).orderBy(*by, "month")
+    return fill_month_gaps(counts, by)
+
+
+def monthly_demand(rows: DataFrame, by: Keys = ()) -> DataFrame:
+    """:func:`monthly_series` ordered by series and month."""
+    by = keys(by)
+    return monthly_series(rows, by).orderBy(*by, "month")
