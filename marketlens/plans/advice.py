@@ -112,6 +112,7 @@ def order_briefs(
     return Briefs(briefs.brief_lines(groups, by, bodies, title), groups, by)
 
 
+@inputs.query
 def seller_subjects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every seller named in the seller table or in a stored reply."""
     return (
@@ -179,6 +180,7 @@ def with_prompt(texts: DataFrame) -> DataFrame:
 # ------------------------------------------------------------------ queries
 
 
+@inputs.query
 def analysis_context(spark: SparkSession, data_dir: str) -> DataFrame:
     """The marketplace brief as one text, also written as a text file."""
     texts = sinks.materialize(order_briefs(spark, data_dir).texts(), sinks.artifact_dir(spark, "brief_table"))
@@ -187,12 +189,14 @@ def analysis_context(spark: SparkSession, data_dir: str) -> DataFrame:
     return texts.withColumn("path", F.lit(out))
 
 
+@inputs.query
 def analysis_context_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """One brief per customer state, from that state's orders, payments, items, reviews and
     deliveries."""
     return order_briefs(spark, data_dir, by_state=True).texts()
 
 
+@inputs.query
 def context_sections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bullet items of every titled section, pulled back out of the per-state briefs."""
     texts = order_briefs(spark, data_dir, by_state=True).texts()
@@ -200,6 +204,7 @@ def context_sections(spark: SparkSession, data_dir: str) -> DataFrame:
     return briefs.section_items(texts, titles, [STATE])
 
 
+@inputs.query
 def recommendation_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Instructions plus brief, for the marketplace and for every customer state."""
     market = with_prompt(order_briefs(spark, data_dir).texts()).select(
@@ -211,16 +216,19 @@ def recommendation_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
     return market.unionByName(states)
 
 
+@inputs.query
 def parse_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validated recommendation items of every stored reply."""
     return replies.parsed_items(inputs.table(spark, data_dir, "advice_replies"))
 
 
+@inputs.query
 def reply_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse status, kept items and qualification of every stored reply."""
     return replies.reply_outcomes(inputs.table(spark, data_dir, "advice_replies"))
 
 
+@inputs.query
 def resolve_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per seller: the first qualifying reply or the rule fallback, with provenance."""
     resolved = replies.resolve(inputs.table(spark, data_dir, "advice_replies"), seller_subjects(spark, data_dir))
@@ -230,11 +238,13 @@ def resolve_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@inputs.query
 def rule_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five rule-based recommendations for the marketplace, quoting its figures."""
     return order_briefs(spark, data_dir).rules().orderBy("position")
 
 
+@inputs.query
 def recommendation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole marketplace recommendation job: brief, prompt, rules (no stored reply is
     addressed to the whole marketplace), and one JSON record written."""
@@ -257,6 +267,7 @@ def recommendation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.orderBy("position")
 
 
+@inputs.query
 def seller_briefs(spark: SparkSession, data_dir: str) -> DataFrame:
     """One brief and prompt per seller, with its stored replies in attempt order."""
     texts = with_prompt(seller_brief_parts(spark, data_dir).texts())
@@ -268,6 +279,7 @@ def seller_briefs(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@inputs.query
 def seller_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Final items per seller (chosen reply or rules) with provenance, and one JSON record
     per seller written."""

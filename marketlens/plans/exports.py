@@ -51,6 +51,7 @@ def ingest_tables(
     return reduce(DataFrame.unionByName, stats)
 
 
+@inputs.query
 def ingest_marketplace_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed copies of all marketplace tables, with per-table ingestion counts."""
     return ingest_tables(spark, data_dir, sinks.artifact_dir(spark, "typed_tables"))
@@ -95,6 +96,7 @@ def export_monthly_demand(series: DataFrame, path: str) -> DataFrame:
     return sinks.read_csv(spark, path, DEMAND_CSV_SCHEMA).orderBy("month")
 
 
+@inputs.query
 def revenue_by_month_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly payment revenue, written as a CSV file and returned as read back."""
     return export_revenue_by_month(inputs.order_revenue(spark, data_dir), sinks.artifact_dir(spark, "revenue_by_month.csv"))
@@ -103,6 +105,7 @@ def revenue_by_month_export(spark: SparkSession, data_dir: str) -> DataFrame:
 REVENUE_BY_MONTH_EXPORT_SQL = REVENUE_BY_MONTH_SQL
 
 
+@inputs.query
 def monthly_demand_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gap-filled monthly demand, written as a CSV file and returned as read back."""
     series = demand.monthly_series(inputs.order_months(spark, data_dir))
@@ -160,6 +163,7 @@ def _market_base(spark: SparkSession, data_dir: str, label: str) -> tuple[DataFr
     return order_rev, series
 
 
+@inputs.query
 def analysis_summary_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nested summary record, written as one JSON document and returned as one row."""
     order_rev, series = _market_base(spark, data_dir, "summary_base")
@@ -169,6 +173,7 @@ def analysis_summary_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return record
 
 
+@inputs.query
 def marketplace_report_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """End-to-end run writing every artifact: summary record, recommendations record,
     brief text and the two monthly CSV files. Returns one row per artifact with its path

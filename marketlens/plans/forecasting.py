@@ -98,15 +98,18 @@ bts AS (
 # ------------------------------------------------------------------ marketplace series
 
 
+@inputs.query
 def demand_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The marketplace's gap-filled monthly demand series."""
     return demand.monthly_series(inputs.order_months(spark, data_dir))
 
 
+@inputs.query
 def _origins(spark: SparkSession, data_dir: str) -> DataFrame:
     return fc.training_origins(demand_series(spark, data_dir))
 
 
+@inputs.query
 def train_holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training months up to the cutoff and the next three holdout months."""
     return fc.train_holdout_split(demand_series(spark, data_dir))
@@ -120,6 +123,7 @@ UNION ALL
 """
 
 
+@inputs.query
 def forecast_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three forecast months after the last training month."""
     return fc.forecast_calendar(_origins(spark, data_dir)).select(F.col("step").cast("int"), "month")
@@ -131,6 +135,7 @@ SELECT CAST(step AS INTEGER) AS step, month FROM preds
 """
 
 
+@inputs.query
 def moving_average_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training months and their trailing three-month average."""
     return fc.moving_average(_origins(spark, data_dir))
@@ -143,6 +148,7 @@ SELECT COUNT(*) AS n, AVG(order_count) FILTER (WHERE r <= 3) AS ma FROM t
 """
 
 
+@inputs.query
 def linear_trend_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Least-squares trend of the last twelve training months, three months ahead."""
     return fc.linear_trend(_origins(spark, data_dir))
@@ -166,6 +172,7 @@ FROM f CROSS JOIN range(0, 3) h(h)
 """
 
 
+@inputs.query
 def seasonal_naive_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """The value twelve months before each forecast month."""
     return fc.seasonal_naive(_origins(spark, data_dir))
@@ -179,6 +186,7 @@ FROM origin o CROSS JOIN range(0, 3) h(h) WHERE o.p >= 12
 """
 
 
+@inputs.query
 def ensemble_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """The blended, rounded and clamped prediction for each forecast month."""
     return fc.ensemble_forecast(_origins(spark, data_dir)).select("month", "predicted_order_count")
@@ -190,6 +198,7 @@ SELECT month, predicted_order_count FROM preds
 """
 
 
+@inputs.query
 def demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole forecasting job with holdout RMSE and MAE on every row."""
     return fc.forecast_demand(demand_series(spark, data_dir))
@@ -202,6 +211,7 @@ FROM final
 """
 
 
+@inputs.query
 def forecast_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast months inside the series with their actuals and errors."""
     return fc.forecast_errors(fc.forecast_demand(demand_series(spark, data_dir)))
@@ -214,6 +224,7 @@ FROM final WHERE actual_order_count IS NOT NULL
 """
 
 
+@inputs.query
 def forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """RMSE, MAE and scored months of the three-month forecast."""
     return fc.forecast_accuracy(fc.forecast_demand(demand_series(spark, data_dir)))
@@ -228,6 +239,7 @@ FROM scored
 """
 
 
+@inputs.query
 def forecast_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training series, holdout actuals and forecast in one long table."""
     series = demand_series(spark, data_dir)
@@ -244,6 +256,7 @@ SELECT 'Forecast', month, predicted_order_count FROM preds
 """
 
 
+@inputs.query
 def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rolling-origin evaluation of the blend at every month up to the cutoff."""
     return fc.backtest(demand_series(spark, data_dir))
@@ -264,6 +277,7 @@ def _segment_forecast(series: DataFrame, key: str) -> DataFrame:
     )
 
 
+@inputs.query
 def demand_forecast_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three-month forecast and holdout scores for every customer state's own series."""
     series = demand.monthly_series(segments.state_order_months(spark, data_dir), [segments.STATE])
@@ -276,6 +290,7 @@ SELECT customer_state, month, predicted_order_count, actual_order_count, rmse, m
 """
 
 
+@inputs.query
 def demand_forecast_by_seller(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three-month forecast and holdout scores for every seller's own series."""
     series = demand.monthly_series(segments.seller_order_months(spark, data_dir), ["seller_id"])
@@ -288,6 +303,7 @@ SELECT seller_id, month, predicted_order_count, actual_order_count, rmse, mae FR
 """
 
 
+@inputs.query
 def demand_forecast_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three-month forecast and holdout scores for every product category's series."""
     series = demand.monthly_series(segments.category_order_months(spark, data_dir), ["category"])
@@ -300,6 +316,7 @@ SELECT category, month, predicted_order_count, actual_order_count, rmse, mae FRO
 """
 
 
+@inputs.query
 def forecast_backtest_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rolling-origin evaluation repeated for every customer state's series."""
     series = demand.monthly_series(segments.state_order_months(spark, data_dir), [segments.STATE])

@@ -43,6 +43,7 @@ sales AS (
 )"""
 
 
+@inputs.query
 def order_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every order row with its exact payment total (0 if unpaid) and purchase month."""
     return inputs.order_revenue(spark, data_dir)
@@ -54,6 +55,7 @@ SELECT order_id, order_status, order_purchase_timestamp, order_payment_value, mo
 """
 
 
+@inputs.query
 def business_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total payment revenue, distinct orders and average order value."""
     return revenue.business_overview(inputs.order_revenue(spark, data_dir))
@@ -70,6 +72,7 @@ FROM orev
 """
 
 
+@inputs.query
 def revenue_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payment revenue per purchase month; months without orders are absent."""
     return revenue.revenue_by_month(inputs.order_revenue(spark, data_dir))
@@ -82,6 +85,7 @@ FROM orev WHERE month IS NOT NULL GROUP BY month ORDER BY month
 """
 
 
+@inputs.query
 def monthly_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct orders per purchase month, 0 for empty months between first and last."""
     return demand.monthly_demand(inputs.order_months(spark, data_dir))
@@ -108,6 +112,7 @@ SELECT month, order_count FROM series ORDER BY month
 """
 
 
+@inputs.query
 def recent_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last three monthly revenue figures up to the holdout's end month."""
     monthly = revenue.revenue_by_month(inputs.order_revenue(spark, data_dir))
@@ -124,6 +129,7 @@ SELECT month, revenue FROM m ORDER BY month DESC LIMIT 3
 """
 
 
+@inputs.query
 def category_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every item row with its English category and item revenue (price + freight)."""
     return inputs.category_sales(spark, data_dir)
@@ -135,6 +141,7 @@ SELECT order_id, order_item_id, product_id, seller_id, category, item_revenue FR
 """
 
 
+@inputs.query
 def top_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five categories with the highest item revenue."""
     return categories.top_categories(inputs.category_sales(spark, data_dir), settings.TOP_N)
@@ -157,6 +164,7 @@ SELECT rank, category, item_revenue, orders FROM ranked WHERE rank <= 5 ORDER BY
 """
 
 
+@inputs.query
 def category_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every category ranked by item revenue, ties by name."""
     totals = categories.category_totals(inputs.category_sales(spark, data_dir))
@@ -170,6 +178,7 @@ SELECT rank, category, item_revenue, orders, items FROM ranked ORDER BY rank
 """
 
 
+@inputs.query
 def payment_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five payment types with the highest paid value."""
     return payments.payment_mix(payments.order_type_totals(inputs.payments(spark, data_dir)), settings.TOP_N)
@@ -187,6 +196,7 @@ FROM t QUALIFY rank <= 5 ORDER BY rank
 """
 
 
+@inputs.query
 def review_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct reviews, mean score and share of scores 1-2."""
     return reviews.review_summary(inputs.table(spark, data_dir, "order_reviews"))
@@ -200,6 +210,7 @@ FROM order_reviews HAVING COUNT(*) > 0
 """
 
 
+@inputs.query
 def delivery_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivery days and late flag of every delivered order row."""
     return delivery.delivery_facts(inputs.orders(spark, data_dir))
@@ -220,6 +231,7 @@ SELECT order_id, order_status, delivery_days, is_late FROM facts
 """
 
 
+@inputs.query
 def delivery_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivered orders, mean delivery days and late share."""
     return delivery.delivery_summary(delivery.delivery_facts(inputs.orders(spark, data_dir)))
@@ -234,6 +246,7 @@ FROM facts HAVING COUNT(*) > 0
 """
 
 
+@inputs.query
 def top_customer_states(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five customer states with the most distinct orders."""
     return customers.top_customer_states(inputs.orders_with_state(spark, data_dir), settings.TOP_N)
@@ -250,6 +263,7 @@ FROM t QUALIFY rank <= 5 ORDER BY rank
 """
 
 
+@inputs.query
 def metric_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Headline overview, satisfaction and delivery figures in long form."""
     overview = revenue.business_overview(inputs.order_revenue(spark, data_dir))
@@ -285,6 +299,7 @@ UNION ALL SELECT 'Late delivery share', s FROM dv
 """
 
 
+@inputs.query
 def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, columns and missing cells of every marketplace table present, largest first.
 
@@ -298,6 +313,7 @@ def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.table_profile(tables)
 
 
+@inputs.query
 def date_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """Earliest and latest purchase time and their months."""
     return profile.date_range(inputs.orders(spark, data_dir))
@@ -311,6 +327,7 @@ FROM market_orders
 """
 
 
+@inputs.query
 def payment_item_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per order: payment total against item total (price + freight)."""
     return revenue.payment_item_reconciliation(
@@ -340,6 +357,7 @@ FROM o LEFT JOIN p ON o.order_id = p.order_id LEFT JOIN i ON o.order_id = i.orde
 """
 
 
+@inputs.query
 def geolocation_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct geolocation samples with the number of rows folded into each."""
     return geo.geolocation_dedup(inputs.table(spark, data_dir, "geolocation"))
@@ -352,6 +370,7 @@ FROM geolocation GROUP BY ALL
 """
 
 
+@inputs.query
 def zip_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
     """One representative coordinate per zip prefix from distinct samples."""
     return geo.zip_centroids(inputs.table(spark, data_dir, "geolocation"))
@@ -371,6 +390,7 @@ GROUP BY d.geolocation_zip_code_prefix
 """
 
 
+@inputs.query
 def orders_per_unique_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders, payment revenue and purchase span per real customer."""
     orders = inputs.orders(spark, data_dir)
@@ -393,6 +413,7 @@ GROUP BY c.customer_unique_id
 """
 
 
+@inputs.query
 def approx_orders_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct orders and real customers per customer state."""
     orders = customers.with_customer(

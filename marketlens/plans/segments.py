@@ -83,19 +83,23 @@ CATEGORY_SERIES_CTE = gap_filled_counts_sql(CATEGORY_MEMBERS_SQL, "category")
 # ------------------------------------------------------------------ helpers
 
 
+@inputs.query
 def state_order_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue.order_revenue(inputs.orders_with_state(spark, data_dir), inputs.payments(spark, data_dir), [STATE])
 
 
+@inputs.query
 def state_order_months(spark: SparkSession, data_dir: str) -> DataFrame:
     return demand.order_months(inputs.orders_with_state(spark, data_dir), [STATE])
 
 
+@inputs.query
 def seller_order_months(spark: SparkSession, data_dir: str) -> DataFrame:
     items = inputs.table(spark, data_dir, "order_items")
     return demand.members_by_month(items, inputs.order_months(spark, data_dir), "seller_id")
 
 
+@inputs.query
 def category_order_months(spark: SparkSession, data_dir: str) -> DataFrame:
     return demand.members_by_month(inputs.category_sales(spark, data_dir), inputs.order_months(spark, data_dir), "category")
 
@@ -103,6 +107,7 @@ def category_order_months(spark: SparkSession, data_dir: str) -> DataFrame:
 # ------------------------------------------------------------------ states
 
 
+@inputs.query
 def business_overview_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue, distinct orders and average order value per customer state."""
     return revenue.business_overview(state_order_revenue(spark, data_dir), [STATE])
@@ -117,6 +122,7 @@ FROM so GROUP BY customer_state
 """
 
 
+@inputs.query
 def revenue_by_month_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payment revenue per customer state and purchase month; empty months absent."""
     return revenue.revenue_by_month(state_order_revenue(spark, data_dir), [STATE])
@@ -129,6 +135,7 @@ FROM so WHERE month IS NOT NULL GROUP BY customer_state, month
 """
 
 
+@inputs.query
 def monthly_demand_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gap-filled monthly distinct orders per customer state, each over its own span."""
     return demand.monthly_demand(state_order_months(spark, data_dir), [STATE])
@@ -140,6 +147,7 @@ SELECT customer_state, month, order_count FROM series
 """
 
 
+@inputs.query
 def top_categories_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five highest-revenue categories within each customer state.
 
@@ -173,6 +181,7 @@ FROM t QUALIFY rank <= 5
 """
 
 
+@inputs.query
 def payment_mix_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five payment types with the highest paid value within each customer state."""
     per_order = payments.order_type_totals(inputs.payments(spark, data_dir)).join(
@@ -198,6 +207,7 @@ FROM t QUALIFY rank <= 5
 """
 
 
+@inputs.query
 def delivery_summary_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivered orders, mean delivery days and late share per customer state."""
     facts = delivery.delivery_facts(inputs.orders_with_state(spark, data_dir), [STATE])
@@ -218,6 +228,7 @@ FROM f GROUP BY customer_state
 """
 
 
+@inputs.query
 def review_summary_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Review count, mean score and low-score share per customer state."""
     rv = inputs.table(spark, data_dir, "order_reviews").join(inputs.order_states(spark, data_dir), "order_id", "left")
@@ -237,6 +248,7 @@ GROUP BY os.customer_state
 # ------------------------------------------------------------------ sellers
 
 
+@inputs.query
 def seller_item_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Item revenue, items, distinct orders and products per seller, ranked by revenue."""
     items = inputs.table(spark, data_dir, "order_items")
@@ -264,6 +276,7 @@ FROM t
 """
 
 
+@inputs.query
 def seller_revenue_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Item revenue and distinct orders per seller and purchase month."""
     items = inputs.table(spark, data_dir, "order_items").select("seller_id", "order_id", item_revenue_col().alias("rev"))
@@ -283,6 +296,7 @@ FROM order_items i JOIN om ON i.order_id = om.order_id GROUP BY 1, 2
 """
 
 
+@inputs.query
 def monthly_demand_by_seller(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gap-filled monthly distinct orders per seller, each over its own span."""
     return demand.monthly_demand(seller_order_months(spark, data_dir), ["seller_id"])
@@ -294,6 +308,7 @@ SELECT seller_id, month, order_count FROM series
 """
 
 
+@inputs.query
 def delivery_summary_by_seller(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivered orders, mean delivery days and late share over each seller's orders."""
     facts = delivery.delivery_facts(inputs.orders(spark, data_dir)).dropDuplicates(["order_id"])
@@ -312,6 +327,7 @@ FROM m JOIN f1 ON m.order_id = f1.order_id GROUP BY m.seller_id
 """
 
 
+@inputs.query
 def review_summary_by_seller(spark: SparkSession, data_dir: str) -> DataFrame:
     """Review count, mean score and low-score share over the orders holding each seller's items."""
     members = inputs.table(spark, data_dir, "order_items").select("seller_id", "order_id").distinct()
@@ -328,6 +344,7 @@ FROM order_reviews r JOIN m ON r.order_id = m.order_id GROUP BY m.seller_id
 """
 
 
+@inputs.query
 def approx_monthly_demand_by_seller(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct orders per seller and purchase month (HyperLogLog++).
 
@@ -342,6 +359,7 @@ def approx_monthly_demand_by_seller(spark: SparkSession, data_dir: str) -> DataF
 # ------------------------------------------------------------------ categories
 
 
+@inputs.query
 def monthly_demand_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gap-filled monthly distinct orders per product category, each over its own span."""
     return demand.monthly_demand(category_order_months(spark, data_dir), ["category"])
@@ -353,6 +371,7 @@ SELECT category, month, order_count FROM series
 """
 
 
+@inputs.query
 def category_revenue_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Item revenue, distinct orders and items per category and purchase month."""
     dated = inputs.category_sales(spark, data_dir).join(inputs.order_months(spark, data_dir), "order_id", "inner")

@@ -113,7 +113,9 @@ def read_table(
     check_name(name)
     path = table_path(data_dir, name, fmt)
     try:
-        raw = _read_csv(spark, path, name) if fmt == "csv" else spark.read.parquet(path)
+        # Parquet columns are matched by name against the declared schema, so no job is
+        # spent inferring the schema from file footers; absent columns read as null.
+        raw = _read_csv(spark, path, name) if fmt == "csv" else spark.read.schema(STORED[name]).parquet(path)
     except AnalysisException as exc:
         if exc.getCondition() != "PATH_NOT_FOUND":
             raise
