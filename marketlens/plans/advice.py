@@ -58,42 +58,46 @@ def _span(series: DataFrame, by: list[str]) -> DataFrame:
     return series.groupBy(*by).agg(*cols) if by else series.agg(*cols)
 
 
+FACT_COLUMNS = [STATE, "order_delivered_customer_date", "order_estimated_delivery_date"]
+
+
+def order_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every order row with its customer state, payment total, purchase month and delivery
+    times, stored once so each brief section reads one pre-joined table instead of
+    joining orders, customers and payments again."""
+    facts = revenue.order_revenue(inputs.orders_with_state(spark, data_dir), inputs.payments(spark, data_dir), FACT_COLUMNS)
+    return sinks.materialize(facts, sinks.work_dir(spark, "order_facts"))
+
+
 def order_briefs(
-    spark: SparkSession,
-    data_dir: str,
-    by_state: bool = False,
-    order_rev: DataFrame | None = None,
-    series: DataFrame | None = None,
+    spark: SparkSession, data_dir: str, by_state: bool = False, facts: DataFrame | None = None
 ) -> Briefs:
     """Marketplace brief, or one brief per customer state (the null state included).
 
-    ``order_rev`` and ``series`` may pass already stored order revenue rows and monthly
-    demand (for the marketplace) so a job that writes several artifacts scans once.
+    ``facts`` may pass an already stored :func:`order_facts` table.
     """
     by = [STATE] if by_state else []
-    orders = inputs.orders_with_state(spark, data_dir) if by_state else inputs.orders(spark, data_dir)
-    pay = inputs.payments(spark, data_dir)
-    if order_rev is None:
-        order_rev = revenue.order_revenue(orders, pay, by)
-    if series is None:
-        series = demand.monthly_series(demand.order_months(orders, by), by)
-    overview = join_on_keys(revenue.business_overview(order_rev, by), _span(series, by), by, "left")
-    recent = revenue.recent_revenue(revenue.revenue_by_month(order_rev, by), settings.HOLDOUT_END,
+    facts = order_facts(spark, data_dir) if facts is None else facts
+    series = demand.monthly_series(
+        facts.where(F.col("month").isNotNull()).select("order_id", "month", *by).distinct(), by
+    )
+    overview = join_on_keys(revenue.business_overview(facts, by), _span(series, by), by, "left")
+    recent = revenue.recent_revenue(revenue.revenue_by_month(facts, by), settings.HOLDOUT_END,
                                     settings.RECENT_MONTHS, by)
     forecast = fc.forecast_demand(series, by)
 
     sales = inputs.category_sales(spark, data_dir)
-    pay_types = payments.order_type_totals(pay)
+    pay_types = payments.order_type_totals(inputs.payments(spark, data_dir))
     rv = inputs.table(spark, data_dir, "order_reviews")
     if by_state:
-        states = inputs.order_states(spark, data_dir)
+        states = facts.select("order_id", STATE).dropDuplicates(["order_id"])
         sales = sales.join(states, "order_id", "left")
         pay_types = pay_types.join(states, "order_id", "left")
         rv = rv.join(states, "order_id", "left")
     top_cats = categories.top_categories(sales, settings.TOP_N, by)
     mix = payments.payment_mix(pay_types, settings.TOP_N, by)
     review = reviews.review_summary(rv, by)
-    deliv = delivery.delivery_summary(delivery.delivery_facts(orders, by), by)
+    deliv = delivery.delivery_summary(delivery.delivery_facts(facts, by), by)
 
     bodies = [
         briefs.overview_lines(overview, by, holdout_start(), settings.HOLDOUT_END),
@@ -105,14 +109,13 @@ def order_briefs(
         briefs.delivery_lines(deliv, by),
     ]
     if not by_state:
-        top_states = customers.top_customer_states(inputs.orders_with_state(spark, data_dir), settings.TOP_N)
+        top_states = customers.top_customer_states(facts, settings.TOP_N)
         bodies.append(briefs.ranked_lines(top_states, by, briefs.STATES, STATE, None))
     groups = overview.select(*by)
     title = F.concat(F.lit(briefs.TITLE + ": customer state "), F.coalesce(F.col(STATE), F.lit("unknown"))) if by_state else None
     return Briefs(briefs.brief_lines(groups, by, bodies, title), groups, by)
 
 
-@inputs.query
 def seller_subjects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every seller named in the seller table or in a stored reply."""
     return (
@@ -122,27 +125,33 @@ def seller_subjects(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def seller_orders(spark: SparkSession, data_dir: str, facts: DataFrame) -> DataFrame:
+    """One row per (seller, order) holding the seller's items: its item revenue and the
+    order's month, state and delivery facts (null when the order is missing), stored once."""
+    items = inputs.table(spark, data_dir, "order_items")
+    per_order = items.groupBy(SELLER, "order_id").agg(money_sum(item_revenue_col()).alias("item_revenue"))
+    one_row = facts.dropDuplicates(["order_id"]).select(
+        "order_id", "month", STATE, "order_status", "order_purchase_timestamp", *FACT_COLUMNS[1:]
+    )
+    return sinks.materialize(per_order.join(one_row, "order_id", "left"), sinks.work_dir(spark, "seller_orders"))
+
+
 def seller_brief_parts(spark: SparkSession, data_dir: str) -> Briefs:
     """One brief per seller from its items, the orders holding them, their payments,
     reviews, deliveries and customers' states."""
     by = [SELLER]
-    items = inputs.table(spark, data_dir, "order_items")
-    months = inputs.order_months(spark, data_dir)
-    members = items.select(SELLER, "order_id").distinct()
+    so = seller_orders(spark, data_dir, order_facts(spark, data_dir))
+    members = so.select(SELLER, "order_id")
+    dated = so.where(F.col("month").isNotNull())
 
-    item_totals = items.groupBy(SELLER).agg(
-        money_sum(item_revenue_col()).alias("total_revenue"), F.count_distinct("order_id").alias("total_orders")
-    )
-    series = demand.monthly_series(demand.members_by_month(items, months, SELLER), by)
-    overview = join_on_keys(item_totals, _span(series, by), by, "left").withColumn(
-        "avg_order_value", (F.col("total_revenue") / F.col("total_orders")).cast("decimal(38,2)")
+    totals = so.groupBy(SELLER).agg(
+        money_sum("item_revenue").alias("total_revenue"), F.count(F.lit(1)).alias("total_orders")
     )
-    monthly = (
-        items.select(SELLER, "order_id", item_revenue_col().alias("rev"))
-        .join(months, "order_id", "inner")
-        .groupBy(SELLER, "month")
-        .agg(money_sum("rev").alias("revenue"))
+    series = demand.monthly_series(dated.select(SELLER, "order_id", "month"), by)
+    overview = join_on_keys(totals, _span(series, by), by, "left").withColumn(
+        "avg_order_value", F.bround(F.col("total_revenue") / F.col("total_orders"), 2).cast("decimal(38,2)")
     )
+    monthly = dated.groupBy(SELLER, "month").agg(money_sum("item_revenue").alias("revenue"))
     recent = revenue.recent_revenue(monthly, settings.HOLDOUT_END, settings.RECENT_MONTHS, by)
     forecast = fc.forecast_demand(series, by)
     top_cats = categories.top_categories(inputs.category_sales(spark, data_dir), settings.TOP_N, by)
@@ -151,11 +160,8 @@ def seller_brief_parts(spark: SparkSession, data_dir: str) -> Briefs:
         settings.TOP_N, by,
     )
     review = reviews.review_summary(inputs.table(spark, data_dir, "order_reviews").join(members, "order_id", "inner"), by)
-    facts = delivery.delivery_facts(inputs.orders(spark, data_dir)).dropDuplicates(["order_id"])
-    deliv = delivery.delivery_summary(members.join(facts, "order_id", "inner"), by)
-    state_orders = members.join(inputs.order_states(spark, data_dir), "order_id", "inner").where(
-        F.col(STATE).isNotNull()
-    ).groupBy(SELLER, STATE).agg(F.count(F.lit(1)).alias("orders"))
+    deliv = delivery.delivery_summary(delivery.delivery_facts(so.where(F.col("order_status").isNotNull()), by), by)
+    state_orders = so.where(F.col(STATE).isNotNull()).groupBy(SELLER, STATE).agg(F.count(F.lit(1)).alias("orders"))
     top_states = top_n(state_orders, by, [F.desc("orders"), F.asc(STATE)], settings.TOP_N)
 
     bodies = [
@@ -183,7 +189,7 @@ def with_prompt(texts: DataFrame) -> DataFrame:
 @inputs.query
 def analysis_context(spark: SparkSession, data_dir: str) -> DataFrame:
     """The marketplace brief as one text, also written as a text file."""
-    texts = sinks.materialize(order_briefs(spark, data_dir).texts(), sinks.artifact_dir(spark, "brief_table"))
+    texts = sinks.materialize(order_briefs(spark, data_dir).texts(), sinks.work_dir(spark, "briefs"))
     out = sinks.artifact_dir(spark, "analysis_context")
     sinks.write_text(texts, "context", out)
     return texts.withColumn("path", F.lit(out))
@@ -199,7 +205,7 @@ def analysis_context_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
 @inputs.query
 def context_sections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bullet items of every titled section, pulled back out of the per-state briefs."""
-    texts = order_briefs(spark, data_dir, by_state=True).texts()
+    texts = sinks.materialize(order_briefs(spark, data_dir, by_state=True).texts(), sinks.work_dir(spark, "briefs"))
     titles = [briefs.SECTION_TITLES[s] for s in sorted(briefs.SECTION_TITLES)]
     return briefs.section_items(texts, titles, [STATE])
 
@@ -255,7 +261,7 @@ def recommendation_report(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("position").cast("int"), "theme", "priority", "action", "rationale",
         F.lit(settings.NOT_CALLED_TAG).alias("model_used"), "prompt",
     )
-    stored = sinks.materialize(items, sinks.artifact_dir(spark, "recommendation_items"))
+    stored = sinks.materialize(items, sinks.work_dir(spark, "recommendation_items"))
     record = stored.agg(
         F.first("model_used").alias("model_used"),
         F.first("prompt").alias("prompt"),
@@ -288,7 +294,7 @@ def seller_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     items = replies.final_items(resolved, rules, [SELLER]).select(
         SELLER, "position", "source", "action", "rationale", "priority", "model_used"
     )
-    stored = sinks.materialize(items, sinks.artifact_dir(spark, "seller_recommendation_items"))
+    stored = sinks.materialize(items, sinks.work_dir(spark, "seller_recommendation_items"))
     records = stored.groupBy(SELLER).agg(
         F.first("model_used").alias("model_used"),
         F.transform(F.array_sort(F.collect_list(F.struct("position", "action", "rationale", "priority"))),

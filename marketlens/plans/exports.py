@@ -155,20 +155,23 @@ def write_summary(record: DataFrame, path: str) -> str:
     return sinks.write_json(doc, path)
 
 
-def _market_base(spark: SparkSession, data_dir: str, label: str) -> tuple[DataFrame, DataFrame]:
-    """Order revenue rows and the monthly demand series, stored once for a job's artifacts."""
-    root = sinks.artifact_dir(spark, label)
-    order_rev = sinks.materialize(inputs.order_revenue(spark, data_dir), f"{root}/order_revenue")
-    series = sinks.materialize(demand.monthly_series(demand.order_months(inputs.orders(spark, data_dir))), f"{root}/series")
-    return order_rev, series
+def _market_base(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Stored order facts and the monthly demand series derived from them, shared by
+    every artifact of a job."""
+    facts = advice.order_facts(spark, data_dir)
+    series = sinks.materialize(
+        demand.monthly_series(facts.where(F.col("month").isNotNull()).select("order_id", "month").distinct()),
+        sinks.work_dir(spark, "monthly_series"),
+    )
+    return facts, series
 
 
 @inputs.query
 def analysis_summary_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nested summary record, written as one JSON document and returned as one row."""
-    order_rev, series = _market_base(spark, data_dir, "summary_base")
-    rules = advice.order_briefs(spark, data_dir, order_rev=order_rev, series=series).rules()
-    record = sinks.materialize(summary_record(order_rev, series, rules), sinks.artifact_dir(spark, "summary_record"))
+    facts, series = _market_base(spark, data_dir)
+    rules = advice.order_briefs(spark, data_dir, facts=facts).rules()
+    record = sinks.materialize(summary_record(facts, series, rules), sinks.work_dir(spark, "summary_record"))
     write_summary(record, sinks.artifact_dir(spark, "analysis_summary.json"))
     return record
 
@@ -179,8 +182,8 @@ def marketplace_report_run(spark: SparkSession, data_dir: str) -> DataFrame:
     brief text and the two monthly CSV files. Returns one row per artifact with its path
     and row count."""
     root = sinks.artifact_dir(spark, "report_run")
-    order_rev, series = _market_base(spark, data_dir, "report_base")
-    parts = advice.order_briefs(spark, data_dir, order_rev=order_rev, series=series)
+    facts, series = _market_base(spark, data_dir)
+    parts = advice.order_briefs(spark, data_dir, facts=facts)
     lines = sinks.materialize(parts.lines, f"{root}/brief_lines")
     parts = advice.Briefs(lines, parts.groups, parts.by)
 
@@ -197,9 +200,9 @@ def marketplace_report_run(spark: SparkSession, data_dir: str) -> DataFrame:
         )
     ).select(F.lit(settings.NOT_CALLED_TAG).alias("model_used"), "prompt", "recommendations")
     sinks.write_json(recs, f"{root}/recommendations.json")
-    record = summary_record(order_rev, series, rules)
+    record = summary_record(facts, series, rules)
     write_summary(record, f"{root}/analysis_summary.json")
-    rev_csv = export_revenue_by_month(order_rev, f"{root}/revenue_by_month.csv")
+    rev_csv = export_revenue_by_month(facts, f"{root}/revenue_by_month.csv")
     dem_csv = export_monthly_demand(series, f"{root}/monthly_demand.csv")
 
     counts = [

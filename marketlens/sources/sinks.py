@@ -27,6 +27,11 @@ def artifact_dir(spark: SparkSession, job: str) -> str:
     return fresh_dir(spark, f"artifacts/{job}")
 
 
+def work_dir(spark: SparkSession, label: str) -> str:
+    """A fresh folder under the checkpoint root for an intermediate table of one run."""
+    return fresh_dir(spark, f"work/{label}")
+
+
 def _iso_dates(df: DataFrame) -> DataFrame:
     cols = []
     for f in df.schema.fields:
