@@ -384,3 +384,37 @@ SELECT s.category, om.month, CAST(SUM(s.item_revenue) AS DECIMAL(38,2)) AS item_
        COUNT(DISTINCT s.order_id) AS orders, COUNT(*) AS items
 FROM sales s JOIN om ON s.order_id = om.order_id GROUP BY 1, 2
 """
+
+
+# ------------------------------------------------------------------ delivery outcome
+
+
+@inputs.query
+def review_summary_by_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Review count, mean score and low-score share for orders delivered late, delivered
+    on time, and not delivered (or unknown), to measure how lateness shows in reviews."""
+    facts = delivery.delivery_facts(inputs.orders(spark, data_dir)).dropDuplicates(["order_id"]).select(
+        "order_id", "is_late"
+    )
+    outcome = (
+        F.when(F.col("is_late").isNull(), F.lit("not_delivered"))
+        .when(F.col("is_late"), F.lit("late"))
+        .otherwise(F.lit("on_time"))
+    )
+    rv = inputs.table(spark, data_dir, "order_reviews").join(facts, "order_id", "left").withColumn(
+        "delivery_outcome", outcome
+    )
+    return reviews.review_summary(rv, ["delivery_outcome"])
+
+
+REVIEW_SUMMARY_BY_LATENESS_SQL = f"""
+WITH {DELIVERY_FACTS_CTE},
+f1 AS (SELECT DISTINCT order_id, is_late FROM facts)
+SELECT CASE WHEN f1.is_late IS NULL THEN 'not_delivered' WHEN f1.is_late THEN 'late' ELSE 'on_time' END
+         AS delivery_outcome,
+       COUNT(DISTINCT r.review_id) AS review_count,
+       round_even(AVG(r.review_score), 2) AS avg_review_score,
+       round_even(COUNT(*) FILTER (WHERE r.review_score <= 2) / COUNT(*), 4) AS low_score_share
+FROM order_reviews r LEFT JOIN f1 ON r.order_id = f1.order_id
+GROUP BY 1
+"""
