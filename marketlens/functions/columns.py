@@ -55,6 +55,16 @@ def elapsed_days(start: str | Column, end: str | Column) -> Column:
     return micros / F.lit(SECONDS_PER_DAY * 1_000_000)
 
 
+def approx_distinct(c: str | Column, lg_k: int = 14) -> Column:
+    """Estimated distinct count from a mergeable HLL sketch (Apache DataSketches).
+
+    Small groups are counted exactly (the sketch keeps a list, then a set, before it
+    switches to 2**lg_k registers); with lg_k 14 larger counts carry about 0.8% relative
+    standard error. Partial sketches merge across partitions, so no distinct step runs.
+    """
+    return F.hll_sketch_estimate(F.hll_sketch_agg(col_of(c), lg_k)).cast("long")
+
+
 def null_safe_keys(left: str, right: str, keys: Sequence[str]) -> Column | None:
     """Join condition matching ``keys`` of two aliased frames, nulls equal to nulls."""
     cond = None

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketlens.functions.columns import approx_distinct
 from marketlens.operators.grouping import keys, top_n
 
 
@@ -34,16 +35,14 @@ def top_customer_states(orders_with_state: DataFrame, n: int = 5) -> DataFrame:
     return ranked.select(F.col("rank").cast("int"), "customer_state", "orders").orderBy("rank")
 
 
-def approx_orders_by_state(orders_with_customer: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct orders and distinct real customers per state (HyperLogLog++).
-
-    The sketches merge across partitions, so the cost does not grow with distinct ids.
-    """
+def approx_orders_by_state(orders_with_customer: DataFrame, lg_k: int = 14) -> DataFrame:
+    """Estimated distinct orders and distinct real customers per state from HLL sketches,
+    which merge across partitions, so the cost does not grow with distinct ids."""
     return (
         orders_with_customer.where(F.col("customer_state").isNotNull())
         .groupBy("customer_state")
         .agg(
-            F.approx_count_distinct("order_id", rsd).alias("orders"),
-            F.approx_count_distinct("customer_unique_id", rsd).alias("buyers"),
+            approx_distinct("order_id", lg_k).alias("orders"),
+            approx_distinct("customer_unique_id", lg_k).alias("buyers"),
         )
     )

@@ -17,7 +17,7 @@ from marketlens.operators import categories, delivery, demand, payments, reviews
 from marketlens.operators.categories import item_revenue_col
 from marketlens.operators.grouping import top_n
 from marketlens.operators.ranking import global_rank
-from marketlens.functions.columns import money_sum
+from marketlens.functions.columns import approx_distinct, money_sum
 from marketlens.plans import inputs
 from marketlens.plans.marketplace import CATEGORY_SALES_CTE, DELIVERY_FACTS_CTE
 
@@ -346,14 +346,14 @@ FROM order_reviews r JOIN m ON r.order_id = m.order_id GROUP BY m.seller_id
 
 @inputs.query
 def approx_monthly_demand_by_seller(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distinct orders per seller and purchase month (HyperLogLog++).
+    """Estimated distinct orders per seller and purchase month from HLL sketches.
 
     Item rows go straight into mergeable sketches, skipping the distinct step of an
-    exact count; only one sketch per (seller, month) and partition is shuffled.
+    exact count; only one compact sketch per (seller, month) and partition is shuffled.
     """
     items = inputs.table(spark, data_dir, "order_items").select("seller_id", "order_id")
     dated = items.join(inputs.order_months(spark, data_dir), "order_id", "inner")
-    return dated.groupBy("seller_id", "month").agg(F.approx_count_distinct("order_id", 0.01).alias("order_count"))
+    return dated.groupBy("seller_id", "month").agg(approx_distinct("order_id").alias("order_count"))
 
 
 # ------------------------------------------------------------------ categories
