@@ -254,12 +254,12 @@ def forecast_timeline(series: DataFrame, forecast: DataFrame, by: Keys = (), cut
     return hist.unionByName(fc)
 
 
-def moving_average(origins: DataFrame, by: Keys = ()) -> DataFrame:
+def moving_average_forecast(origins: DataFrame, by: Keys = ()) -> DataFrame:
     """``n`` and the trailing moving average at each series' training origin."""
     return origins.select(*keys(by), "n", F.col("ma").cast("double").alias("ma"))
 
 
-def linear_trend(origins: DataFrame, by: Keys = (), cutoff: dt.date = TRAIN_END, horizon: int = HORIZON) -> DataFrame:
+def linear_trend_forecast(origins: DataFrame, by: Keys = (), cutoff: dt.date = TRAIN_END, horizon: int = HORIZON) -> DataFrame:
     """Intercept, slope and extrapolated trend per step; series need 2 training months."""
     by = keys(by)
     a, b, _ = _trend_parts(F.col("hist"))
@@ -274,7 +274,7 @@ def linear_trend(origins: DataFrame, by: Keys = (), cutoff: dt.date = TRAIN_END,
     )
 
 
-def seasonal_naive(origins: DataFrame, by: Keys = (), cutoff: dt.date = TRAIN_END, horizon: int = HORIZON) -> DataFrame:
+def seasonal_naive_forecast(origins: DataFrame, by: Keys = (), cutoff: dt.date = TRAIN_END, horizon: int = HORIZON) -> DataFrame:
     """Value twelve months back per step; series need 12 training months."""
     by = keys(by)
     cal = forecast_calendar(origins.where(F.col("n") >= SEASON), by, cutoff, horizon)
@@ -290,7 +290,7 @@ def _total(arr: Column) -> Column:
     return F.aggregate(arr, F.lit(0.0), lambda acc, v: acc + v)
 
 
-def backtest(series: DataFrame, by: Keys = (), cutoff: dt.date = TRAIN_END, horizon: int = HORIZON) -> DataFrame:
+def forecast_backtest(series: DataFrame, by: Keys = (), cutoff: dt.date = TRAIN_END, horizon: int = HORIZON) -> DataFrame:
     """Rolling-origin evaluation: a forecast at every month from each series' 2nd month to
     the cutoff's month, scored on the following ``horizon`` months inside the series.
 

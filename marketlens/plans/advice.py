@@ -47,7 +47,7 @@ class Briefs:
     by: list[str]
 
     def texts(self) -> DataFrame:
-        return briefs.fold_briefs(self.lines, self.by)
+        return briefs.analysis_context(self.lines, self.by)
 
     def rules(self) -> DataFrame:
         return briefs.rule_recommendations(self.lines, self.groups, self.by)
@@ -180,7 +180,7 @@ def seller_brief_parts(spark: SparkSession, data_dir: str) -> Briefs:
 
 
 def with_prompt(texts: DataFrame) -> DataFrame:
-    return texts.withColumn("prompt", F.concat(F.lit(INSTRUCTIONS + "\n\n"), F.col("context")))
+    return briefs.recommendation_prompts(texts, INSTRUCTIONS)
 
 
 # ------------------------------------------------------------------ queries
@@ -191,7 +191,7 @@ def analysis_context(spark: SparkSession, data_dir: str) -> DataFrame:
     """The marketplace brief as one text, also written as a text file."""
     texts = sinks.materialize(order_briefs(spark, data_dir).texts(), sinks.work_dir(spark, "briefs"))
     out = sinks.artifact_dir(spark, "analysis_context")
-    sinks.write_text(texts, "context", out)
+    sinks.text_sink(texts, "context", out)
     return texts.withColumn("path", F.lit(out))
 
 
@@ -207,7 +207,7 @@ def context_sections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bullet items of every titled section, pulled back out of the per-state briefs."""
     texts = sinks.materialize(order_briefs(spark, data_dir, by_state=True).texts(), sinks.work_dir(spark, "briefs"))
     titles = [briefs.SECTION_TITLES[s] for s in sorted(briefs.SECTION_TITLES)]
-    return briefs.section_items(texts, titles, [STATE])
+    return briefs.context_sections(texts, titles, [STATE])
 
 
 @inputs.query
@@ -225,7 +225,7 @@ def recommendation_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
 @inputs.query
 def parse_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validated recommendation items of every stored reply."""
-    return replies.parsed_items(inputs.table(spark, data_dir, "advice_replies"))
+    return replies.parse_recommendations(inputs.table(spark, data_dir, "advice_replies"))
 
 
 @inputs.query
@@ -237,7 +237,7 @@ def reply_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 @inputs.query
 def resolve_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per seller: the first qualifying reply or the rule fallback, with provenance."""
-    resolved = replies.resolve(inputs.table(spark, data_dir, "advice_replies"), seller_subjects(spark, data_dir))
+    resolved = replies.resolve_recommendations(inputs.table(spark, data_dir, "advice_replies"), seller_subjects(spark, data_dir))
     return resolved.select(
         SELLER, "outcome", "model_used", "reply_id",
         F.coalesce(F.size("chosen_items"), F.lit(len(briefs.RULES))).cast("int").alias("items"),
@@ -269,7 +269,7 @@ def recommendation_report(spark: SparkSession, data_dir: str) -> DataFrame:
                     lambda x: F.struct(x["action"].alias("action"), x["rationale"].alias("rationale"),
                                        x["priority"].alias("priority"))).alias("recommendations"),
     )
-    sinks.write_json(record, sinks.artifact_dir(spark, "recommendations"))
+    sinks.json_sink(record, sinks.artifact_dir(spark, "recommendations"))
     return stored.orderBy("position")
 
 
@@ -289,7 +289,7 @@ def seller_briefs(spark: SparkSession, data_dir: str) -> DataFrame:
 def seller_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Final items per seller (chosen reply or rules) with provenance, and one JSON record
     per seller written."""
-    resolved = replies.resolve(inputs.table(spark, data_dir, "advice_replies"), seller_subjects(spark, data_dir))
+    resolved = replies.resolve_recommendations(inputs.table(spark, data_dir, "advice_replies"), seller_subjects(spark, data_dir))
     rules = seller_brief_parts(spark, data_dir).rules()
     items = replies.final_items(resolved, rules, [SELLER]).select(
         SELLER, "position", "source", "action", "rationale", "priority", "model_used"
@@ -301,5 +301,5 @@ def seller_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
                     lambda x: F.struct(x["action"].alias("action"), x["rationale"].alias("rationale"),
                                        x["priority"].alias("priority"))).alias("recommendations"),
     )
-    sinks.write_json(records, sinks.artifact_dir(spark, "seller_recommendations"))
+    sinks.json_sink(records, sinks.artifact_dir(spark, "seller_recommendations"))
     return stored

@@ -85,14 +85,14 @@ DEMAND_CSV_SCHEMA = "month DATE, order_count BIGINT"
 def export_revenue_by_month(order_rev: DataFrame, path: str) -> DataFrame:
     """Write monthly revenue as one CSV file (header month,revenue) and read it back."""
     spark = order_rev.sparkSession
-    sinks.write_csv(revenue.revenue_by_month(order_rev), path)
+    sinks.csv_sink(revenue.revenue_by_month(order_rev), path)
     return sinks.read_csv(spark, path, REVENUE_CSV_SCHEMA).orderBy("month")
 
 
 def export_monthly_demand(series: DataFrame, path: str) -> DataFrame:
     """Write the gap-filled monthly demand as one CSV file (header month,order_count)."""
     spark = series.sparkSession
-    sinks.write_csv(series.orderBy("month"), path)
+    sinks.csv_sink(series.orderBy("month"), path)
     return sinks.read_csv(spark, path, DEMAND_CSV_SCHEMA).orderBy("month")
 
 
@@ -152,7 +152,7 @@ def write_summary(record: DataFrame, path: str) -> str:
         F.struct("model_name", "predictions", "rmse", "mae").alias("forecast"),
         F.struct("model_used", "recommendations").alias("llm"),
     )
-    return sinks.write_json(doc, path)
+    return sinks.json_sink(doc, path)
 
 
 def _market_base(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -188,7 +188,7 @@ def marketplace_report_run(spark: SparkSession, data_dir: str) -> DataFrame:
     parts = advice.Briefs(lines, parts.groups, parts.by)
 
     texts = advice.with_prompt(parts.texts())
-    sinks.write_text(texts, "context", f"{root}/analysis_context.txt")
+    sinks.text_sink(texts, "context", f"{root}/analysis_context.txt")
     rules = sinks.materialize(parts.rules(), f"{root}/rules")
     recs = texts.select("prompt").join(
         rules.agg(
@@ -199,7 +199,7 @@ def marketplace_report_run(spark: SparkSession, data_dir: str) -> DataFrame:
             ).alias("recommendations")
         )
     ).select(F.lit(settings.NOT_CALLED_TAG).alias("model_used"), "prompt", "recommendations")
-    sinks.write_json(recs, f"{root}/recommendations.json")
+    sinks.json_sink(recs, f"{root}/recommendations.json")
     record = summary_record(facts, series, rules)
     write_summary(record, f"{root}/analysis_summary.json")
     rev_csv = export_revenue_by_month(facts, f"{root}/revenue_by_month.csv")

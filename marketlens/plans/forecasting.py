@@ -138,7 +138,7 @@ SELECT CAST(step AS INTEGER) AS step, month FROM preds
 @inputs.query
 def moving_average_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training months and their trailing three-month average."""
-    return fc.moving_average(_origins(spark, data_dir))
+    return fc.moving_average_forecast(_origins(spark, data_dir))
 
 
 MOVING_AVERAGE_FORECAST_SQL = f"""
@@ -151,7 +151,7 @@ SELECT COUNT(*) AS n, AVG(order_count) FILTER (WHERE r <= 3) AS ma FROM t
 @inputs.query
 def linear_trend_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Least-squares trend of the last twelve training months, three months ahead."""
-    return fc.linear_trend(_origins(spark, data_dir))
+    return fc.linear_trend_forecast(_origins(spark, data_dir))
 
 
 LINEAR_TREND_FORECAST_SQL = f"""
@@ -175,7 +175,7 @@ FROM f CROSS JOIN range(0, 3) h(h)
 @inputs.query
 def seasonal_naive_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """The value twelve months before each forecast month."""
-    return fc.seasonal_naive(_origins(spark, data_dir))
+    return fc.seasonal_naive_forecast(_origins(spark, data_dir))
 
 
 SEASONAL_NAIVE_FORECAST_SQL = f"""
@@ -259,7 +259,7 @@ SELECT 'Forecast', month, predicted_order_count FROM preds
 @inputs.query
 def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rolling-origin evaluation of the blend at every month up to the cutoff."""
-    return fc.backtest(demand_series(spark, data_dir))
+    return fc.forecast_backtest(demand_series(spark, data_dir))
 
 
 FORECAST_BACKTEST_SQL = f"""
@@ -320,7 +320,7 @@ SELECT category, month, predicted_order_count, actual_order_count, rmse, mae FRO
 def forecast_backtest_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rolling-origin evaluation repeated for every customer state's series."""
     series = demand.monthly_series(segments.state_order_months(spark, data_dir), [segments.STATE])
-    return fc.backtest(series, [segments.STATE]).select(segments.STATE, "cutoff_month", "months_scored", "rmse", "mae")
+    return fc.forecast_backtest(series, [segments.STATE]).select(segments.STATE, "cutoff_month", "months_scored", "rmse", "mae")
 
 
 FORECAST_BACKTEST_BY_STATE_SQL = f"""

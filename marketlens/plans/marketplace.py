@@ -10,7 +10,7 @@ from marketlens import settings
 from marketlens.operators import categories, customers, delivery, demand, geo, payments, profile, reviews, revenue
 from marketlens.operators.ranking import global_rank
 from marketlens.plans import inputs
-from marketlens.sources.schemas import TABLE_NAMES
+from marketlens.sources.schemas import STORED, TABLE_NAMES
 from marketlens.sources.tables import read_stored
 
 # Order payment totals attached to order rows, shared by the revenue reference queries.
@@ -313,6 +313,27 @@ def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.table_profile(tables)
 
 
+def _profile_sql() -> str:
+    """Reference SQL of the table profile for tables holding all their declared columns."""
+    parts = []
+    for name in TABLE_NAMES:
+        fields = STORED[name].fields
+        nulls = " + ".join(
+            f"COUNT(*) FILTER (WHERE {f.name} IS NULL"
+            + (f" OR isnan({f.name})" if f.dataType.typeName() == "double" else "")
+            + ")"
+            for f in fields
+        )
+        parts.append(
+            f"SELECT '{name}' AS table_name, COUNT(*) AS rows, {len(fields)} AS columns, "
+            f"CAST({nulls} AS BIGINT) AS missing_cells FROM {name}"
+        )
+    return "\nUNION ALL\n".join(parts)
+
+
+TABLE_PROFILE_SQL = _profile_sql()
+
+
 @inputs.query
 def date_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """Earliest and latest purchase time and their months."""

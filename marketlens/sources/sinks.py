@@ -44,7 +44,7 @@ def _iso_dates(df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
-def write_csv(df: DataFrame, path: str) -> str:
+def csv_sink(df: DataFrame, path: str) -> str:
     """One CSV file with a header row; dates as yyyy-mm-dd, decimals as plain text."""
     _iso_dates(df).repartition(1).write.mode("errorifexists").option("header", True).csv(path)
     return path
@@ -54,13 +54,13 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | str) -> Data
     return spark.read.option("header", True).schema(schema).csv(path)
 
 
-def write_json(df: DataFrame, path: str) -> str:
+def json_sink(df: DataFrame, path: str) -> str:
     """JSON lines, one record per row, dates as yyyy-mm-dd."""
     df.repartition(1).write.mode("errorifexists").option("dateFormat", "yyyy-MM-dd").json(path)
     return path
 
 
-def write_text(df: DataFrame, column: str, path: str, partition_by: list[str] | None = None) -> str:
+def text_sink(df: DataFrame, column: str, path: str, partition_by: list[str] | None = None) -> str:
     """One text value per row; with ``partition_by``, one folder per group."""
     writer = df.select(*(partition_by or []), column).repartition(1).write.mode("errorifexists")
     if partition_by:

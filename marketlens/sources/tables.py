@@ -125,6 +125,16 @@ def read_table(
     return bind_by_name(raw, STORED[name])
 
 
+def csv_scan(spark: SparkSession, data_dir: str, name: str, optional: bool = False) -> DataFrame:
+    """A table from the public CSV release, bound by header name to its stored schema."""
+    return read_table(spark, data_dir, name, fmt="csv", optional=optional)
+
+
+def optional_scan(spark: SparkSession, data_dir: str, name: str, fmt: str = "parquet") -> DataFrame:
+    """A table that may be absent: an empty table with its declared schema when missing."""
+    return read_table(spark, data_dir, name, fmt, optional=True)
+
+
 def read_stored(spark: SparkSession, data_dir: str, name: str, fmt: str = "parquet") -> DataFrame | None:
     """A table exactly as stored (its own columns, no binding), or None when absent."""
     path = table_path(data_dir, name, fmt)
@@ -144,7 +154,7 @@ def type_table(df: DataFrame, name: str) -> DataFrame:
     return bind_by_name(df, typed_schema(name))
 
 
-def load_tables(
+def load_all_tables(
     spark: SparkSession, data_dir: str, names: list[str] | tuple[str, ...], fmt: str = "parquet"
 ) -> dict[str, DataFrame]:
     """Lazy DataFrames for several tables; required tables must exist, others are optional."""

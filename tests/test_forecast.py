@@ -33,13 +33,13 @@ def test_published_forecast(spark):
 
 def test_published_components(spark):
     origins = fc.training_origins(series_df(spark, PUBLISHED))
-    o = fc.moving_average(origins).first()
+    o = fc.moving_average_forecast(origins).first()
     assert o.n == 21 and o.ma == pytest.approx(7007.6667, abs=1e-4)
-    trend = fc.linear_trend(origins).collect()
+    trend = fc.linear_trend_forecast(origins).collect()
     assert trend[0].slope == pytest.approx(365.534965, abs=1e-6)
     assert trend[0].intercept == pytest.approx(3719.141026, abs=1e-6)
     assert [round(t.trend, 4) for t in trend] == [8105.5606, 8471.0956, 8836.6305]
-    assert [s.season for s in fc.seasonal_naive(origins).collect()] == [3245, 4026, 4331]
+    assert [s.season for s in fc.seasonal_naive_forecast(origins).collect()] == [3245, 4026, 4331]
 
 
 BRANCHES = {
@@ -113,7 +113,7 @@ def test_missing_columns_rejected(spark):
 def test_backtest_equals_single_forecasts(spark):
     """Each backtest row equals a forecast trained to that cutoff alone."""
     s = series_df(spark, PUBLISHED)
-    bt = {r.cutoff_month: r for r in fc.backtest(s).collect()}
+    bt = {r.cutoff_month: r for r in fc.forecast_backtest(s).collect()}
     for cutoff in (dt.date(2017, 3, 31), dt.date(2017, 9, 30), dt.date(2018, 5, 31)):
         single = fc.forecast_accuracy(fc.forecast_demand(s, cutoff=cutoff)).first()
         row = bt[cutoff.replace(day=1)]

@@ -134,7 +134,7 @@ def test_brief_sections_match_queries(spark, data_root):
     texts = advice.order_briefs(spark, d).texts()
     titles = [briefs.SECTION_TITLES[s] for s in sorted(briefs.SECTION_TITLES)]
     sections = {}
-    for r in briefs.section_items(texts, titles).orderBy("section", "position").collect():
+    for r in briefs.context_sections(texts, titles).orderBy("section", "position").collect():
         sections.setdefault(r.section, []).append(r.item)
     cats = [f"{r.category}: {brl(r.item_revenue)} across {r.orders:,} orders"
             for r in marketplace.top_categories(spark, d).collect()]
