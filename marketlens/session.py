@@ -15,22 +15,27 @@ from pyspark.sql import SparkSession
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
+_LOCAL_ROOTS: dict[str, str] = {}
+
+
 def checkpoint_root(spark: SparkSession) -> str:
-    """Return the session's checkpoint folder, creating one only for local sessions."""
-    root = spark.conf.get(CHECKPOINT_CONF, None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    """The session's checkpoint folder.
+
+    ``spark.checkpoint.dir`` when set, else a folder set with ``setCheckpointDir``. A
+    local session with neither gets one temporary folder for its lifetime; any other
+    session must name shared storage.
+    """
+    root = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
     if root:
         return root.rstrip("/")
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
-        raise RuntimeError(
-            f"{CHECKPOINT_CONF} is not set; point it at storage shared by all executors"
-        )
-    root = tempfile.mkdtemp(prefix="marketlens-checkpoint-")
-    spark.conf.set(CHECKPOINT_CONF, root)
-    spark.sparkContext.setCheckpointDir(root)
-    return root
+    app = spark.sparkContext.applicationId
+    if app not in _LOCAL_ROOTS:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                f"{CHECKPOINT_CONF} is not set; point it at storage shared by all executors"
+            )
+        _LOCAL_ROOTS[app] = tempfile.mkdtemp(prefix="marketlens-checkpoint-")
+    return _LOCAL_ROOTS[app]
 
 
 def ensure_rdd_checkpoint_dir(spark: SparkSession) -> None:
