@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from marketlens.sources.schemas import REQUIRED, STORED, TYPED_OVERRIDES, check_name, typed_schema
+from marketlens.sources.schemas import REQUIRED, STORED, TABLE_NAMES, TYPED_OVERRIDES, check_name, typed_schema
 
 # File names of the public CSV release of the marketplace dataset, per logical table.
 CSV_FILES = {
@@ -155,7 +155,12 @@ def type_table(df: DataFrame, name: str) -> DataFrame:
 
 
 def load_all_tables(
-    spark: SparkSession, data_dir: str, names: list[str] | tuple[str, ...], fmt: str = "parquet"
+    spark: SparkSession,
+    data_dir: str,
+    names: list[str] | tuple[str, ...] = TABLE_NAMES,
+    fmt: str = "parquet",
+    strict: bool = False,
 ) -> dict[str, DataFrame]:
-    """Lazy DataFrames for several tables; required tables must exist, others are optional."""
-    return {n: read_table(spark, data_dir, n, fmt, optional=n not in REQUIRED) for n in names}
+    """Lazy DataFrames for several tables. Orders and payments must exist; the others
+    read as empty when absent, unless ``strict`` requires every table."""
+    return {n: read_table(spark, data_dir, n, fmt, optional=not strict and n not in REQUIRED) for n in names}

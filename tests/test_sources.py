@@ -4,7 +4,7 @@ import pytest
 
 from marketlens.plans import exports, marketplace
 from marketlens.sources.schemas import STORED
-from marketlens.sources.tables import read_table
+from marketlens.sources.tables import load_all_tables, read_table
 from tests.conftest import write_tables
 from tests.fixtures import three_orders
 
@@ -37,6 +37,16 @@ def test_unknown_and_missing_tables(spark, scratch):
     assert empty.count() == 0 and empty.schema == STORED["order_reviews"]
 
 
+def test_load_all_tables_strict(spark, scratch):
+    tables = three_orders()
+    del tables["geolocation"]
+    write_tables(spark, scratch, tables)
+    loaded = load_all_tables(spark, scratch)
+    assert loaded["geolocation"].count() == 0 and loaded["market_orders"].count() == 3
+    with pytest.raises(FileNotFoundError, match="geolocation"):
+        load_all_tables(spark, scratch, strict=True)
+
+
 def test_absent_reviews_omit_section_and_missing_payments_fail(spark, scratch):
     tables = three_orders()
     del tables["order_reviews"]
