@@ -65,8 +65,13 @@ def order_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every order row with its customer state, payment total, purchase month and delivery
     times, stored once so each brief section reads one pre-joined table instead of
     joining orders, customers and payments again."""
-    facts = revenue.order_revenue(inputs.orders_with_state(spark, data_dir), inputs.payments(spark, data_dir), FACT_COLUMNS)
-    return sinks.materialize(facts, sinks.work_dir(spark, "order_facts"))
+    def build() -> DataFrame:
+        facts = revenue.order_revenue(
+            inputs.orders_with_state(spark, data_dir), inputs.payments(spark, data_dir), FACT_COLUMNS
+        )
+        return sinks.materialize(facts, sinks.work_dir(spark, "order_facts"))
+
+    return inputs.shared(spark, data_dir, "order_facts", build)
 
 
 def order_briefs(

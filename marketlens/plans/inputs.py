@@ -44,6 +44,12 @@ def _cached(key: tuple, build: Callable[[], DataFrame]) -> DataFrame:
     return scope[key]
 
 
+def shared(spark: SparkSession, data_dir: str, label: str, build: Callable[[], DataFrame]) -> DataFrame:
+    """``build()`` once per query for ``(data_dir, label)``, for derived tables that several
+    parts of one query use (such as a stored intermediate table)."""
+    return _cached((data_dir, label), build)
+
+
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A required or optional table; optional ones read as empty when absent."""
     return _cached((data_dir, name), lambda: read_table(spark, data_dir, name, optional=True))
