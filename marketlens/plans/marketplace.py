@@ -11,7 +11,8 @@ from marketlens.operators import categories, customers, delivery, demand, geo, p
 from marketlens.operators.ranking import global_rank
 from marketlens.plans import inputs
 from marketlens.sources.schemas import STORED, TABLE_NAMES
-from marketlens.sources.tables import read_stored
+from marketlens.functions.columns import elapsed_days, half_even, month_start
+from marketlens.sources.tables import parse_timestamp_text, read_stored
 
 # Order payment totals attached to order rows, shared by the revenue reference queries.
 ORDER_REVENUE_CTE = """
@@ -441,3 +442,43 @@ def approx_orders_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
         inputs.orders(spark, data_dir), inputs.table(spark, data_dir, "customers"), ["customer_state", "customer_unique_id"]
     )
     return customers.approx_orders_by_state(orders)
+
+
+@inputs.query
+def review_answer_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month of review creation: reviews whose creation and answer times both parse,
+    their mean and longest time to answer in days, and the share answered after more
+    than three days. Review dates are stored as text and parsed strictly."""
+    rv = inputs.table(spark, data_dir, "order_reviews").select(
+        parse_timestamp_text("review_creation_date").alias("created"),
+        parse_timestamp_text("review_answer_timestamp").alias("answered"),
+    ).where(F.col("created").isNotNull() & F.col("answered").isNotNull())
+    days = elapsed_days("created", "answered")
+    return (
+        rv.select(month_start("created").alias("month"), days.alias("days"))
+        .groupBy("month")
+        .agg(
+            F.count(F.lit(1)).alias("answered_reviews"),
+            half_even(F.avg("days"), 2).alias("avg_answer_days"),
+            F.max("days").alias("max_answer_days"),
+            half_even(F.avg((F.col("days") > 3).cast("double")), 4).alias("slow_answer_share"),
+        )
+    )
+
+
+REVIEW_ANSWER_DELAY_SQL = """
+WITH r AS (
+  SELECT CASE WHEN regexp_full_match(trim(review_creation_date), '\\d{4}-\\d{2}-\\d{2}( \\d{2}:\\d{2}:\\d{2})?')
+              THEN try_cast(trim(review_creation_date) AS TIMESTAMP) END AS created,
+         CASE WHEN regexp_full_match(trim(review_answer_timestamp), '\\d{4}-\\d{2}-\\d{2}( \\d{2}:\\d{2}:\\d{2})?')
+              THEN try_cast(trim(review_answer_timestamp) AS TIMESTAMP) END AS answered
+  FROM order_reviews
+),
+d AS (
+  SELECT CAST(date_trunc('month', created) AS DATE) AS month, (epoch_us(answered) - epoch_us(created)) / 86400e6 AS days
+  FROM r WHERE created IS NOT NULL AND answered IS NOT NULL
+)
+SELECT month, COUNT(*) AS answered_reviews, round_even(AVG(days), 2) AS avg_answer_days, MAX(days) AS max_answer_days,
+       round_even(AVG(CASE WHEN days > 3 THEN 1.0 ELSE 0.0 END), 4) AS slow_answer_share
+FROM d GROUP BY month
+"""

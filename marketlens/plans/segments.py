@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens import settings
-from marketlens.operators import categories, delivery, demand, payments, reviews, revenue
+from marketlens.operators import categories, customers, delivery, demand, payments, reviews, revenue
 from marketlens.operators.categories import item_revenue_col
 from marketlens.operators.grouping import top_n
 from marketlens.operators.ranking import global_rank
@@ -418,3 +418,31 @@ SELECT CASE WHEN f1.is_late IS NULL THEN 'not_delivered' WHEN f1.is_late THEN 'l
 FROM order_reviews r LEFT JOIN f1 ON r.order_id = f1.order_id
 GROUP BY 1
 """
+
+
+@inputs.query
+def repeat_buyers_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per customer state: distinct real customers (``customer_unique_id``) with an order
+    there, how many placed two or more distinct orders there, and that share."""
+    people = customers.with_customer(
+        inputs.orders(spark, data_dir), inputs.table(spark, data_dir, "customers"), [STATE, "customer_unique_id"]
+    ).where(F.col("customer_unique_id").isNotNull())
+    per_person = people.groupBy(STATE, "customer_unique_id").agg(F.count_distinct("order_id").alias("orders"))
+    return per_person.groupBy(STATE).agg(
+        F.count(F.lit(1)).alias("buyers"),
+        F.count_if(F.col("orders") >= 2).alias("repeat_buyers"),
+        F.sum("orders").cast("long").alias("orders"),
+    ).withColumn("repeat_share", F.bround(F.col("repeat_buyers") / F.col("buyers"), 4))
+
+
+REPEAT_BUYERS_BY_STATE_SQL = """
+WITH p AS (
+  SELECT c.customer_state, c.customer_unique_id, COUNT(DISTINCT o.order_id) AS orders
+  FROM market_orders o JOIN customers c ON o.customer_id = c.customer_id
+  GROUP BY 1, 2
+)
+SELECT customer_state, COUNT(*) AS buyers, COUNT(*) FILTER (WHERE orders >= 2) AS repeat_buyers,
+       CAST(SUM(orders) AS BIGINT) AS orders,
+       round_even(COUNT(*) FILTER (WHERE orders >= 2) / COUNT(*), 4) AS repeat_share
+FROM p GROUP BY customer_state
+"""
