@@ -14,7 +14,7 @@ from marketlens.functions.columns import money_sum
 from marketlens.operators import briefs, categories, customers, delivery, demand, payments, replies, reviews, revenue
 from marketlens.operators import forecast as fc
 from marketlens.operators.categories import item_revenue_col
-from marketlens.operators.grouping import join_on_keys, keys, top_n
+from marketlens.operators.grouping import join_on_keys, top_n
 from marketlens.plans import inputs
 from marketlens.sources import sinks
 

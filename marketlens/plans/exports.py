@@ -13,48 +13,13 @@ from marketlens.operators import demand, revenue
 from marketlens.operators import forecast as fc
 from marketlens.plans import advice, inputs
 from marketlens.plans.marketplace import MONTHLY_DEMAND_SQL, REVENUE_BY_MONTH_SQL
-from marketlens.sources import sinks
-from marketlens.sources.schemas import REQUIRED, STORED, TABLE_NAMES, check_name, typed_schema
-from marketlens.sources.tables import _convert, read_table
-
-
-def ingest_tables(
-    spark: SparkSession, data_dir: str, out_dir: str, names=TABLE_NAMES, fmt: str = "parquet"
-) -> DataFrame:
-    """Bind every table to its declared schema, type it, write it under ``out_dir/<name>``
-    and report rows, declared columns and values nulled by typing, per table.
-
-    Orders and payments are required (a missing one fails naming it); an absent optional
-    table is written as an empty typed table.
-    """
-    for name in names:
-        check_name(name)
-    stats = []
-    for name in names:
-        stored = read_table(spark, data_dir, name, fmt, optional=name not in REQUIRED)
-        typed_fields = typed_schema(name).fields
-        typed = stored.select(
-            *[_convert(F.col(f.name), s.dataType, f.dataType).alias(f.name) for f, s in zip(typed_fields, STORED[name].fields)]
-        )
-        typed.write.mode("errorifexists").parquet(f"{out_dir.rstrip('/')}/{name}")
-        nulled = [
-            F.count_if(F.col(s.name).isNotNull() & _convert(F.col(s.name), s.dataType, f.dataType).isNull())
-            for f, s in zip(typed_fields, STORED[name].fields)
-        ]
-        total = reduce(lambda a, b: a + b, nulled, F.lit(0).cast("long"))
-        stats.append(
-            stored.agg(F.count(F.lit(1)).alias("rows"), total.alias("nulled_values")).select(
-                F.lit(name).alias("table_name"), "rows", F.lit(len(typed_fields)).cast("int").alias("columns"),
-                F.col("nulled_values").cast("long"),
-            )
-        )
-    return reduce(DataFrame.unionByName, stats)
+from marketlens.sources import ingest, sinks
 
 
 @inputs.query
 def ingest_marketplace_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed copies of all marketplace tables, with per-table ingestion counts."""
-    return ingest_tables(spark, data_dir, sinks.artifact_dir(spark, "typed_tables"))
+    return ingest.ingest_tables(spark, data_dir, sinks.artifact_dir(spark, "typed_tables"))
 
 
 INGEST_MARKETPLACE_TABLES_SQL = """

@@ -56,7 +56,8 @@ def parse_timestamp_text(col: Column) -> Column:
     return F.when(text.rlike(_TS_TEXT), text.try_cast("timestamp_ntz"))
 
 
-def _convert(col: Column, source: T.DataType, target: T.DataType) -> Column:
+def convert_column(col: Column, source: T.DataType, target: T.DataType) -> Column:
+    """``col`` stored as ``source`` converted to ``target``; values that do not parse are null."""
     if source == target:
         return col
     if isinstance(source, T.StringType):
@@ -74,7 +75,7 @@ def bind_by_name(df: DataFrame, schema: T.StructType) -> DataFrame:
     cols = []
     for field in schema.fields:
         if field.name in present:
-            cols.append(_convert(F.col(field.name), present[field.name], field.dataType).alias(field.name))
+            cols.append(convert_column(F.col(field.name), present[field.name], field.dataType).alias(field.name))
         else:
             cols.append(F.lit(None).cast(field.dataType).alias(field.name))
     return df.select(*cols)

@@ -7,7 +7,7 @@ from decimal import Decimal
 
 import pytest
 
-from marketlens.operators import briefs, replies
+from marketlens.operators import briefs
 from marketlens.plans import advice, exports, forecasting, marketplace
 
 

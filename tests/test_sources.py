@@ -2,7 +2,8 @@
 
 import pytest
 
-from marketlens.plans import exports, marketplace
+from marketlens.plans import marketplace
+from marketlens.sources import ingest
 from marketlens.sources.schemas import STORED
 from marketlens.sources.tables import load_all_tables, read_table
 from tests.conftest import write_tables
@@ -69,7 +70,7 @@ def test_ingest_types_and_counts(spark, scratch):
     tables["order_reviews"].append(("r3", "o3", 4, None, None, "0000-00-00", "2018-02-30 10:00:00"))
     src = write_tables(spark, scratch + "/src", tables)
     stats = {r.table_name: (r.rows, r.columns, r.nulled_values)
-             for r in exports.ingest_tables(spark, src, scratch + "/out").collect()}
+             for r in ingest.ingest_tables(spark, src, scratch + "/out").collect()}
     assert stats["order_reviews"] == (3, 7, 2)
     assert stats["order_payments"] == (3, 5, 0)
     typed = spark.read.parquet(scratch + "/out/order_reviews")
