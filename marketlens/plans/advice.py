@@ -306,5 +306,5 @@ def seller_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
                     lambda x: F.struct(x["action"].alias("action"), x["rationale"].alias("rationale"),
                                        x["priority"].alias("priority"))).alias("recommendations"),
     )
-    sinks.json_sink(records, sinks.artifact_dir(spark, "seller_recommendations"))
+    sinks.json_sink(records, sinks.artifact_dir(spark, "seller_recommendations"), single_file=False)
     return stored

@@ -1,8 +1,8 @@
 """Writing results: CSV and JSON artifacts, text briefs, and materialised tables.
 
-Result tables here are small (one row per month, brief or seller record), so each is
-written as a single file by moving it to one partition with a shuffle, which leaves the
-upstream stages at full parallelism. Materialised tables keep full parallelism.
+Small results (one row per month, or one marketplace record) are written as a single
+file by moving them to one partition with a shuffle, which leaves the upstream stages at
+full parallelism. Per-entity records and materialised tables keep their partitions.
 """
 
 from __future__ import annotations
@@ -54,15 +54,20 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | str) -> Data
     return spark.read.option("header", True).schema(schema).csv(path)
 
 
-def json_sink(df: DataFrame, path: str) -> str:
-    """JSON lines, one record per row, dates as yyyy-mm-dd."""
-    df.repartition(1).write.mode("errorifexists").option("dateFormat", "yyyy-MM-dd").json(path)
+def json_sink(df: DataFrame, path: str, single_file: bool = True) -> str:
+    """JSON lines, one record per row, dates as yyyy-mm-dd. ``single_file`` is for small
+    results; per-entity records (one per seller) keep their partitions."""
+    out = df.repartition(1) if single_file else df
+    out.write.mode("errorifexists").option("dateFormat", "yyyy-MM-dd").json(path)
     return path
 
 
 def text_sink(df: DataFrame, column: str, path: str, partition_by: list[str] | None = None) -> str:
-    """One text value per row; with ``partition_by``, one folder per group."""
-    writer = df.select(*(partition_by or []), column).repartition(1).write.mode("errorifexists")
+    """One text value per row; with ``partition_by``, one folder per group, written from
+    the partitions holding that group."""
+    out = df.select(*(partition_by or []), column)
+    out = out.repartition(*partition_by) if partition_by else out.repartition(1)
+    writer = out.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.text(path)
