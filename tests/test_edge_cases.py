@@ -96,3 +96,19 @@ def test_partitioning_does_not_change_sums_or_ties(spark):
     assert a == b
     assert [r.payment_type for r in a] == ["t0", "t1", "t2"]  # equal totals: ties by name
     assert all(r.payment_value == Decimal("10.00") for r in a)
+
+
+def test_wall_clock_days_ignore_session_time_zone(spark):
+    """Brazil moved its clocks on 2017-10-15 and 2018-02-18; wall-clock days stay whole."""
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Sao_Paulo")
+    try:
+        df = spark.createDataFrame(
+            [(ts("2017-10-14 12:00"), ts("2017-10-16 12:00")), (ts("2018-02-17 12:00"), ts("2018-02-19 12:00"))],
+            "a timestamp_ntz, b timestamp_ntz",
+        )
+        from marketlens.functions.columns import elapsed_days
+
+        assert [r.d for r in df.select(elapsed_days("a", "b").alias("d")).collect()] == [2.0, 2.0]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
