@@ -3,14 +3,16 @@
 Rows arrive as Parquet files in a folder, read in file order; late and repeated rows are
 expected and none is discarded for lateness, so there is no watermark: distinctness
 and joins keep their keys in the state store (RocksDB when the session does not name
-another provider). Every micro-batch writes the current result under
-``<result>/batch_id=<n>``; re-running a batch after a failure rewrites the same folder,
-so results are neither lost nor counted twice, and a restarted query resumes from its
-checkpoint.
+another provider). Every micro-batch writes its output under
+``<result>/batch_id=<n>/run=<attempt>``; readers take one attempt per batch, so a batch
+replayed after a failure is neither lost nor counted twice, nothing is ever deleted, and
+a restarted query resumes from its checkpoint.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -47,11 +49,20 @@ def _use_rocksdb(spark: SparkSession) -> None:
 def _write_batches(result_path: str, transform=None):
     def write(batch: DataFrame, batch_id: int) -> None:
         out = transform(batch) if transform else batch
-        out.write.mode("overwrite").parquet(f"{result_path}/batch_id={batch_id}")
+        # Each attempt at a batch writes its own folder; readers take one per batch.
+        out.write.mode("errorifexists").parquet(f"{result_path}/batch_id={batch_id}/run=r{uuid.uuid4().hex}")
 
     return write
 
 
+def committed_batches(spark: SparkSession, result_path: str) -> DataFrame:
+    """Rows of every written batch, one attempt per batch (a replayed batch after a
+    failure wrote the same rows again under another run folder)."""
+    written = spark.read.parquet(result_path)
+    first = written.groupBy("batch_id").agg(F.min("run").alias("run"))
+    return written.join(first, ["batch_id", "run"]).drop("run")
+
+
 def _start(stream: DataFrame, mode: str, result_path: str, checkpoint: str, transform=None,
            available_now: bool = True, name: str | None = None) -> StreamingQuery:
     _use_rocksdb(stream.sparkSession)
@@ -68,7 +79,7 @@ def _start(stream: DataFrame, mode: str, result_path: str, checkpoint: str, tran
 
 def latest_result(spark: SparkSession, result_path: str) -> DataFrame:
     """The result written by the last completed micro-batch (complete-mode jobs)."""
-    written = spark.read.parquet(result_path)
+    written = committed_batches(spark, result_path)
     last = written.agg(F.max("batch_id").alias("batch_id"))
     return written.join(last, "batch_id").drop("batch_id")
 
@@ -198,7 +209,7 @@ def start_revenue_by_month(orders: DataFrame, payments: DataFrame, result_path:
 def revenue_by_month_result(spark: SparkSession, result_path: str) -> DataFrame:
     """Current revenue per month: the sum of every batch's additions."""
     return (
-        spark.read.parquet(result_path)
+        committed_batches(spark, result_path)
         .groupBy("month")
         .agg(F.sum("revenue").cast(MONEY_TOTAL).alias("revenue"))
         .orderBy("month")

@@ -71,3 +71,20 @@ def test_payment_mix_and_delivery_streams(spark, scratch):
     rows = [(r.delivered_orders, r.late_orders, r.delivery_days_sum) for r in
             jobs.delivery_summary_result(spark, f"{scratch}/ds").collect()]
     assert rows == [(1, 0, 5.0), (1, 1, 8.0), (1, 0, 5.0)]
+
+
+def test_replayed_batch_counts_once(spark, scratch):
+    tables = three_orders()
+    src = write_tables(spark, f"{scratch}/src", tables)
+    q = jobs.start_revenue_by_month(
+        jobs.table_stream(spark, f"{src}/market_orders.parquet", "market_orders"),
+        jobs.table_stream(spark, f"{src}/order_payments.parquet", "order_payments"),
+        f"{scratch}/result", f"{scratch}/ckpt")
+    q.awaitTermination()
+    before = jobs.revenue_by_month_result(spark, f"{scratch}/result").collect()
+    # A second attempt at batch 0, as left by a failure after the write and before the
+    # batch was recorded as done.
+    first = spark.read.parquet(f"{scratch}/result").where("batch_id = 0").drop("batch_id", "run")
+    first.write.parquet(f"{scratch}/result/batch_id=0/run=rzz")
+    assert jobs.revenue_by_month_result(spark, f"{scratch}/result").collect() == before
+    assert [float(r.revenue) for r in before] == [100.0, 50.0, 80.0]
