@@ -104,8 +104,10 @@ def read_table(
     name: str,
     fmt: str = "parquet",
     optional: bool = False,
+    typed: bool = False,
 ) -> DataFrame:
-    """Load one table bound to its stored schema.
+    """Load one table bound to its stored schema (or, with ``typed``, a typed copy written
+    by ingestion, bound to the typed schema).
 
     A missing file raises ``FileNotFoundError`` naming the table, unless ``optional`` is
     set, in which case an empty table with the declared schema is returned so dependent
@@ -113,17 +115,18 @@ def read_table(
     """
     check_name(name)
     path = table_path(data_dir, name, fmt)
+    schema = typed_schema(name) if typed else STORED[name]
     try:
         # Parquet columns are matched by name against the declared schema, so no job is
         # spent inferring the schema from file footers; absent columns read as null.
-        raw = _read_csv(spark, path, name) if fmt == "csv" else spark.read.schema(STORED[name]).parquet(path)
+        raw = _read_csv(spark, path, name) if fmt == "csv" else spark.read.schema(schema).parquet(path)
     except AnalysisException as exc:
         if exc.getCondition() != "PATH_NOT_FOUND":
             raise
         if optional and name not in REQUIRED:
-            return spark.createDataFrame([], STORED[name])
+            return spark.createDataFrame([], schema)
         raise FileNotFoundError(f"table {name!r} not found at {path}") from exc
-    return bind_by_name(raw, STORED[name])
+    return bind_by_name(raw, schema)
 
 
 def csv_scan(spark: SparkSession, data_dir: str, name: str, optional: bool = False) -> DataFrame:

@@ -73,7 +73,24 @@ def test_ingest_types_and_counts(spark, scratch):
              for r in ingest.ingest_tables(spark, src, scratch + "/out").collect()}
     assert stats["order_reviews"] == (3, 7, 2)
     assert stats["order_payments"] == (3, 5, 0)
-    typed = spark.read.parquet(scratch + "/out/order_reviews")
+    typed = read_table(spark, scratch + "/out", "order_reviews", typed=True)
     assert dict(typed.dtypes)["review_creation_date"] == "timestamp_ntz"
-    assert dict(spark.read.parquet(scratch + "/out/order_payments").dtypes)["payment_value"] == "decimal(18,2)"
-    assert spark.read.parquet(scratch + "/out/advice_replies").count() == 0
+    assert typed.where("review_id = 'r3'").first().review_creation_date is None
+    pays = read_table(spark, scratch + "/out", "order_payments", typed=True)
+    assert dict(pays.dtypes)["payment_value"] == "decimal(18,2)"
+    assert sorted(float(r.payment_value) for r in pays.collect()) == [50.0, 80.0, 100.0]
+    assert spark.read.parquet(scratch + "/out/advice_replies.parquet").count() == 0
+
+
+def test_analyses_run_on_typed_copies(spark, scratch):
+    from marketlens.operators import revenue
+
+    src = write_tables(spark, scratch + "/src", three_orders())
+    ingest.ingest_tables(spark, src, scratch + "/typed").collect()
+
+    def overview(folder, typed):
+        orders = read_table(spark, folder, "market_orders", typed=typed)
+        pays = read_table(spark, folder, "order_payments", typed=typed)
+        return tuple(revenue.business_overview(revenue.order_revenue(orders, pays)).first())
+
+    assert overview(scratch + "/typed", True) == overview(src, False)
