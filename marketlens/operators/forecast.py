@@ -57,7 +57,8 @@ def origin_features(series: DataFrame, by: Keys = (), horizon: int = HORIZON) ->
 
     ``n`` rows up to and including the month, ``hist`` the last min(12, n) values oldest
     first, ``ma`` the mean of the last min(3, n), ``future`` the next ``horizon`` values of
-    the series (actuals), ``is_last`` whether the month is the series' last.
+    the series (actuals), ``next_month`` the series' following month (null at its end).
+    All but ``future`` look only backwards, so they equal features of a series cut there.
     """
     by = keys(by)
     w = _window(by)
@@ -70,7 +71,7 @@ def origin_features(series: DataFrame, by: Keys = (), horizon: int = HORIZON) ->
         F.collect_list(y).over(w.rowsBetween(-(TREND_WINDOW - 1), 0)).alias("hist"),
         F.avg(y.cast("double")).over(w.rowsBetween(-(MA_WINDOW - 1), 0)).alias("ma"),
         F.collect_list(y).over(w.rowsBetween(1, max(horizon, 1))).alias("future"),
-        F.lead("month", 1).over(w).isNull().alias("is_last"),
+        F.lead("month", 1).over(w).alias("next_month"),
     )
 
 
@@ -111,28 +112,31 @@ def predict(n: Column, hist: Column, ma: Column, h: Column | int) -> Column:
     )
 
 
-def _series_keys(series: DataFrame, by: list[str]) -> DataFrame:
-    if by:
-        return series.select(*by).distinct()
-    # The whole marketplace is one series even when it has no months.
-    return series.agg(F.count(F.lit(1)).alias("_rows")).select()
-
-
 def training_origins(series: DataFrame, by: Keys = (), cutoff: dt.date = TRAIN_END, horizon: int = HORIZON) -> DataFrame:
     """One row per series: features at its last month on or before the cutoff's month.
 
-    Series with no training month keep a row with ``n = 0`` and null features.
+    A series whose first month is after the cutoff keeps a row with ``n = 0`` and null
+    features. One window pass over the series finds both kinds of origin.
     """
     by = keys(by)
     cutoff_month = F.trunc(F.lit(cutoff), "month")
-    train = validate_series(series).where(F.col("month") <= cutoff_month)
-    feats = origin_features(train, by, horizon).where("is_last").drop("is_last", "future", "order_count")
-    return join_on_keys(_series_keys(series, by), feats, by, "left").select(
+    feats = origin_features(validate_series(series), by, horizon)
+    trained = F.col("month") <= cutoff_month
+    last_trained = trained & (F.col("next_month").isNull() | (F.col("next_month") > cutoff_month))
+    untrained = ~trained & (F.col("n") == 1)
+    origins = feats.where(last_trained | untrained).select(
         *by,
-        F.col("month").alias("origin_month"),
-        F.coalesce("n", F.lit(0)).cast("long").alias("n"),
-        "hist",
-        "ma",
+        F.when(trained, F.col("month")).alias("origin_month"),
+        F.when(trained, F.col("n")).otherwise(F.lit(0)).cast("long").alias("n"),
+        F.when(trained, F.col("hist")).alias("hist"),
+        F.when(trained, F.col("ma")).alias("ma"),
+    )
+    if by:
+        return origins
+    # The whole marketplace is one series even when it has no months.
+    one = series.agg(F.count(F.lit(1)).alias("_rows")).select()
+    return join_on_keys(one, origins, [], "left").select(
+        "origin_month", F.coalesce("n", F.lit(0)).cast("long").alias("n"), "hist", "ma"
     )
 
 
