@@ -203,3 +203,34 @@ def test_report_run_artifacts(spark, data_root):
     rec = spark.read.json(paths["recommendations.json"]).first()
     assert rec.model_used == "local_fallback_no_openrouter_key" and len(rec.recommendations) == 5
     assert briefs.TITLE in rec.prompt
+
+
+def test_seller_briefs_match_seller_queries(spark, data_root):
+    from marketlens.plans import segments
+
+    d = f"{data_root}/sf0.01"
+    texts = advice.seller_brief_parts(spark, d).texts()
+    titles = ["Delivery performance:", "Customer satisfaction:", "Demand forecast for the next quarter:"]
+    got = {}
+    for r in briefs.context_sections(texts, titles, ["seller_id"]).orderBy("position").collect():
+        got.setdefault((r.seller_id, r.section), []).append(r.item)
+    deliveries = segments.delivery_summary_by_seller(spark, d).collect()
+    assert deliveries
+    for r in deliveries:
+        assert got[(r.seller_id, "Delivery performance:")] == [
+            f"Delivered orders: {r.delivered_orders:,}", f"Average delivery time: {r.avg_delivery_days} days",
+            f"Late delivery share: {r.late_delivery_share:.1%}",
+        ]
+    for r in segments.review_summary_by_seller(spark, d).collect():
+        assert got[(r.seller_id, "Customer satisfaction:")] == [
+            f"Reviews: {r.review_count:,}", f"Average review score: {r.avg_review_score}",
+            f"Share of scores 1-2: {r.low_score_share:.1%}",
+        ]
+    forecasts = {}
+    for r in forecasting.demand_forecast_by_seller(spark, d).orderBy("seller_id", "month").collect():
+        forecasts.setdefault(r.seller_id, []).append(r)
+    for seller, rows in forecasts.items():
+        expected = [f"{r.month:%Y-%m}: {r.predicted_order_count:,} orders" for r in rows]
+        if rows[0].rmse is not None:
+            expected.append(f"Holdout RMSE: {rows[0].rmse}; MAE: {rows[0].mae}")
+        assert got[(seller, "Demand forecast for the next quarter:")] == expected
