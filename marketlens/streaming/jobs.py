@@ -28,10 +28,11 @@ _DEFAULT_STORE = "org.apache.spark.sql.execution.streaming.state.HDFSBackedState
 def table_stream(
     spark: SparkSession, folder: str, name: str, file_pattern: str | None = None, max_files: int | None = None
 ) -> DataFrame:
-    """A stream of one table's rows from the Parquet files arriving in ``folder``.
+    """A stream of one table's rows from the Parquet files arriving in ``folder`` (a
+    folder, or a glob of folders and files).
 
-    ``file_pattern`` restricts the files read (for a folder shared by several tables);
-    ``max_files`` caps files per micro-batch.
+    ``file_pattern`` restricts the file names read (for a folder shared by several
+    tables); ``max_files`` caps files per micro-batch.
     """
     reader = spark.readStream.schema(STORED[name])
     if file_pattern:

@@ -13,7 +13,8 @@ from marketlens.streaming import jobs
 
 
 def _stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return jobs.table_stream(spark, data_dir, name, file_pattern=f"{name}.parquet")
+    # The glob matches the table stored as one file or as a folder of part files.
+    return jobs.table_stream(spark, f"{data_dir.rstrip('/')}/{name}.parquet*", name)
 
 
 def _run(queries) -> None:

@@ -88,3 +88,13 @@ def test_replayed_batch_counts_once(spark, scratch):
     first.write.parquet(f"{scratch}/result/batch_id=0/run=rzz")
     assert jobs.revenue_by_month_result(spark, f"{scratch}/result").collect() == before
     assert [float(r.revenue) for r in before] == [100.0, 50.0, 80.0]
+
+
+def test_stream_queries_read_folder_tables(spark, scratch):
+    from marketlens.streaming import queries
+
+    src = write_tables(spark, f"{scratch}/src", three_orders())  # each table a folder of parts
+    mix = {r.payment_type: (float(r.payment_value), r.orders) for r in queries.streaming_payment_mix(spark, src).collect()}
+    assert mix == {"credit_card": (180.0, 2), "boleto": (50.0, 1)}
+    months = [r.order_count for r in queries.streaming_monthly_demand(spark, src).collect()]
+    assert months == [1, 1, 1]
