@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -31,7 +32,8 @@ def join_on_keys(left: DataFrame, right: DataFrame, on: Keys, how: str = "left")
     """
     on = list(on)
     if not on:
-        return _join_constant(left, right, how)
+        # Without keys both sides are single-row results.
+        return combine_single_rows(left, right)
     lk = {k: f"__l_{k}" for k in on}
     rk = {k: f"__r_{k}" for k in on}
     l2 = left.withColumnsRenamed(lk)
@@ -53,9 +55,23 @@ def join_on_keys(left: DataFrame, right: DataFrame, on: Keys, how: str = "left")
     return joined.select(*[merged[k].alias(k) for k in on], *rest)
 
 
-def _join_constant(left: DataFrame, right: DataFrame, how: str) -> DataFrame:
-    # Without keys both sides are single-group results: join on a constant.
-    return left.withColumn("__one", F.lit(1)).join(right.withColumn("__one", F.lit(1)), "__one", how).drop("__one")
+def combine_single_rows(*parts: DataFrame) -> DataFrame:
+    """One row holding the columns of several results that have at most one row each
+    (whole-marketplace aggregates). The parts are stacked and collapsed by one global
+    aggregate, so no join is planned; a part without a row leaves its columns null."""
+    types = {}
+    for part in parts:
+        for f in part.schema.fields:
+            types.setdefault(f.name, f.dataType)
+    names = list(types)
+    widened = [
+        part.select(*[F.col(c) if c in part.columns else F.lit(None).cast(types[c]).alias(c) for c in names])
+        for part in parts
+    ]
+    stacked = reduce(DataFrame.unionByName, widened)
+    if not names:
+        return stacked.agg(F.count(F.lit(1)).alias("_rows")).select()
+    return stacked.agg(*[F.first(c, ignorenulls=True).alias(c) for c in names])
 
 
 def top_n(df: DataFrame, by: Keys, order: Sequence[Column], n: int, rank_col: str = "rank") -> DataFrame:

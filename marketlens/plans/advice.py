@@ -14,7 +14,7 @@ from marketlens.functions.columns import money_sum
 from marketlens.operators import briefs, categories, customers, delivery, demand, payments, replies, reviews, revenue
 from marketlens.operators import forecast as fc
 from marketlens.operators.categories import item_revenue_col
-from marketlens.operators.grouping import join_on_keys, top_n
+from marketlens.operators.grouping import combine_single_rows, join_on_keys, top_n
 from marketlens.plans import inputs
 from marketlens.sources import sinks
 
@@ -260,9 +260,11 @@ def recommendation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole marketplace recommendation job: brief, prompt, rules (no stored reply is
     addressed to the whole marketplace), and one JSON record written."""
     parts = order_briefs(spark, data_dir)
-    rules = parts.rules()
-    prompt = with_prompt(parts.texts()).select("prompt")
-    items = rules.join(prompt, how="left").select(
+    ordered = parts.rules().agg(
+        F.array_sort(F.collect_list(F.struct("position", "theme", "priority", "action", "rationale"))).alias("_rules")
+    )
+    record = combine_single_rows(with_prompt(parts.texts()).select("prompt"), ordered)
+    items = record.select("prompt", F.inline("_rules")).select(
         F.col("position").cast("int"), "theme", "priority", "action", "rationale",
         F.lit(settings.NOT_CALLED_TAG).alias("model_used"), "prompt",
     )
@@ -270,9 +272,7 @@ def recommendation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     record = stored.agg(
         F.first("model_used").alias("model_used"),
         F.first("prompt").alias("prompt"),
-        F.transform(F.array_sort(F.collect_list(F.struct("position", "action", "rationale", "priority"))),
-                    lambda x: F.struct(x["action"].alias("action"), x["rationale"].alias("rationale"),
-                                       x["priority"].alias("priority"))).alias("recommendations"),
+        replies.item_list().alias("recommendations"),
     )
     sinks.json_sink(record, sinks.artifact_dir(spark, "recommendations"))
     return stored.orderBy("position")
@@ -301,10 +301,7 @@ def seller_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     stored = sinks.materialize(items, sinks.work_dir(spark, "seller_recommendation_items"))
     records = stored.groupBy(SELLER).agg(
-        F.first("model_used").alias("model_used"),
-        F.transform(F.array_sort(F.collect_list(F.struct("position", "action", "rationale", "priority"))),
-                    lambda x: F.struct(x["action"].alias("action"), x["rationale"].alias("rationale"),
-                                       x["priority"].alias("priority"))).alias("recommendations"),
+        F.first("model_used").alias("model_used"), replies.item_list().alias("recommendations")
     )
     sinks.json_sink(records, sinks.artifact_dir(spark, "seller_recommendations"), single_file=False)
     return stored

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens import settings
-from marketlens.operators import demand, revenue
+from marketlens.operators import demand, replies, revenue
+from marketlens.operators.grouping import combine_single_rows
 from marketlens.operators import forecast as fc
 from marketlens.plans import advice, inputs
 from marketlens.plans.marketplace import MONTHLY_DEMAND_SQL, REVENUE_BY_MONTH_SQL
@@ -93,16 +94,8 @@ def summary_record(order_rev: DataFrame, series: DataFrame, rules: DataFrame) ->
         F.first("rmse").alias("rmse"),
         F.first("mae").alias("mae"),
     )
-    recs = rules.agg(
-        F.transform(
-            F.array_sort(F.collect_list(F.struct("position", "action", "rationale", "priority"))),
-            lambda x: F.struct(x["action"].alias("action"), x["rationale"].alias("rationale"), x["priority"].alias("priority")),
-        ).alias("recommendations")
-    )
-    # Each part is a single-row aggregate; join them on a constant key.
-    joined = overview.withColumn("_k", F.lit(1))
-    for part in (span, forecast, recs):
-        joined = joined.join(part.withColumn("_k", F.lit(1)), "_k", "left")
+    recs = rules.agg(replies.item_list().alias("recommendations"))
+    joined = combine_single_rows(overview, span, forecast, recs)
     return joined.select(
         "total_revenue", "total_orders", "avg_order_value", "start_month", "end_month", "model_name", "predictions",
         "rmse", "mae", F.lit(settings.NOT_CALLED_TAG).alias("model_used"), "recommendations",
@@ -155,14 +148,8 @@ def marketplace_report_run(spark: SparkSession, data_dir: str) -> DataFrame:
     texts = advice.with_prompt(parts.texts())
     sinks.text_sink(texts, "context", f"{root}/analysis_context.txt")
     rules = sinks.materialize(parts.rules(), f"{root}/rules")
-    recs = texts.select("prompt").join(
-        rules.agg(
-            F.transform(
-                F.array_sort(F.collect_list(F.struct("position", "action", "rationale", "priority"))),
-                lambda x: F.struct(x["action"].alias("action"), x["rationale"].alias("rationale"),
-                                   x["priority"].alias("priority")),
-            ).alias("recommendations")
-        )
+    recs = combine_single_rows(
+        texts.select("prompt"), rules.agg(replies.item_list().alias("recommendations"))
     ).select(F.lit(settings.NOT_CALLED_TAG).alias("model_used"), "prompt", "recommendations")
     sinks.json_sink(recs, f"{root}/recommendations.json")
     record = summary_record(facts, series, rules)

@@ -1,11 +1,13 @@
 """Plan shape: no Python in the plans, pruned columns and pushed filters at the scan,
 and grouped runs equal separate runs."""
 
+import inspect
+
 import pytest
 from pyspark.sql import functions as F
 
 from marketlens.operators import demand
-from marketlens.plans import advice, forecasting, inputs, marketplace, segments
+from marketlens.plans import advice, exports, forecasting, inputs, marketplace, segments
 
 
 def plan_text(df) -> str:
@@ -35,3 +37,20 @@ def test_grouped_equals_separate(spark, data_root):
     for state in ("SP", "AC"):
         alone = demand.monthly_demand(rows.where(F.col("customer_state") == state))
         assert grouped.where(F.col("customer_state") == state).drop("customer_state").collect() == alone.collect()
+
+
+def query_functions():
+    found = []
+    for module in (marketplace, segments, forecasting, advice, exports):
+        for name, fn in vars(module).items():
+            if inspect.isfunction(fn) and hasattr(fn, "__wrapped__") and fn.__module__ == module.__name__:
+                found.append(pytest.param(fn, id=name))
+    return found
+
+
+@pytest.mark.parametrize("query", query_functions())
+def test_no_pairing_joins_or_python(spark, data_root, query):
+    """No query plans a cross product (nested-loop or Cartesian join) or Python UDF."""
+    text = plan_text(query(spark, f"{data_root}/sf0.001"))
+    for node in ("NestedLoopJoin", "CartesianProduct", "BatchEvalPython", "ArrowEvalPython"):
+        assert node not in text
