@@ -3,12 +3,11 @@ states, profiles and geolocation."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlens import settings
 from marketlens.operators import categories, customers, delivery, demand, geo, payments, profile, reviews, revenue
-from marketlens.operators.ranking import global_rank
 from marketlens.plans import inputs
 from marketlens.sources.schemas import STORED, TABLE_NAMES
 from marketlens.functions.columns import elapsed_days, half_even, month_start
@@ -169,7 +168,8 @@ SELECT rank, category, item_revenue, orders FROM ranked WHERE rank <= 5 ORDER BY
 def category_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every category ranked by item revenue, ties by name."""
     totals = categories.category_totals(inputs.category_sales(spark, data_dir))
-    ranked = global_rank(totals, [F.desc("item_revenue"), F.asc("category")])
+    # One row per category of the product taxonomy: a bounded list, ranked in one window.
+    ranked = totals.withColumn("rank", F.row_number().over(Window.orderBy(F.desc("item_revenue"), F.asc("category"))))
     return ranked.select(F.col("rank").cast("int"), "category", "item_revenue", "orders", "items").orderBy("rank")
 
 

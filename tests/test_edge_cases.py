@@ -112,3 +112,14 @@ def test_wall_clock_days_ignore_session_time_zone(spark):
         assert [r.d for r in df.select(elapsed_days("a", "b").alias("d")).collect()] == [2.0, 2.0]
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_global_rank_matches_a_sort(spark):
+    from marketlens.operators.ranking import global_rank
+
+    df = spark.range(0, 5000, numPartitions=13).withColumn("v", (F.col("id") * 7919) % 101)
+    ranked = global_rank(df, [F.desc("v"), F.asc("id")]).collect()
+    expected = sorted(((r.v, r.id) for r in df.collect()), key=lambda t: (-t[0], t[1]))
+    assert [(r.v, r.id) for r in sorted(ranked, key=lambda r: r["rank"])] == expected
+    assert sorted(r["rank"] for r in ranked) == list(range(1, 5001))
+    assert global_rank(df.where("id < 0"), [F.asc("id")]).count() == 0
