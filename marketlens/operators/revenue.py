@@ -52,23 +52,28 @@ def _average(total: str, count: str):
     )
 
 
-def business_overview(order_rev: DataFrame, by: Keys = ()) -> DataFrame:
-    """Revenue, distinct orders and average order value, per group of ``by``.
+def business_overview(order_rev: DataFrame, by: Keys = (), with_span: bool = False) -> DataFrame:
+    """Revenue, distinct orders and average order value, per group of ``by``; with
+    ``with_span`` also the first and last purchase month (the span of the group's monthly
+    demand series).
 
     Without keys this is one row, zeros when there are no orders.
     """
     by = keys(by)
+    span = [F.min("month").alias("first_month"), F.max("month").alias("last_month")] if with_span else []
     agg = grouped_agg(
         order_rev,
         by,
         money_sum("order_payment_value").alias("total_revenue"),
         F.count_distinct("order_id").alias("total_orders"),
+        *span,
     )
     return agg.select(
         *by,
         "total_revenue",
         "total_orders",
         _average("total_revenue", "total_orders").alias("avg_order_value"),
+        *(["first_month", "last_month"] if with_span else []),
     )
 
 

@@ -14,7 +14,7 @@ from marketlens.functions.columns import money_sum
 from marketlens.operators import briefs, categories, customers, delivery, demand, payments, replies, reviews, revenue
 from marketlens.operators import forecast as fc
 from marketlens.operators.categories import item_revenue_col
-from marketlens.operators.grouping import combine_single_rows, join_on_keys, top_n
+from marketlens.operators.grouping import combine_single_rows, top_n
 from marketlens.plans import inputs
 from marketlens.sources import sinks
 
@@ -53,11 +53,6 @@ class Briefs:
         return briefs.rule_recommendations(self.lines, self.groups, self.by)
 
 
-def _span(series: DataFrame, by: list[str]) -> DataFrame:
-    cols = [F.min("month").alias("first_month"), F.max("month").alias("last_month")]
-    return series.groupBy(*by).agg(*cols) if by else series.agg(*cols)
-
-
 FACT_COLUMNS = [STATE, "order_delivered_customer_date", "order_estimated_delivery_date"]
 
 
@@ -86,7 +81,7 @@ def order_briefs(
     series = demand.monthly_series(
         facts.where(F.col("month").isNotNull()).select("order_id", "month", *by).distinct(), by
     )
-    overview = join_on_keys(revenue.business_overview(facts, by), _span(series, by), by, "left")
+    overview = revenue.business_overview(facts, by, with_span=True)
     recent = revenue.recent_revenue(revenue.revenue_by_month(facts, by), settings.HOLDOUT_END,
                                     settings.RECENT_MONTHS, by)
     forecast = fc.forecast_demand(series, by)
@@ -149,13 +144,15 @@ def seller_brief_parts(spark: SparkSession, data_dir: str) -> Briefs:
     members = so.select(SELLER, "order_id")
     dated = so.where(F.col("month").isNotNull())
 
-    totals = so.groupBy(SELLER).agg(
-        money_sum("item_revenue").alias("total_revenue"), F.count(F.lit(1)).alias("total_orders")
-    )
-    series = demand.monthly_series(dated.select(SELLER, "order_id", "month"), by)
-    overview = join_on_keys(totals, _span(series, by), by, "left").withColumn(
+    overview = so.groupBy(SELLER).agg(
+        money_sum("item_revenue").alias("total_revenue"),
+        F.count(F.lit(1)).alias("total_orders"),
+        F.min("month").alias("first_month"),
+        F.max("month").alias("last_month"),
+    ).withColumn(
         "avg_order_value", F.bround(F.col("total_revenue") / F.col("total_orders"), 2).cast("decimal(38,2)")
     )
+    series = demand.monthly_series(dated.select(SELLER, "order_id", "month"), by)
     monthly = dated.groupBy(SELLER, "month").agg(money_sum("item_revenue").alias("revenue"))
     recent = revenue.recent_revenue(monthly, settings.HOLDOUT_END, settings.RECENT_MONTHS, by)
     forecast = fc.forecast_demand(series, by)
