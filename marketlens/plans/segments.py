@@ -9,7 +9,7 @@ seller or category.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlens import settings
@@ -446,3 +446,53 @@ SELECT customer_state, COUNT(*) AS buyers, COUNT(*) FILTER (WHERE orders >= 2) A
        round_even(COUNT(*) FILTER (WHERE orders >= 2) / COUNT(*), 4) AS repeat_share
 FROM p GROUP BY customer_state
 """
+
+
+@inputs.query
+def delivery_gap_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per customer state: delivered orders, mean delivery days and late share, and their
+    gaps to the whole marketplace (positive: slower or later than the marketplace), to
+    rank regions for logistics work.
+
+    One ``rollup`` computes the states and the marketplace together; the marketplace row
+    is attached to the states by a window over that small result.
+    """
+    facts = delivery.delivery_facts(inputs.orders_with_state(spark, data_dir), [STATE])
+    rolled = facts.rollup(STATE).agg(
+        F.count_distinct("order_id").alias("delivered_orders"),
+        F.avg("delivery_days").alias("_days"),
+        F.avg(F.col("is_late").cast("double")).alias("_late"),
+        F.grouping(STATE).alias("_total"),
+    )
+    everything = Window.partitionBy(F.lit(0))
+    market_days = F.max(F.when(F.col("_total") == 1, F.col("_days"))).over(everything)
+    market_late = F.max(F.when(F.col("_total") == 1, F.col("_late"))).over(everything)
+    return rolled.select(
+        STATE, "delivered_orders", "_days", "_late", "_total",
+        market_days.alias("_m_days"), market_late.alias("_m_late"),
+    ).where(F.col("_total") == 0).select(
+        STATE,
+        "delivered_orders",
+        F.bround("_days", 2).alias("avg_delivery_days"),
+        F.bround("_late", 4).alias("late_delivery_share"),
+        F.bround(F.col("_days") - F.col("_m_days"), 2).alias("days_vs_marketplace"),
+        F.bround(F.col("_late") - F.col("_m_late"), 4).alias("late_share_vs_marketplace"),
+    )
+
+
+DELIVERY_GAP_BY_STATE_SQL = """
+WITH f AS (
+  SELECT o.order_id, c.customer_state,
+         (epoch_us(o.order_delivered_customer_date) - epoch_us(o.order_purchase_timestamp)) / 86400e6 AS days,
+         CASE WHEN COALESCE(o.order_delivered_customer_date > o.order_estimated_delivery_date, false)
+              THEN 1.0 ELSE 0.0 END AS late
+  FROM market_orders o LEFT JOIN customers c ON o.customer_id = c.customer_id
+  WHERE o.order_purchase_timestamp IS NOT NULL AND o.order_delivered_customer_date IS NOT NULL
+),
+m AS (SELECT AVG(days) AS days, AVG(late) AS late FROM f)
+SELECT f.customer_state, COUNT(DISTINCT f.order_id) AS delivered_orders,
+       round_even(AVG(f.days), 2) AS avg_delivery_days, round_even(AVG(f.late), 4) AS late_delivery_share,
+       round_even(AVG(f.days) - ANY_VALUE(m.days), 2) AS days_vs_marketplace,
+       round_even(AVG(f.late) - ANY_VALUE(m.late), 4) AS late_share_vs_marketplace
+FROM f, m GROUP BY f.customer_state
+"""
