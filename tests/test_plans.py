@@ -54,3 +54,12 @@ def test_no_pairing_joins_or_python(spark, data_root, query):
     text = plan_text(query(spark, f"{data_root}/sf0.001"))
     for node in ("NestedLoopJoin", "CartesianProduct", "BatchEvalPython", "ArrowEvalPython"):
         assert node not in text
+
+
+def test_command_line_catalogue():
+    from marketlens.__main__ import catalogue
+
+    names = catalogue()
+    for name in ("business_overview", "demand_forecast_by_state", "seller_recommendations", "streaming_payment_mix"):
+        assert name in names
+    assert "seller_brief_parts" not in names  # returns line rows and groups, not a table
