@@ -98,3 +98,25 @@ def test_stream_queries_read_folder_tables(spark, scratch):
     assert mix == {"credit_card": (180.0, 2), "boleto": (50.0, 1)}
     months = [r.order_count for r in queries.streaming_monthly_demand(spark, src).collect()]
     assert months == [1, 1, 1]
+
+
+def test_payments_before_orders_across_restarts(spark, scratch):
+    tables = three_orders()
+    pays = spark.createDataFrame(tables["order_payments"], STORED["order_payments"])
+    orders = spark.createDataFrame(tables["market_orders"], STORED["market_orders"])
+    pays.write.parquet(f"{scratch}/pay/w0")
+    orders.limit(0).write.parquet(f"{scratch}/ord/w0")  # no order has arrived yet
+
+    def run():
+        jobs.start_revenue_by_month(
+            jobs.table_stream(spark, f"{scratch}/ord/*", "market_orders"),
+            jobs.table_stream(spark, f"{scratch}/pay/*", "order_payments"),
+            f"{scratch}/result", f"{scratch}/ckpt").awaitTermination()
+        return [(r.month.month, float(r.revenue)) for r in jobs.revenue_by_month_result(spark, f"{scratch}/result").collect()]
+
+    assert run() == []
+    orders.where("order_id = 'o1'").write.parquet(f"{scratch}/ord/w1")
+    assert run() == [(4, 100.0)]
+    orders.where("order_id <> 'o1'").write.parquet(f"{scratch}/ord/w2")
+    spark.createDataFrame([("o1", 2, "voucher", 1, 5.0)], STORED["order_payments"]).write.parquet(f"{scratch}/pay/w1")
+    assert run() == [(4, 105.0), (5, 50.0), (6, 80.0)]
