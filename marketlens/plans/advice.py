@@ -200,8 +200,10 @@ def analysis_context(spark: SparkSession, data_dir: str) -> DataFrame:
 @inputs.query
 def analysis_context_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """One brief per customer state, from that state's orders, payments, items, reviews and
-    deliveries."""
-    return order_briefs(spark, data_dir, by_state=True).texts()
+    deliveries, also written as text with one folder per state."""
+    texts = sinks.materialize(order_briefs(spark, data_dir, by_state=True).texts(), sinks.work_dir(spark, "briefs"))
+    sinks.text_sink(texts, "context", sinks.artifact_dir(spark, "analysis_context_by_state"), partition_by=[STATE])
+    return texts
 
 
 @inputs.query
