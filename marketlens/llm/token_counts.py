@@ -10,7 +10,7 @@ from itertools import islice
 import regex
 from pyspark.sql import DataFrame
 
-from marketlens.llm.text import Memo, map_texts
+from marketlens.llm.text import Memo, byte_symbols, map_texts
 
 #: The published split pattern of byte-level vocabularies: contractions, letters, digits, other, space.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -19,13 +19,6 @@ SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)
 PIECES = 1_000_000
 
 
-def byte_symbols() -> dict[int, str]:
-    """The printable character that stands for each byte in byte-level vocabulary files."""
-    printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    others = [b for b in range(256) if b not in set(printable)]
-    return {b: chr(b) for b in printable} | {b: chr(256 + i) for i, b in enumerate(others)}
-
-
 def count_merges(symbols: list[int], ranks: dict[int, int], made: list[int]) -> int:
     """Merges that byte-pair encoding makes in `symbols`, the lowest rank (then leftmost) first.
 
