@@ -67,4 +67,7 @@ class IdEncoder:
         return np.frombuffer(b"".join([*ids, end.to_bytes(4, "little")]), "<u4")
 
 
-encoder = lru_cache(maxsize=4)(IdEncoder)
+@lru_cache(maxsize=4)
+def encoder(path: str) -> IdEncoder:
+    """One per Python worker, so that what it remembers serves all its tasks."""
+    return IdEncoder(path)

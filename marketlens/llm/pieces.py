@@ -147,7 +147,10 @@ class PieceEncoder:
         return ids, source[ends] if source is not None else ends - self._prefix
 
 
-encoder = lru_cache(maxsize=4)(PieceEncoder)
+@lru_cache(maxsize=4)
+def encoder(path: str) -> PieceEncoder:
+    """One per Python worker, so that what it remembers serves all its tasks."""
+    return PieceEncoder(path)
 
 
 def encode_texts(docs: DataFrame, path: str, text: str = "text") -> DataFrame:

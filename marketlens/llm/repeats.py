@@ -322,12 +322,13 @@ def remove_repeats(docs: DataFrame, text: str = "text") -> DataFrame:
     lose a byte go as a whole; a text may end up empty."""
 
     @F.udf("string", useArrow=True)
-    def cut(value: str, runs: list) -> str:
+    def cut(value: str | None, runs: list | None) -> str | None:
+        if not value or runs is None:
+            return value
         return without(value.encode(), removed_spans(runs)).decode(errors="ignore")
 
     names = {"doc": "_doc", "own": "_own", "runs": "_runs"}
     keys = {"_doc": F.coalesce("doc_id", F.lit(-(1 << 63))), "_own": F.xxhash64(text)}
     found = find_repeats(docs, text).withColumnsRenamed(names)
     joined = docs.withColumns(keys).join(found, ["_doc", "_own"], "left")
-    changed = F.when(F.col("_runs").isNull(), F.col(text)).otherwise(cut(text, "_runs"))
-    return joined.withColumn(text, changed).select(docs.columns)
+    return joined.withColumn(text, cut(text, "_runs")).select(docs.columns)

@@ -105,7 +105,10 @@ class TokenCounter:
         return sum(self._words.lookup([head, *[" " + w for w in rest]]))
 
 
-counter = lru_cache(maxsize=4)(TokenCounter)
+@lru_cache(maxsize=4)
+def counter(path: str) -> TokenCounter:
+    """One per Python worker, so that what it remembers serves all its tasks."""
+    return TokenCounter(path)
 
 
 def count_tokens(docs: DataFrame, path: str, limit: int, text: str = "text") -> DataFrame:

@@ -19,15 +19,14 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.llm.ids import encoder
 from marketlens.llm.storage import open_folder
 from marketlens.llm.text import slices
 
-FOOTER = struct.Struct("<qqqqq")
-HEADER = struct.Struct("<qqq")
+FOOTER, HEADER = "<qqqqq", "<qqq"
 #: Every how manieth value has its place in the upper bits noted.
 SAMPLE = 256
 
@@ -73,15 +72,15 @@ class EliasFano:
         return high << self._low | chunk >> (first & 7) & (1 << self._low) - 1
 
     def to_bytes(self) -> bytes:
-        head = HEADER.pack(self.count, self._low, len(self._upper))
+        head = struct.pack(HEADER, self.count, self._low, len(self._upper))
         return head + self._places.tobytes() + self._upper + self._lows
 
     @classmethod
     def from_bytes(cls, data: bytes) -> EliasFano:
-        count, low, upper = HEADER.unpack_from(data)
-        places = HEADER.size + 4 * -(-count // SAMPLE)
+        count, low, upper = struct.unpack_from(HEADER, data)
+        places = struct.calcsize(HEADER) + 4 * -(-count // SAMPLE)
         lows = places + upper
-        return cls(count, low, data[lows:], data[places:lows], data[HEADER.size : places])
+        return cls(count, low, data[lows:], data[places:lows], data[struct.calcsize(HEADER) : places])
 
 
 def write_token_files(
@@ -122,7 +121,7 @@ def write_token_files(
                 known = np.concatenate(numbers).astype(np.int64)
                 first = int(known[0]) if len(known) else 0
                 codes = [EliasFano.of(x).to_bytes() for x in (np.array(ends), known - first)]
-                foot = FOOTER.pack(total * width, len(codes[0]), first, missing, width)
+                foot = struct.pack(FOOTER, total * width, len(codes[0]), first, missing, width)
                 out.write(b"".join([*codes, foot]))
         if ends:
             yield pa.RecordBatch.from_pydict({"part": [part], "name": [name], "n_tokens": [total]})
@@ -159,12 +158,12 @@ def read_token_files(files: DataFrame, folder: str) -> DataFrame:
 
 
 def _documents(source: pa.NativeFile, start: int) -> Iterator[pa.RecordBatch]:
-    size = source.size()
-    foot = source.read_at(FOOTER.size, size - FOOTER.size)
-    n_ids, n_ends, first, missing, width = FOOTER.unpack(foot)
+    codes_end = source.size() - struct.calcsize(FOOTER)
+    foot = source.read_at(struct.calcsize(FOOTER), codes_end)
+    n_ids, n_ends, first, missing, width = struct.unpack(FOOTER, foot)
     ends = EliasFano.from_bytes(source.read_at(n_ends, n_ids))
     rest = n_ids + n_ends
-    documents = EliasFano.from_bytes(source.read_at(size - FOOTER.size - rest, rest))
+    documents = EliasFano.from_bytes(source.read_at(codes_end - rest, rest))
     source.seek(0)
     before, rows = 0, []
     for i in range(ends.count):
@@ -180,8 +179,6 @@ def _documents(source: pa.NativeFile, start: int) -> Iterator[pa.RecordBatch]:
             rows = []
 
 
-def token_file_digests(
-    spark: SparkSession, docs: DataFrame, folder: str, path: str, end: int
-) -> DataFrame:
+def token_file_digests(docs: DataFrame, folder: str, path: str, end: int) -> DataFrame:
     """Writes the corpus to files in `folder` and describes every document read back from them."""
     return read_token_files(write_token_files(docs, folder, path, end), folder)
