@@ -44,6 +44,22 @@ def decimal_half_even(c: str | Column, digits: int = 2) -> Column:
     return F.bround(col_of(c), digits).cast(MONEY_TOTAL)
 
 
+def money_average(total: str, count: str) -> Column:
+    """``total`` over ``count``, half to even at two decimals, exact at any size; 0 for no count.
+
+    Works in whole cents: twice the remainder decides against the count.
+    """
+    cents = F.expr(f"cast({total} * 100 as decimal(38,0))")
+    n = F.col(count).cast("decimal(20,0)")
+    size = F.abs(cents)
+    rest = size % n
+    whole = ((size - rest) / n).cast("decimal(38,0)")
+    up = (2 * rest > n) | ((2 * rest == n) & (whole % 2 == 1))
+    rounded = F.signum(cents).cast("int") * (whole + up.cast("int"))
+    average = (rounded.cast("decimal(36,0)") * F.lit("0.01").cast("decimal(2,2)")).cast(MONEY_TOTAL)
+    return F.when(F.col(count) > 0, average).otherwise(F.lit(0).cast(MONEY_TOTAL))
+
+
 def round_count(c: str | Column) -> Column:
     """Round a forecast to a whole count: half to even, after cutting float noise at 1e-9."""
     return F.rint(F.round(col_of(c), 9))
@@ -101,20 +117,21 @@ def year_month(c: str | Column) -> Column:
     return F.date_format(col_of(c), "yyyy-MM")
 
 
-# Python's str.strip() removes every Unicode white-space character; Java's \s with the
-# UNICODE_CHARACTER_CLASS flag covers the same set except the four ASCII separators.
-_WS = r"[\s\x1c-\x1f]"
-_STRIP = rf"(?U)^{_WS}+|{_WS}+$"
+# Every Unicode white-space character and the four ASCII separators.
+_BLANKS = "".join(map(chr, [*range(9, 14), *range(28, 33), 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B),
+                            0x2028, 0x2029, 0x202F, 0x205F, 0x3000]))
+_FENCE = "```"
 
 
 def strip_ws(c: str | Column) -> Column:
     """Trim leading and trailing white space of any kind (spaces, tabs, newlines, Unicode)."""
-    return F.regexp_replace(col_of(c), _STRIP, "")
+    return F.btrim(col_of(c), F.lit(_BLANKS))
 
 
 def strip_json_fence(c: str | Column) -> Column:
     """Trim, drop a leading ``` or ```json fence and a trailing ```, trim again."""
     text = strip_ws(c)
-    text = F.regexp_replace(text, rf"(?U)^```(?:json)?{_WS}*", "")
-    text = F.regexp_replace(text, rf"(?U){_WS}*```$", "")
-    return strip_ws(text)
+    opening = F.when(text.startswith(f"{_FENCE}json"), 7).when(text.startswith(_FENCE), 3).otherwise(0)
+    text = F.substr(text, opening + 1)
+    closing = F.when(text.endswith(_FENCE), 3).otherwise(0)
+    return strip_ws(F.substr(text, F.lit(1), F.length(text) - closing))

@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlens.functions.columns import decimal_half_even, money, money_sum, month_start
+from marketlens.functions.columns import money, money_average, money_sum, month_start
 from marketlens.operators.grouping import Keys, grouped_agg, keys
 from marketlens.sources.schemas import MONEY_TOTAL
 
@@ -46,12 +46,6 @@ def order_revenue(orders: DataFrame, payments: DataFrame, keep: Keys = ()) -> Da
     )
 
 
-def _average(total: str, count: str):
-    return F.when(F.col(count) > 0, decimal_half_even(F.col(total) / F.col(count), 2)).otherwise(
-        F.lit(0).cast(MONEY_TOTAL)
-    )
-
-
 def business_overview(order_rev: DataFrame, by: Keys = (), with_span: bool = False) -> DataFrame:
     """Revenue, distinct orders and average order value, per group of ``by``; with
     ``with_span`` also the first and last purchase month (the span of the group's monthly
@@ -72,7 +66,7 @@ def business_overview(order_rev: DataFrame, by: Keys = (), with_span: bool = Fal
         *by,
         "total_revenue",
         "total_orders",
-        _average("total_revenue", "total_orders").alias("avg_order_value"),
+        money_average("total_revenue", "total_orders").alias("avg_order_value"),
         *(["first_month", "last_month"] if with_span else []),
     )
 

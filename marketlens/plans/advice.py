@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens import settings
-from marketlens.functions.columns import money_sum
+from marketlens.functions.columns import money_average, money_sum
 from marketlens.operators import briefs, categories, customers, delivery, demand, payments, replies, reviews, revenue
 from marketlens.operators import forecast as fc
 from marketlens.operators.categories import item_revenue_col
@@ -21,16 +21,15 @@ from marketlens.sources import sinks
 STATE = "customer_state"
 SELLER = "seller_id"
 
-# Our instructions put before a brief when asking a text model for recommendations.
+# Put before a brief when a text model is asked for recommendations.
 INSTRUCTIONS = (
-    "You advise the leadership of an online marketplace in Brazil. Using only the brief below, "
-    "give exactly 3 short, actionable business recommendations. Quote figures exactly as they "
-    "appear in the brief; do not estimate, invent or derive new numbers or percentages. "
-    "Reply with JSON only, shaped as "
-    '{"recommendations":[{"action":"...","rationale":"...","priority":"high|medium|low"}]}.'
+    "Read the marketplace figures that follow and answer with a JSON object and no other text. Its key "
+    '"recommendations" holds a list of three objects. In each, "action" names one thing to do next, '
+    '"rationale" says which of the figures speak for it, copied digit by digit, and "priority" is high, '
+    "medium or low. A number that is not among the figures must not appear."
 )
 
-SELLER_LABELS = ("Orders with the seller's items", "Item revenue", "Average item revenue per order")
+SELLER_LABELS = ("Orders with own items", "Item revenue", "Item revenue per order")
 
 
 def holdout_start(cutoff: dt.date = settings.TRAIN_END) -> dt.date:
@@ -150,7 +149,7 @@ def seller_brief_parts(spark: SparkSession, data_dir: str) -> Briefs:
         F.min("month").alias("first_month"),
         F.max("month").alias("last_month"),
     ).withColumn(
-        "avg_order_value", F.bround(F.col("total_revenue") / F.col("total_orders"), 2).cast("decimal(38,2)")
+        "avg_order_value", money_average("total_revenue", "total_orders")
     )
     series = demand.monthly_series(dated.select(SELLER, "order_id", "month"), by)
     monthly = dated.groupBy(SELLER, "month").agg(money_sum("item_revenue").alias("revenue"))

@@ -51,14 +51,14 @@ DEMAND_CSV_SCHEMA = "month DATE, order_count BIGINT"
 def export_revenue_by_month(order_rev: DataFrame, path: str) -> DataFrame:
     """Write monthly revenue as one CSV file (header month,revenue) and read it back."""
     spark = order_rev.sparkSession
-    sinks.csv_sink(revenue.revenue_by_month(order_rev), path)
+    sinks.csv_sink(revenue.revenue_by_month(order_rev), path, "month")
     return sinks.read_csv(spark, path, REVENUE_CSV_SCHEMA).orderBy("month")
 
 
 def export_monthly_demand(series: DataFrame, path: str) -> DataFrame:
     """Write the gap-filled monthly demand as one CSV file (header month,order_count)."""
     spark = series.sparkSession
-    sinks.csv_sink(series.orderBy("month"), path)
+    sinks.csv_sink(series, path, "month")
     return sinks.read_csv(spark, path, DEMAND_CSV_SCHEMA).orderBy("month")
 
 

@@ -256,8 +256,10 @@ def seller_item_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
         money_sum(item_revenue_col()).alias("item_revenue"),
         F.count(F.lit(1)).alias("items"),
         F.count_distinct("order_id").alias("orders"),
-        F.count_distinct("product_id").alias("products"),
     )
+    # Two distinct counts in one aggregate would copy every item row for each of them.
+    products = items.groupBy(F.col("seller_id").alias("_seller")).agg(F.count_distinct("product_id").alias("products"))
+    totals = totals.join(products, F.col("seller_id").eqNullSafe(F.col("_seller"))).drop("_seller")
     ranked = global_rank(totals, [F.desc("item_revenue"), F.asc("seller_id")])
     return ranked.select("seller_id", F.col("rank").cast("long"), "item_revenue", "items", "orders", "products")
 

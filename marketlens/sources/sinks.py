@@ -44,9 +44,9 @@ def _iso_dates(df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
-def csv_sink(df: DataFrame, path: str) -> str:
-    """One CSV file with a header row; dates as yyyy-mm-dd, decimals as plain text."""
-    _iso_dates(df).repartition(1).write.mode("errorifexists").option("header", True).csv(path)
+def csv_sink(df: DataFrame, path: str, order: str) -> str:
+    """One CSV file with a header row, in ``order``; dates as yyyy-mm-dd, decimals as plain text."""
+    _iso_dates(df).repartition(1).sortWithinPartitions(order).write.mode("errorifexists").option("header", True).csv(path)
     return path
 
 
@@ -56,9 +56,9 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | str) -> Data
 
 def json_sink(df: DataFrame, path: str, single_file: bool = True) -> str:
     """JSON lines, one record per row, dates as yyyy-mm-dd. ``single_file`` is for small
-    results; per-entity records (one per seller) keep their partitions."""
+    results; per-entity records (one per seller) keep their partitions. Null fields are written."""
     out = df.repartition(1) if single_file else df
-    out.write.mode("errorifexists").option("dateFormat", "yyyy-MM-dd").json(path)
+    out.write.mode("errorifexists").option("dateFormat", "yyyy-MM-dd").option("ignoreNullFields", False).json(path)
     return path
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from marketlens.functions.columns import col_of
 from marketlens.sources.schemas import REQUIRED, STORED, TABLE_NAMES, TYPED_OVERRIDES, check_name, typed_schema
 
 # File names of the public CSV release of the marketplace dataset, per logical table.
@@ -38,7 +39,18 @@ MISSING_TOKENS = [
 # parsing, which cannot split a file across tasks.
 _MULTILINE = {"order_reviews", "advice_replies"}
 
-_TS_TEXT = r"^\d{4}-\d{2}-\d{2}( \d{2}:\d{2}:\d{2})?$"
+_TS_TEXT = r"\A\d{4}-\d{2}-\d{2}( \d{2}:\d{2}:\d{2})?\z"
+
+# Without these columns a table has no meaning; others may be absent.
+_NEEDED = {
+    "market_orders": ("order_id", "order_purchase_timestamp"),
+    "order_payments": ("order_id", "payment_value"),
+    "order_items": ("order_id", "product_id"),
+    "order_reviews": ("order_id", "review_score"),
+    "customers": ("customer_id",),
+    "sellers": ("seller_id",),
+    "products": ("product_id",),
+}
 
 
 def table_path(data_dir: str, name: str, fmt: str = "parquet") -> str:
@@ -50,10 +62,10 @@ def table_path(data_dir: str, name: str, fmt: str = "parquet") -> str:
     raise ValueError(f"unsupported format {fmt!r}; use 'parquet' or 'csv'")
 
 
-def parse_timestamp_text(col: Column) -> Column:
+def parse_timestamp_text(text: str | Column) -> Column:
     """'YYYY-MM-DD HH:MM:SS' or 'YYYY-MM-DD' as a timestamp; any other text is null."""
-    text = F.trim(col)
-    return F.when(text.rlike(_TS_TEXT), text.try_cast("timestamp_ntz"))
+    col = col_of(text)
+    return F.when(col.rlike(_TS_TEXT), col.try_cast("timestamp_ntz"))
 
 
 def convert_column(col: Column, source: T.DataType, target: T.DataType) -> Column:
@@ -102,30 +114,26 @@ def read_table(
     spark: SparkSession,
     data_dir: str,
     name: str,
-    fmt: str = "parquet",
+    fmt: str | None = None,
     optional: bool = False,
     typed: bool = False,
 ) -> DataFrame:
-    """Load one table bound to its stored schema (or, with ``typed``, a typed copy written
-    by ingestion, bound to the typed schema).
+    """Load one table bound to its stored schema (with ``typed``, to the typed one).
 
-    A missing file raises ``FileNotFoundError`` naming the table, unless ``optional`` is
-    set, in which case an empty table with the declared schema is returned so dependent
-    results come out empty rather than failing.
+    The folder may hold Parquet tables, typed copies written by ingestion or the CSV release;
+    ``fmt`` insists on one format. A missing file raises ``FileNotFoundError`` naming the table,
+    unless ``optional`` is set: then an empty table with the declared schema is returned, so
+    dependent results come out empty. A table without its key columns raises ``ValueError``.
     """
     check_name(name)
-    path = table_path(data_dir, name, fmt)
     schema = typed_schema(name) if typed else STORED[name]
-    try:
-        # Parquet columns are matched by name against the declared schema, so no job is
-        # spent inferring the schema from file footers; absent columns read as null.
-        raw = _read_csv(spark, path, name) if fmt == "csv" else spark.read.schema(schema).parquet(path)
-    except AnalysisException as exc:
-        if exc.getCondition() != "PATH_NOT_FOUND":
-            raise
+    raw = read_stored(spark, data_dir, name, fmt)
+    if raw is None:
         if optional and name not in REQUIRED:
             return spark.createDataFrame([], schema)
-        raise FileNotFoundError(f"table {name!r} not found at {path}") from exc
+        raise FileNotFoundError(f"table {name!r} not found in {data_dir}")
+    if absent := [c for c in _NEEDED.get(name, ()) if c not in raw.columns]:
+        raise ValueError(f"table {name!r} in {data_dir} lacks {', '.join(absent)}")
     return bind_by_name(raw, schema)
 
 
@@ -134,20 +142,21 @@ def csv_scan(spark: SparkSession, data_dir: str, name: str, optional: bool = Fal
     return read_table(spark, data_dir, name, fmt="csv", optional=optional)
 
 
-def optional_scan(spark: SparkSession, data_dir: str, name: str, fmt: str = "parquet") -> DataFrame:
+def optional_scan(spark: SparkSession, data_dir: str, name: str, fmt: str | None = None) -> DataFrame:
     """A table that may be absent: an empty table with its declared schema when missing."""
     return read_table(spark, data_dir, name, fmt, optional=True)
 
 
-def read_stored(spark: SparkSession, data_dir: str, name: str, fmt: str = "parquet") -> DataFrame | None:
+def read_stored(spark: SparkSession, data_dir: str, name: str, fmt: str | None = None) -> DataFrame | None:
     """A table exactly as stored (its own columns, no binding), or None when absent."""
-    path = table_path(data_dir, name, fmt)
-    try:
-        return _read_csv(spark, path, name) if fmt == "csv" else spark.read.parquet(path)
-    except AnalysisException as exc:
-        if exc.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return None
+    for kind in [fmt] if fmt else ["parquet", "csv"]:
+        path = table_path(data_dir, name, kind)
+        try:
+            return _read_csv(spark, path, name) if kind == "csv" else spark.read.parquet(path)
+        except AnalysisException as exc:
+            if exc.getCondition() != "PATH_NOT_FOUND":
+                raise
+    return None
 
 
 def type_table(df: DataFrame, name: str) -> DataFrame:
@@ -162,7 +171,7 @@ def load_all_tables(
     spark: SparkSession,
     data_dir: str,
     names: list[str] | tuple[str, ...] = TABLE_NAMES,
-    fmt: str = "parquet",
+    fmt: str | None = None,
     strict: bool = False,
 ) -> dict[str, DataFrame]:
     """Lazy DataFrames for several tables. Orders and payments must exist; the others

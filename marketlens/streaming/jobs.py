@@ -4,9 +4,10 @@ Rows arrive as Parquet files in a folder, read in file order; late and repeated
 expected and none is discarded for lateness, so there is no watermark: distinctness
 and joins keep their keys in the state store (RocksDB when the session does not name
 another provider). Every micro-batch writes its output under
-``<result>/batch_id=<n>/run=<attempt>``; readers take one attempt per batch, so a batch
-replayed after a failure is neither lost nor counted twice, nothing is ever deleted, and
-a restarted query resumes from its checkpoint.
+``<result>/batch_id=<n>/run=<attempt>`` and, once that is complete, a record of it under
+``<result>-commits``. Readers take one recorded attempt per batch, so a batch that was cut
+short or replayed is neither lost nor counted twice, nothing is ever deleted, and a
+restarted query resumes from its checkpoint.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from marketlens.sources.schemas import MONEY_TOTAL, STORED
 
 STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+COMMIT = "batch_id long, run string"
 _DEFAULT_STORE = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
 
 
@@ -50,18 +52,21 @@ def _use_rocksdb(spark: SparkSession) -> None:
 def _write_batches(result_path: str, transform=None):
     def write(batch: DataFrame, batch_id: int) -> None:
         out = transform(batch) if transform else batch
-        # Each attempt at a batch writes its own folder; readers take one per batch.
-        out.write.mode("errorifexists").parquet(f"{result_path}/batch_id={batch_id}/run=r{uuid.uuid4().hex}")
+        run = f"r{uuid.uuid4().hex}"
+        out.write.mode("errorifexists").parquet(f"{result_path}/batch_id={batch_id}/run={run}")
+        record = batch.sparkSession.createDataFrame([(batch_id, run)], COMMIT)
+        record.coalesce(1).write.mode("append").parquet(f"{result_path}-commits")
 
     return write
 
 
 def committed_batches(spark: SparkSession, result_path: str) -> DataFrame:
-    """Rows of every written batch, one attempt per batch (a replayed batch after a
-    failure wrote the same rows again under another run folder)."""
-    written = spark.read.parquet(result_path)
-    first = written.groupBy("batch_id").agg(F.min("run").alias("run"))
-    return written.join(first, ["batch_id", "run"]).drop("run")
+    """Rows of every complete batch, one attempt each (a batch replayed after a failure
+    wrote the same rows again under another run folder)."""
+    written = spark.read.parquet(result_path).withColumn("batch_id", F.col("batch_id").cast("long"))
+    records = spark.read.schema(COMMIT).parquet(f"{result_path}-commits")
+    complete = records.groupBy("batch_id").agg(F.min("run").alias("run"))
+    return written.join(complete, ["batch_id", "run"]).drop("run")
 
 
 def _start(stream: DataFrame, mode: str, result_path: str, checkpoint: str, transform=None,

@@ -1,7 +1,9 @@
 """Streaming queries over a data folder: each starts its streams on the folder's table
 files, runs them until every present file is processed, and returns the result table.
 
-Progress and results live under the session's checkpoint root, one fresh folder per run.
+Progress and results live under the folder that ``marketlens.progress.dir`` names: a later
+run then reads only files that are new and adds them to the result. Without that setting each
+run starts afresh in a new folder under the session's checkpoint root.
 """
 
 from __future__ import annotations
@@ -17,6 +19,14 @@ def _stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return jobs.table_stream(spark, f"{data_dir.rstrip('/')}/{name}.parquet*", name)
 
 
+PROGRESS_CONF = "marketlens.progress.dir"
+
+
+def _progress_dir(spark: SparkSession, job: str) -> str:
+    root = spark.conf.get(PROGRESS_CONF, None)
+    return f"{root.rstrip('/')}/{job}" if root else fresh_dir(spark, f"streams/{job}")
+
+
 def _run(queries) -> None:
     for q in queries if isinstance(queries, list) else [queries]:
         q.awaitTermination()
@@ -24,7 +34,7 @@ def _run(queries) -> None:
 
 def streaming_monthly_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct orders per purchase month, kept current as order rows stream in."""
-    root = fresh_dir(spark, "streams/monthly_demand")
+    root = _progress_dir(spark, "monthly_demand")
     _run(jobs.start_monthly_demand(_stream(spark, data_dir, "market_orders"), f"{root}/result", f"{root}/checkpoint"))
     return jobs.monthly_demand_result(spark, f"{root}/result")
 
@@ -37,7 +47,7 @@ FROM market_orders WHERE order_purchase_timestamp IS NOT NULL GROUP BY 1
 
 def streaming_revenue_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payment revenue per purchase month, kept current as orders and payments stream in."""
-    root = fresh_dir(spark, "streams/revenue_by_month")
+    root = _progress_dir(spark, "revenue_by_month")
     _run(jobs.start_revenue_by_month(
         _stream(spark, data_dir, "market_orders"), _stream(spark, data_dir, "order_payments"),
         f"{root}/result", f"{root}/checkpoint",
@@ -58,7 +68,7 @@ WHERE o.order_purchase_timestamp IS NOT NULL GROUP BY 1
 
 def streaming_payment_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Paid value and distinct orders per payment type, kept current as payments stream in."""
-    root = fresh_dir(spark, "streams/payment_mix")
+    root = _progress_dir(spark, "payment_mix")
     _run(jobs.start_payment_mix(_stream(spark, data_dir, "order_payments"), f"{root}/result", f"{root}/checkpoint"))
     return jobs.payment_mix_result(spark, f"{root}/result")
 
@@ -72,7 +82,7 @@ FROM order_payments WHERE payment_type IS NOT NULL GROUP BY payment_type
 
 def streaming_delivery_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivered and late orders per purchase month, kept current as order rows stream in."""
-    root = fresh_dir(spark, "streams/delivery_summary")
+    root = _progress_dir(spark, "delivery_summary")
     _run(jobs.start_delivery_summary(_stream(spark, data_dir, "market_orders"), f"{root}/result", f"{root}/checkpoint"))
     return jobs.delivery_summary_result(spark, f"{root}/result")
 

@@ -1,4 +1,4 @@
-"""Small hand-made marketplace tables used by the tests (all rows are made up)."""
+"""A small made-up tea shop whose figures the tests work out by hand."""
 
 from __future__ import annotations
 
@@ -9,39 +9,46 @@ def ts(s: str) -> dt.datetime:
     return dt.datetime.fromisoformat(s)
 
 
-def three_orders() -> dict[str, list[tuple]]:
-    """Three delivered 2018 orders with one payment and one item each."""
+def tea_shop() -> dict[str, list[tuple]]:
+    """Four orders over five months: one late, one unpaid and still on its way, one paid in two
+    parts; a category without translation and an item without freight."""
     return {
         "market_orders": [
-            ("o1", "c1", "delivered", ts("2018-04-10 10:00"), None, None, ts("2018-04-15 10:00"), ts("2018-04-20 00:00")),
-            ("o2", "c2", "delivered", ts("2018-05-12 10:00"), None, None, ts("2018-05-20 10:00"), ts("2018-05-18 00:00")),
-            ("o3", "c3", "delivered", ts("2018-06-02 10:00"), None, None, ts("2018-06-07 10:00"), ts("2018-06-10 00:00")),
+            ("t-11", "b-1", "delivered", ts("2018-03-03 09:00"), None, None, ts("2018-03-06 21:00"), ts("2018-03-15 00:00")),
+            ("t-12", "b-2", "delivered", ts("2018-03-20 08:00"), None, None, ts("2018-04-01 08:00"), ts("2018-03-30 00:00")),
+            ("t-13", "b-3", "shipped", ts("2018-05-09 12:00"), None, None, None, ts("2018-05-25 00:00")),
+            ("t-14", "b-4", "delivered", ts("2018-07-01 06:00"), None, None, ts("2018-07-03 06:00"), ts("2018-07-12 00:00")),
         ],
         "order_payments": [
-            ("o1", 1, "credit_card", 1, 100.0),
-            ("o2", 1, "boleto", 1, 50.0),
-            ("o3", 1, "credit_card", 1, 80.0),
+            ("t-11", 1, "voucher", 1, 12.5),
+            ("t-11", 2, "debit_card", 1, 30.0),
+            ("t-12", 1, "boleto", 1, 75.25),
+            ("t-14", 1, "debit_card", 1, 18.0),
         ],
         "order_items": [
-            ("o1", 1, "p1", "s1", ts("2018-04-12 00:00"), 80.0, 20.0),
-            ("o2", 1, "p2", "s1", ts("2018-05-14 00:00"), 40.0, 10.0),
-            ("o3", 1, "p1", "s1", ts("2018-06-04 00:00"), 65.0, 15.0),
+            ("t-11", 1, "k-tea", "m-1", ts("2018-03-05 00:00"), 20.0, 5.5),
+            ("t-11", 2, "k-cup", "m-1", ts("2018-03-05 00:00"), 10.0, 7.0),
+            ("t-12", 1, "k-tea", "m-1", ts("2018-03-22 00:00"), 30.0, 4.25),
+            ("t-12", 2, "k-tea", "m-1", ts("2018-03-22 00:00"), 30.0, 4.25),
+            ("t-14", 1, "k-cup", "m-1", ts("2018-07-02 00:00"), 9.5, None),
         ],
         "products": [
-            ("p1", "beleza_saude", None, None, None, None, None, None, None),
-            ("p2", "utilidades_domesticas", None, None, None, None, None, None, None),
+            ("k-tea", "chas", None, None, None, None, None, None, None),
+            ("k-cup", "xicaras", None, None, None, None, None, None, None),
         ],
-        "category_translation": [("beleza_saude", "health_beauty"), ("utilidades_domesticas", "housewares")],
+        "category_translation": [("chas", "teas")],
         "customers": [
-            ("c1", "u1", "01001", "sao paulo", "SP"),
-            ("c2", "u2", "20001", "rio de janeiro", "RJ"),
-            ("c3", "u3", "01001", "sao paulo", "SP"),
+            ("b-1", "n-1", "40010", "salvador", "BA"),
+            ("b-2", "n-2", "88010", "florianopolis", "SC"),
+            ("b-3", "n-1", "40010", "salvador", "BA"),
+            ("b-4", "n-3", "50010", "recife", "PE"),
         ],
         "order_reviews": [
-            ("r1", "o1", 5, None, None, "2018-04-16", "2018-04-17"),
-            ("r2", "o2", 2, None, None, "2018-05-21", "2018-05-22"),
+            ("v-1", "t-11", 4, None, None, "2018-03-08", "2018-03-09"),
+            ("v-2", "t-12", 1, None, None, "2018-04-02", "2018-04-05"),
+            ("v-3", "t-14", 4, None, None, "2018-07-04", "2018-07-04"),
         ],
-        "sellers": [("s1", "01001", "sao paulo", "SP")],
-        "geolocation": [("01001", -23.55, -46.63, "sao paulo", "SP")],
+        "sellers": [("m-1", "40010", "salvador", "BA")],
+        "geolocation": [("40010", -12.97, -38.51, "salvador", "BA")],
         "advice_replies": [],
     }

@@ -11,16 +11,16 @@ from marketlens.sources import sinks
 
 def test_csv_single_file_round_trip(spark, scratch):
     df = spark.createDataFrame(
-        [(dt.date(2018, 1, 1), Decimal("1234567.80")), (dt.date(2018, 2, 1), Decimal("0.05"))],
+        [(dt.date(2018, 2, 1), Decimal("0.05")), (dt.date(2018, 1, 1), Decimal("1234567.80"))],
         "month date, revenue decimal(38,2)",
     )
-    path = sinks.csv_sink(df, f"{scratch}/rev.csv")
+    path = sinks.csv_sink(df, f"{scratch}/rev.csv", "month")
     files = glob.glob(f"{path}/*.csv")
     assert len(files) == 1
     with open(files[0]) as f:
         assert f.read().splitlines() == ["month,revenue", "2018-01-01,1234567.80", "2018-02-01,0.05"]
     back = sinks.read_csv(spark, path, "month date, revenue decimal(38,2)").orderBy("month").collect()
-    assert [tuple(r) for r in back] == [tuple(r) for r in df.collect()]
+    assert [tuple(r) for r in back] == sorted(tuple(r) for r in df.collect())
 
 
 def test_json_and_partitioned_text(spark, scratch):

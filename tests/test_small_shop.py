@@ -1,110 +1,108 @@
-"""Every figure of the three-order marketplace, worked by hand."""
+"""Figures of the tea shop, worked out by hand."""
 
 import datetime as dt
 from decimal import Decimal
 
 import pytest
 
+from marketlens.operators import briefs
 from marketlens.plans import advice, forecasting, marketplace, segments
 from tests.conftest import write_tables
-from tests.fixtures import three_orders
+from tests.fixtures import tea_shop
 
 
 @pytest.fixture(scope="module")
 def shop(spark, tmp_path_factory):
-    return write_tables(spark, str(tmp_path_factory.mktemp("shop")), three_orders())
+    return write_tables(spark, str(tmp_path_factory.mktemp("shop")), tea_shop())
 
 
-def test_business_overview(spark, shop):
-    row = marketplace.business_overview(spark, shop).first()
-    assert (row.total_revenue, row.total_orders, row.avg_order_value) == (Decimal("230.00"), 3, Decimal("76.67"))
+def rows(df, *columns):
+    return [tuple(float(v) if isinstance(v, Decimal) else v for v in (r[c] for c in columns)) for r in df.collect()]
 
 
-def test_revenue_and_demand_by_month(spark, shop):
-    rev = [(r.month.month, float(r.revenue)) for r in marketplace.revenue_by_month(spark, shop).collect()]
-    assert rev == [(4, 100.0), (5, 50.0), (6, 80.0)]
-    assert [r.order_count for r in marketplace.monthly_demand(spark, shop).collect()] == [1, 1, 1]
-    assert [float(r.revenue) for r in marketplace.recent_revenue(spark, shop).collect()] == [100.0, 50.0, 80.0]
-
-
-def test_categories_payments_states(spark, shop):
-    cats = [(r.category, float(r.item_revenue), r.orders) for r in marketplace.top_categories(spark, shop).collect()]
-    assert cats == [("health_beauty", 180.0, 2), ("housewares", 50.0, 1)]
-    mix = [(r.payment_type, float(r.payment_value), r.orders) for r in marketplace.payment_mix(spark, shop).collect()]
-    assert mix == [("credit_card", 180.0, 2), ("boleto", 50.0, 1)]
-    states = [(r.customer_state, r.orders) for r in marketplace.top_customer_states(spark, shop).collect()]
-    assert states == [("SP", 2), ("RJ", 1)]
-
+def test_totals_and_months(spark, shop):
+    overview = marketplace.business_overview(spark, shop)
+    assert rows(overview, "total_revenue", "total_orders", "avg_order_value") == [(135.75, 4, 33.94)]
+    march, may, july = (dt.date(2018, m, 1) for m in (3, 5, 7))
+    monthly = [(march, 117.75), (may, 0.0), (july, 18.0)]
+    assert rows(marketplace.revenue_by_month(spark, shop), "month", "revenue") == monthly
+    assert rows(marketplace.recent_revenue(spark, shop), "month", "revenue") == monthly
+    assert [r.order_count for r in marketplace.monthly_demand(spark, shop).collect()] == [2, 0, 1, 0, 1]
+    states = segments.business_overview_by_state(spark, shop)
+    assert sorted(rows(states, "customer_state", "total_revenue", "total_orders")) == [
+        ("BA", 42.5, 2), ("PE", 18.0, 1), ("SC", 75.25, 1)
+    ]
 
-def test_reviews_and_delivery(spark, shop):
-    r = marketplace.review_summary(spark, shop).first()
-    assert (r.review_count, r.avg_review_score, r.low_score_share) == (2, 3.5, 0.5)
-    facts = sorted((f.order_id, f.delivery_days, f.is_late) for f in marketplace.delivery_facts(spark, shop).collect())
-    assert facts == [("o1", 5.0, False), ("o2", 8.0, True), ("o3", 5.0, False)]
-    d = marketplace.delivery_summary(spark, shop).first()
-    assert (d.delivered_orders, d.avg_delivery_days, d.late_delivery_share) == (3, 6.0, 0.3333)
 
+def test_rankings(spark, shop):
+    top = marketplace.top_categories(spark, shop)
+    assert rows(top, "category", "item_revenue", "orders") == [("teas", 94.0, 2), ("xicaras", 26.5, 2)]
+    mix = marketplace.payment_mix(spark, shop)
+    assert rows(mix, "payment_type", "payment_value", "orders") == [
+        ("boleto", 75.25, 1), ("debit_card", 48.0, 2), ("voucher", 12.5, 1)
+    ]
+    states = marketplace.top_customer_states(spark, shop)
+    assert rows(states, "customer_state", "orders") == [("BA", 2), ("PE", 1), ("SC", 1)]
+    sellers = segments.seller_item_revenue(spark, shop)
+    assert rows(sellers, "seller_id", "item_revenue", "items", "orders", "products") == [("m-1", 120.5, 5, 3, 2)]
+
+
+def test_reviews_and_deliveries(spark, shop):
+    reviews = marketplace.review_summary(spark, shop)
+    assert rows(reviews, "review_count", "avg_review_score", "low_score_share") == [(3, 3.0, 0.3333)]
+    deliveries = marketplace.delivery_summary(spark, shop)
+    assert rows(deliveries, "delivered_orders", "avg_delivery_days", "late_delivery_share") == [(3, 5.83, 0.3333)]
+    profile = {r.table_name: r.missing_cells for r in marketplace.table_profile(spark, shop).collect()}
+    assert (profile["order_reviews"], profile["market_orders"], profile["order_items"]) == (6, 9, 1)
+
+
+def test_forecast(spark, shop):
+    # Trained on 2, 0, 1: mean 1, trend 0, -0.5, -1, so 0.6, 0.4 and 0.2 before rounding.
+    found = forecasting.demand_forecast(spark, shop).collect()
+    assert [(r.month.month, r.predicted_order_count, r.actual_order_count) for r in found] == [
+        (6, 1, 0), (7, 0, 1), (8, 0, None)
+    ]
+    assert (found[0].rmse, found[0].mae) == (1.0, 1.0)
 
-def test_profile_counts_own_columns(spark, shop):
-    prof = {r.table_name: (r.rows, r.columns, r.missing_cells) for r in marketplace.table_profile(spark, shop).collect()}
-    assert prof["order_reviews"] == (2, 7, 4)
-    assert prof["market_orders"][2] == 6  # approval and carrier times are null on purpose
 
+def test_rules_quote_the_figures(spark, shop):
+    rules = {r.theme: r for r in advice.rule_recommendations(spark, shop).collect()}
+    assert {t: r.evidence for t, r in rules.items()} == {
+        "capacity": "2018-06: 1 orders; 2018-07: 0 orders; 2018-08: 0 orders",
+        "merchandising": "teas: BRL 94.00 across 2 orders; xicaras: BRL 26.50 across 2 orders",
+        "logistics": "Delivered orders: 3; Average delivery time: 5.83 days; Late delivery share: 33.3%; "
+        "Reviews: 3; Average review score: 3.0; Share of scores 1-2: 33.3%",
+        "checkout": "boleto: BRL 75.25 across 1 orders; debit_card: BRL 48.00 across 2 orders",
+        "regional": "BA: 2 orders; PE: 1 orders; SC: 1 orders",
+    }
+    assert all(r.evidence in r.rationale for r in rules.values())
 
-def test_forecast_trained_to_may(spark, shop):
-    rows = forecasting.demand_forecast(spark, shop).collect()
-    assert [r.predicted_order_count for r in rows] == [1, 1, 1]
-    assert [r.month for r in rows] == [dt.date(2018, 6, 1), dt.date(2018, 7, 1), dt.date(2018, 8, 1)]
-    assert (rows[0].rmse, rows[0].mae) == (0.0, 0.0)
 
+def test_brief_names_every_section_once(spark, shop):
+    lines = advice.order_briefs(spark, shop).texts().first().context.split("\n")
+    assert lines[0] == briefs.TITLE
+    assert [x for x in lines if x in briefs.SECTION_TITLES.values()] == list(briefs.SECTION_TITLES.values())
+    assert any("BRL 135.75" in x for x in lines)
 
-def test_rules_without_replies(spark, shop):
-    rules = advice.rule_recommendations(spark, shop).collect()
-    assert [r.priority for r in rules] == ["high", "high", "high", "medium", "medium"]
-    assert rules[0].evidence == "2018-06: 1 orders; 2018-07: 1 orders; 2018-08: 1 orders"
-    assert rules[1].evidence == "health_beauty: BRL 180.00 across 2 orders; housewares: BRL 50.00 across 1 orders"
-    assert rules[2].evidence == (
-        "Delivered orders: 3; Average delivery time: 6.0 days; Late delivery share: 33.3%; "
-        "Reviews: 2; Average review score: 3.5; Share of scores 1-2: 50.0%"
-    )
-    assert rules[4].evidence == "SP: 2 orders; RJ: 1 orders"
-    assert all(r.evidence in r.rationale for r in rules)
-
-
-def test_brief_layout(spark, shop):
-    text = advice.order_briefs(spark, shop).texts().first().context
-    lines = text.split("\n")
-    assert lines[0] == "Brazilian e-commerce marketplace analysis context"
-    assert lines[1] == "" and lines[2] == "Business overview:"
-    assert "- Total revenue: BRL 230.00" in lines
-    assert "- Date range: 2018-04-01 to 2018-06-01" in lines
-    assert "- Holdout RMSE: 0.0; MAE: 0.0" in lines
-    assert lines[-4:] == [
-        "Recommendation requirements:",
-        "- Return 3 to 5 actions.",
-        "- Tie every action to the numbers above.",
-        "- Include rationale and priority.",
-    ]
 
+def test_scores_need_actuals(spark, tmp_path):
+    tables = tea_shop()
+    tables["market_orders"].pop()  # nothing is left after the training months
+    shop = write_tables(spark, str(tmp_path), tables)
+    assert {(r.actual_order_count, r.rmse) for r in forecasting.demand_forecast(spark, shop).collect()} == {(None, None)}
+    assert "RMSE" not in advice.order_briefs(spark, shop).texts().first().context
 
-def test_resolution_without_replies(spark, shop):
-    rows = advice.resolve_recommendations(spark, shop).collect()
-    assert [(r.seller_id, r.outcome, r.model_used, r.items) for r in rows] == [
-        ("s1", "not_called", "local_fallback_no_openrouter_key", 5)
-    ]
 
+def test_sellers_without_replies_get_rules(spark, shop):
+    found = advice.resolve_recommendations(spark, shop)
+    assert rows(found, "seller_id", "outcome", "items") == [("m-1", "not_called", 5)]
 
-def test_state_segments_add_up(spark, shop):
-    by_state = {r.customer_state: (float(r.total_revenue), r.total_orders)
-                for r in segments.business_overview_by_state(spark, shop).collect()}
-    assert by_state == {"SP": (180.0, 2), "RJ": (50.0, 1)}
 
+def test_average_is_exact_for_many_orders(spark):
+    from marketlens.functions.columns import money_average
 
-def test_no_actuals_drop_the_score_line(spark, tmp_path):
-    tables = three_orders()
-    tables["market_orders"] = tables["market_orders"][:2]  # nothing after the cutoff month
-    shop = write_tables(spark, str(tmp_path), tables)
-    rows = forecasting.demand_forecast(spark, shop).collect()
-    assert all(r.actual_order_count is None and r.rmse is None for r in rows)
-    text = advice.order_briefs(spark, shop).texts().first().context
-    assert "Holdout RMSE" not in text and "- 2018-06: 1 orders" in text
+    df = spark.createDataFrame(
+        [(Decimal("30000.01"), 2_000_001), (Decimal("0.05"), 2), (Decimal("0.15"), 2), (Decimal("9.00"), 0)],
+        "total decimal(38,2), n long",
+    )
+    assert [str(r[0]) for r in df.select(money_average("total", "n")).collect()] == ["0.01", "0.02", "0.08", "0.00"]

@@ -1,13 +1,14 @@
 """Scanning tables by name: CSV parsing, schema binding, absent tables and ingestion."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from marketlens.plans import marketplace
 from marketlens.sources import ingest
 from marketlens.sources.schemas import STORED
-from marketlens.sources.tables import load_all_tables, read_table
+from marketlens.sources.tables import CSV_FILES, load_all_tables, read_table
 from tests.conftest import write_tables
-from tests.fixtures import three_orders
+from tests.fixtures import tea_shop
 
 
 def test_csv_quoted_newline_missing_tokens_and_zip(spark, scratch):
@@ -39,25 +40,27 @@ def test_unknown_and_missing_tables(spark, scratch):
 
 
 def test_load_all_tables_strict(spark, scratch):
-    tables = three_orders()
+    tables = tea_shop()
     del tables["geolocation"]
     write_tables(spark, scratch, tables)
     loaded = load_all_tables(spark, scratch)
-    assert loaded["geolocation"].count() == 0 and loaded["market_orders"].count() == 3
+    assert loaded["geolocation"].count() == 0 and loaded["market_orders"].count() == 4
     with pytest.raises(FileNotFoundError, match="geolocation"):
         load_all_tables(spark, scratch, strict=True)
 
 
 def test_absent_reviews_omit_section_and_missing_payments_fail(spark, scratch):
-    tables = three_orders()
+    tables = tea_shop()
     del tables["order_reviews"]
     write_tables(spark, scratch, tables)
     assert marketplace.review_summary(spark, scratch).count() == 0
+    from marketlens.operators import briefs
     from marketlens.plans import advice
 
     text = advice.order_briefs(spark, scratch).texts().first().context
-    assert "Customer satisfaction:" not in text and "Delivery performance:" in text
-    tables = three_orders()
+    assert briefs.SECTION_TITLES[briefs.SATISFACTION] not in text
+    assert briefs.SECTION_TITLES[briefs.DELIVERY] in text
+    tables = tea_shop()
     del tables["order_payments"]
     other = scratch + "/nopay"
     write_tables(spark, other, tables)
@@ -66,31 +69,36 @@ def test_absent_reviews_omit_section_and_missing_payments_fail(spark, scratch):
 
 
 def test_ingest_types_and_counts(spark, scratch):
-    tables = three_orders()
-    tables["order_reviews"].append(("r3", "o3", 4, None, None, "0000-00-00", "2018-02-30 10:00:00"))
+    tables = tea_shop()
+    tables["order_reviews"].append(("v-4", "t-13", 4, None, None, "0000-00-00", " 2018-02-03 10:00:00"))
     src = write_tables(spark, scratch + "/src", tables)
     stats = {r.table_name: (r.rows, r.columns, r.nulled_values)
              for r in ingest.ingest_tables(spark, src, scratch + "/out").collect()}
-    assert stats["order_reviews"] == (3, 7, 2)
-    assert stats["order_payments"] == (3, 5, 0)
+    assert stats["order_reviews"] == (4, 7, 2)
+    assert stats["order_payments"] == (4, 5, 0)
     typed = read_table(spark, scratch + "/out", "order_reviews", typed=True)
     assert dict(typed.dtypes)["review_creation_date"] == "timestamp_ntz"
-    assert typed.where("review_id = 'r3'").first().review_creation_date is None
+    assert typed.where("review_id = 'v-4'").first().review_creation_date is None
     pays = read_table(spark, scratch + "/out", "order_payments", typed=True)
     assert dict(pays.dtypes)["payment_value"] == "decimal(18,2)"
-    assert sorted(float(r.payment_value) for r in pays.collect()) == [50.0, 80.0, 100.0]
+    assert sorted(float(r.payment_value) for r in pays.collect()) == [12.5, 18.0, 30.0, 75.25]
     assert spark.read.parquet(scratch + "/out/advice_replies.parquet").count() == 0
 
 
-def test_analyses_run_on_typed_copies(spark, scratch):
-    from marketlens.operators import revenue
-
-    src = write_tables(spark, scratch + "/src", three_orders())
+def test_analyses_run_on_typed_copies_and_csv(spark, scratch):
+    src = write_tables(spark, scratch + "/src", tea_shop())
     ingest.ingest_tables(spark, src, scratch + "/typed").collect()
-
-    def overview(folder, typed):
-        orders = read_table(spark, folder, "market_orders", typed=typed)
-        pays = read_table(spark, folder, "order_payments", typed=typed)
-        return tuple(revenue.business_overview(revenue.order_revenue(orders, pays)).first())
-
-    assert overview(scratch + "/typed", True) == overview(src, False)
+    for name, file in CSV_FILES.items():
+        stored = spark.read.parquet(f"{src}/{name}.parquet")
+        stored.select([F.col(c).cast("string") for c in stored.columns]).write.option("header", True).csv(f"{scratch}/csv/{file}")
+    for query in (marketplace.business_overview, marketplace.top_categories, marketplace.review_answer_delay):
+        stored, typed, text = (sorted(query(spark, f"{scratch}/{kind}").collect()) for kind in ("src", "typed", "csv"))
+        assert stored == typed == text
+
+
+def test_table_without_its_key_fails(spark, scratch):
+    src = write_tables(spark, scratch, tea_shop())
+    orders = spark.read.parquet(f"{src}/market_orders.parquet").drop("order_id")
+    orders.write.parquet(f"{scratch}/other/market_orders.parquet")
+    with pytest.raises(ValueError, match="market_orders.*order_id"):
+        marketplace.business_overview(spark, f"{scratch}/other")

@@ -9,7 +9,7 @@ from marketlens.plans import marketplace
 from marketlens.sources.schemas import STORED
 from marketlens.streaming import jobs
 from tests.conftest import write_tables
-from tests.fixtures import three_orders, ts
+from tests.fixtures import tea_shop, ts
 
 
 def test_monthly_demand_resumes(spark, scratch, data_root):
@@ -34,11 +34,11 @@ def test_monthly_demand_resumes(spark, scratch, data_root):
 
 
 def test_revenue_stream_matches_batch_with_payments_first(spark, scratch):
-    tables = three_orders()
+    tables = tea_shop()
     tables["market_orders"].append(tables["market_orders"][0])  # a repeated order row
-    tables["order_payments"].append(("o1", 2, "voucher", 1, 5.0))
+    tables["order_payments"].append(("t-11", 3, "voucher", 1, 5.0))
     tables["order_payments"].append(("gone", 1, "voucher", 1, 7.0))
-    tables["market_orders"].append(("o4", "c1", "canceled", ts("2018-07-01 09:00"), None, None, None, ts("2018-07-09 00:00")))
+    tables["market_orders"].append(("t-15", "b-1", "canceled", ts("2018-09-01 09:00"), None, None, None, ts("2018-09-09 00:00")))
     batch_dir = write_tables(spark, f"{scratch}/batch", tables)
     expected = [(r.month, r.revenue) for r in marketplace.revenue_by_month(spark, batch_dir).collect()]
     pays = spark.createDataFrame(tables["order_payments"], STORED["order_payments"])
@@ -52,29 +52,29 @@ def test_revenue_stream_matches_batch_with_payments_first(spark, scratch):
     q.awaitTermination()
     got = [(r.month, r.revenue) for r in jobs.revenue_by_month_result(spark, f"{scratch}/result").collect()]
     assert got == expected
-    assert got[-1][0] == dt.date(2018, 7, 1) and float(got[-1][1]) == 0.0
+    assert got[-1][0] == dt.date(2018, 9, 1) and float(got[-1][1]) == 0.0
 
 
 def test_payment_mix_and_delivery_streams(spark, scratch):
-    tables = three_orders()
-    tables["order_payments"].append(("o1", 1, "credit_card", 1, 100.0))  # repeated payment row
+    tables = tea_shop()
+    tables["order_payments"].append(("t-12", 1, "boleto", 1, 75.25))  # repeated payment row
     src = write_tables(spark, f"{scratch}/src", tables)
     for q in jobs.start_payment_mix(
         jobs.table_stream(spark, f"{src}/order_payments.parquet", "order_payments"), f"{scratch}/pm", f"{scratch}/pmc"
     ):
         q.awaitTermination()
     mix = {r.payment_type: (float(r.payment_value), r.orders) for r in jobs.payment_mix_result(spark, f"{scratch}/pm").collect()}
-    assert mix == {"credit_card": (280.0, 2), "boleto": (50.0, 1)}
+    assert mix == {"boleto": (150.5, 1), "debit_card": (48.0, 2), "voucher": (12.5, 1)}
     jobs.start_delivery_summary(
         jobs.table_stream(spark, f"{src}/market_orders.parquet", "market_orders"), f"{scratch}/ds", f"{scratch}/dsc"
     ).awaitTermination()
     rows = [(r.delivered_orders, r.late_orders, r.delivery_days_sum) for r in
             jobs.delivery_summary_result(spark, f"{scratch}/ds").collect()]
-    assert rows == [(1, 0, 5.0), (1, 1, 8.0), (1, 0, 5.0)]
+    assert rows == [(2, 1, 15.5), (1, 0, 2.0)]
 
 
 def test_replayed_batch_counts_once(spark, scratch):
-    tables = three_orders()
+    tables = tea_shop()
     src = write_tables(spark, f"{scratch}/src", tables)
     q = jobs.start_revenue_by_month(
         jobs.table_stream(spark, f"{src}/market_orders.parquet", "market_orders"),
@@ -82,26 +82,43 @@ def test_replayed_batch_counts_once(spark, scratch):
         f"{scratch}/result", f"{scratch}/ckpt")
     q.awaitTermination()
     before = jobs.revenue_by_month_result(spark, f"{scratch}/result").collect()
-    # A second attempt at batch 0, as left by a failure after the write and before the
-    # batch was recorded as done.
+    # Attempts at batch 0 that stopped before they were recorded, whichever name sorts first.
     first = spark.read.parquet(f"{scratch}/result").where("batch_id = 0").drop("batch_id", "run")
-    first.write.parquet(f"{scratch}/result/batch_id=0/run=rzz")
+    first.limit(1).write.parquet(f"{scratch}/result/batch_id=0/run=r")
+    first.limit(1).write.parquet(f"{scratch}/result/batch_id=0/run=rzz")
     assert jobs.revenue_by_month_result(spark, f"{scratch}/result").collect() == before
-    assert [float(r.revenue) for r in before] == [100.0, 50.0, 80.0]
+    assert [float(r.revenue) for r in before] == [117.75, 0.0, 18.0]
+
+
+def test_queries_go_on_from_saved_progress(spark, scratch):
+    from marketlens.streaming import queries
+
+    src = write_tables(spark, f"{scratch}/src", tea_shop())
+    spark.conf.set(queries.PROGRESS_CONF, f"{scratch}/progress")
+    try:
+        before = queries.streaming_revenue_by_month(spark, src).collect()
+        late = spark.createDataFrame([("t-13", 1, "boleto", 1, 6.5)], STORED["order_payments"])
+        late.write.mode("append").parquet(f"{src}/order_payments.parquet")
+        after = queries.streaming_revenue_by_month(spark, src).collect()
+    finally:
+        spark.conf.unset(queries.PROGRESS_CONF)
+    assert [float(r.revenue) for r in before] == [117.75, 0.0, 18.0]
+    assert [float(r.revenue) for r in after] == [117.75, 6.5, 18.0]
+    assert after == marketplace.revenue_by_month(spark, src).collect()
 
 
 def test_stream_queries_read_folder_tables(spark, scratch):
     from marketlens.streaming import queries
 
-    src = write_tables(spark, f"{scratch}/src", three_orders())  # each table a folder of parts
+    src = write_tables(spark, f"{scratch}/src", tea_shop())  # each table a folder of parts
     mix = {r.payment_type: (float(r.payment_value), r.orders) for r in queries.streaming_payment_mix(spark, src).collect()}
-    assert mix == {"credit_card": (180.0, 2), "boleto": (50.0, 1)}
+    assert mix == {"boleto": (75.25, 1), "debit_card": (48.0, 2), "voucher": (12.5, 1)}
     months = [r.order_count for r in queries.streaming_monthly_demand(spark, src).collect()]
-    assert months == [1, 1, 1]
+    assert months == [2, 1, 1]
 
 
 def test_payments_before_orders_across_restarts(spark, scratch):
-    tables = three_orders()
+    tables = tea_shop()
     pays = spark.createDataFrame(tables["order_payments"], STORED["order_payments"])
     orders = spark.createDataFrame(tables["market_orders"], STORED["market_orders"])
     pays.write.parquet(f"{scratch}/pay/w0")
@@ -115,8 +132,8 @@ def test_payments_before_orders_across_restarts(spark, scratch):
         return [(r.month.month, float(r.revenue)) for r in jobs.revenue_by_month_result(spark, f"{scratch}/result").collect()]
 
     assert run() == []
-    orders.where("order_id = 'o1'").write.parquet(f"{scratch}/ord/w1")
-    assert run() == [(4, 100.0)]
-    orders.where("order_id <> 'o1'").write.parquet(f"{scratch}/ord/w2")
-    spark.createDataFrame([("o1", 2, "voucher", 1, 5.0)], STORED["order_payments"]).write.parquet(f"{scratch}/pay/w1")
-    assert run() == [(4, 105.0), (5, 50.0), (6, 80.0)]
+    orders.where("order_id = 't-11'").write.parquet(f"{scratch}/ord/w1")
+    assert run() == [(3, 42.5)]
+    orders.where("order_id <> 't-11'").write.parquet(f"{scratch}/ord/w2")
+    spark.createDataFrame([("t-11", 3, "voucher", 1, 5.0)], STORED["order_payments"]).write.parquet(f"{scratch}/pay/w1")
+    assert run() == [(3, 122.75), (5, 0.0), (7, 18.0)]
