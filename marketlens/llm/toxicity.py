@@ -123,15 +123,17 @@ def _raw(trees: GBTClassificationModel, vectors: DataFrame) -> DataFrame:
 
 
 def fit(labelled: DataFrame, text: str = "text", label: str = "toxic") -> ToxicityModel:
-    """A model from labelled texts (0 or 1; others are left out): at most SAMPLE_ROWS of them,
-    chosen by hash. Three quarters grow the trees, the rest calibrate them. With one class only
-    there is nothing to learn, and every text scores the share of toxic ones (0 without rows)."""
+    """A model from labelled texts (0 or 1; others are left out). Three quarters, chosen by hash,
+    grow the trees and the rest calibrate them. With one class only there is nothing to learn,
+    and every text scores the share of toxic ones (0 without rows)."""
     ensure_rdd_checkpoint_dir(labelled.sparkSession)
     known = labelled.where(F.col(label).isin(0, 1)).select(
         F.coalesce(text, F.lit("")).alias("text"), F.col(label).cast("int").alias("label")
     )
     known = known.withColumn("hash", F.xxhash64("text"))
-    sample = known.orderBy("hash").limit(SAMPLE_ROWS).checkpoint()
+    # Spread by hash, as a few files may hold most of the labelled texts.
+    parts = int(labelled.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sample = known.repartition(parts, "hash").checkpoint()
     # Trees see each half of the sample through the other half's lexicon, as new texts are seen.
     halves = [sample.where(F.pmod(F.shiftright("hash", 8), F.lit(2)) == k) for k in (0, 1)]
     lexicons = [learn_lexicon(half, "text", "label") for half in reversed(halves)]
