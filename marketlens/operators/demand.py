@@ -11,27 +11,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.functions.columns import month_start
-from marketlens.operators.grouping import Keys, join_on_keys, keys
+from marketlens.operators.grouping import Keys, grouped_agg, keys
 
 
 def order_months(orders: DataFrame, keep: Keys = ()) -> DataFrame:
-    """Distinct ``(order_id, month)`` of orders with a purchase time, plus ``keep`` columns.
+    """``(order_id, month)`` of every order row with a purchase time, plus ``keep`` columns.
 
-    Rows of one order id are copies, so this is one row per order.
+    A repeated order row stays repeated: the counts below are distinct.
     """
-    return (
-        orders.where(F.col("order_purchase_timestamp").isNotNull())
-        .select("order_id", month_start("order_purchase_timestamp").alias("month"), *keys(keep))
-        .distinct()
+    return orders.where(F.col("order_purchase_timestamp").isNotNull()).select(
+        "order_id", month_start("order_purchase_timestamp").alias("month"), *keys(keep)
     )
 
 
 def members_by_month(members: DataFrame, months: DataFrame, key: str) -> DataFrame:
     """Attach purchase months to ``(key, order_id)`` memberships, such as seller or category.
 
-    Each order counts once per key; memberships whose order is missing or undated drop out.
+    Memberships whose order is missing or undated drop out. Orders are dealt by ``order_id``
+    before they are made distinct, so the join finds them in place and moves them only once.
     """
-    return members.select(key, "order_id").distinct().join(months.select("order_id", "month"), "order_id", "inner")
+    once = months.select("order_id", "month").repartition("order_id").distinct()
+    return members.select(key, "order_id").join(once, "order_id", "inner")
 
 
 def monthly_counts(rows: DataFrame, by: Keys = ()) -> DataFrame:
@@ -41,16 +41,21 @@ def monthly_counts(rows: DataFrame, by: Keys = ()) -> DataFrame:
 
 
 def fill_month_gaps(counts: DataFrame, by: Keys = (), value: str = "order_count") -> DataFrame:
-    """Add a 0 row for every missing month between each series' first and last month."""
+    """Add a 0 row for every missing month between each series' first and last month.
+
+    Each series' months are gathered in one map, which the calendar bounds, and spread again
+    over the whole span, so the counts are computed once and joined to nothing.
+    """
     by = keys(by)
-    bounds = counts.groupBy(*by).agg(F.min("month").alias("_lo"), F.max("month").alias("_hi")) if by else counts.agg(
-        F.min("month").alias("_lo"), F.max("month").alias("_hi")
-    )
-    spine = bounds.select(
-        *by, F.explode(F.sequence("_lo", "_hi", F.expr("INTERVAL 1 MONTH"))).alias("month")
+    series = grouped_agg(
+        counts, by,
+        F.min("month").alias("_first"),
+        F.max("month").alias("_last"),
+        F.map_from_entries(F.collect_list(F.struct("month", value))).alias("_values"),
     )
-    filled = join_on_keys(spine, counts.select(*by, "month", value), [*by, "month"], "left")
-    return filled.select(*by, "month", F.coalesce(F.col(value), F.lit(0)).cast("long").alias(value))
+    spread = series.select(*by, "_values", F.explode(F.sequence("_first", "_last", F.expr("INTERVAL 1 MONTH"))).alias("month"))
+    found = F.col("_values")[F.col("month")]
+    return spread.select(*by, "month", F.coalesce(found, F.lit(0)).cast("long").alias(value))
 
 
 def monthly_series(rows: DataFrame, by: Keys = ()) -> DataFrame:

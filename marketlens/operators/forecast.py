@@ -15,11 +15,11 @@ For a training series ``y[0..n-1]`` (months ascending) and step ``h = 0..horizon
 
 ``R`` rounds half to even after cutting float noise at 9 decimals.
 
-Every row of a series can serve as a forecast origin: window frames bounded to the last
-12 rows (and the next ``horizon`` rows for actuals) give each origin its inputs, so a
-single forecast and a rolling-origin backtest over every month cost one window pass
-over the monthly series, with no pairing of months. A series is one group of ``by``;
-the monthly series is bounded by the calendar, so each window partition stays small.
+A series is one group of ``by``, and the calendar bounds its months. A single forecast
+gathers them in one array per series, which holds the training values and the actuals to
+score on, so the monthly series is read once and joined to nothing. A backtest makes every
+month a forecast origin: window frames over the last 12 rows (and the next ``horizon`` rows
+for actuals) give each origin its inputs in one pass, with no pairing of months.
 """
 
 from __future__ import annotations
@@ -30,7 +30,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions.columns import half_even, round_count
-from marketlens.operators.grouping import Keys, join_on_keys, keys
+from marketlens.operators.grouping import Keys, grouped_agg, keys
 from marketlens.settings import HORIZON, MODEL_NAME, TRAIN_END
 
 SEASON = 12
@@ -112,34 +112,42 @@ def predict(n: Column, hist: Column, ma: Column, h: Column | int) -> Column:
     )
 
 
-def training_origins(series: DataFrame, by: Keys = (), cutoff: dt.date = TRAIN_END, horizon: int = HORIZON) -> DataFrame:
-    """One row per series: features at its last month on or before the cutoff's month.
+def training_origins(series: DataFrame, by: Keys = (), cutoff: dt.date = TRAIN_END) -> DataFrame:
+    """One row per series with what a forecast made at the cutoff needs.
 
-    A series whose first month is after the cutoff keeps a row with ``n = 0`` and null
-    features. One window pass over the series finds both kinds of origin.
+    ``train`` and ``later`` hold the ``(month, order_count)`` entries up to the cutoff's month
+    and after it, ``n`` counts the training months, ``origin_month`` is the last of them,
+    ``hist`` their last min(12, n) values oldest first and ``ma`` the mean of the last
+    min(3, n). Without training months ``n`` is 0 and the last three are null. The whole
+    marketplace is one series even when it has no months.
     """
     by = keys(by)
     cutoff_month = F.trunc(F.lit(cutoff), "month")
-    feats = origin_features(validate_series(series), by, horizon)
-    trained = F.col("month") <= cutoff_month
-    last_trained = trained & (F.col("next_month").isNull() | (F.col("next_month") > cutoff_month))
-    untrained = ~trained & (F.col("n") == 1)
-    origins = feats.where(last_trained | untrained).select(
+    entry = F.struct("month", F.col("order_count").cast("long").alias("order_count"))
+    months = grouped_agg(validate_series(series), by, F.array_sort(F.collect_list(entry)).alias("_months"))
+    split = months.select(
         *by,
-        F.when(trained, F.col("month")).alias("origin_month"),
-        F.when(trained, F.col("n")).otherwise(F.lit(0)).cast("long").alias("n"),
-        F.when(trained, F.col("hist")).alias("hist"),
-        F.when(trained, F.col("ma")).alias("ma"),
+        F.filter("_months", lambda m: m["month"] <= cutoff_month).alias("train"),
+        F.filter("_months", lambda m: m["month"] > cutoff_month).alias("later"),
     )
-    if by:
-        return origins
-    # The whole marketplace is one series even when it has no months.
-    one = series.agg(F.count(F.lit(1)).alias("_rows")).select()
-    return join_on_keys(one, origins, [], "left").select(
-        "origin_month", F.coalesce("n", F.lit(0)).cast("long").alias("n"), "hist", "ma"
+    n = F.size("train")
+    return split.select(
+        *by,
+        F.when(n > 0, F.element_at("train", -1)["month"]).alias("origin_month"),
+        n.cast("long").alias("n"),
+        F.when(n > 0, _last_values("train", TREND_WINDOW)).alias("hist"),
+        F.when(n > 0, _mean(_last_values("train", MA_WINDOW))).alias("ma"),
+        "train",
+        "later",
     )
 
 
+def _last_values(entries: str, count: int) -> Column:
+    """``order_count`` of the last ``count`` entries, or of all when there are fewer."""
+    tail = F.slice(entries, F.greatest(F.size(entries) - (count - 1), F.lit(1)), F.lit(count))
+    return F.transform(tail, lambda m: m["order_count"])
+
+
 def _steps(horizon: int) -> Column:
     return F.sequence(F.lit(1), F.lit(horizon)) if horizon > 0 else F.array().cast("array<int>")
 
@@ -166,20 +174,39 @@ def ensemble_forecast(origins: DataFrame, by: Keys = (), cutoff: dt.date = TRAIN
     )
 
 
-def with_actuals(predictions: DataFrame, series: DataFrame, by: Keys = ()) -> DataFrame:
-    """Predictions with the series' value for the same month (null outside the series)."""
-    by = keys(by)
-    actual = series.select(*by, "month", F.col("order_count").cast("long").alias("actual_order_count"))
-    return join_on_keys(predictions, actual, [*by, "month"], "left")
+def _total(arr: Column) -> Column:
+    return F.aggregate(arr, F.lit(0.0), lambda acc, v: acc + v)
+
 
+def _mean(arr: Column) -> Column:
+    """Mean of an array's values, null for an empty array."""
+    return F.when(F.size(arr) > 0, _total(arr) / F.size(arr))
 
-def _scores(error: Column, group: Window | None):
-    sq = F.avg(error * error)
-    ab = F.avg(F.abs(error))
-    scored = F.count(error)
-    if group is not None:
-        sq, ab, scored = sq.over(group), ab.over(group), scored.over(group)
-    return half_even(F.sqrt(sq), 2), half_even(ab, 2), scored
+
+def _scores(errors: Column) -> tuple[Column, Column]:
+    """RMSE and MAE of an array of errors, half-even at 2 decimals; null without errors."""
+    return (
+        half_even(F.sqrt(_mean(F.transform(errors, lambda e: e * e))), 2),
+        half_even(_mean(F.transform(errors, lambda e: F.abs(e))), 2),
+    )
+
+
+def _forecast_rows(origins: DataFrame, by: list[str], cutoff: dt.date, horizon: int) -> DataFrame:
+    """Origins with ``forecast``: an array of forecast months, their predictions and actuals."""
+    base = F.coalesce("origin_month", F.trunc(F.lit(cutoff), "month"))
+    predicted = F.transform(_steps(horizon), lambda step: F.struct(
+        F.add_months(base, step).alias("month"),
+        predict(F.col("n"), F.col("hist"), F.col("ma"), step - 1).alias("predicted_order_count"),
+    ))
+    actual = F.map_from_entries("later")
+    return origins.withColumn("forecast", predicted).withColumn("_actual", actual).withColumn(
+        "forecast",
+        F.transform("forecast", lambda f: F.struct(
+            f["month"].alias("month"),
+            f["predicted_order_count"].alias("predicted_order_count"),
+            F.col("_actual")[f["month"]].alias("actual_order_count"),
+        )),
+    )
 
 
 def forecast_demand(series: DataFrame, by: Keys = (), cutoff: dt.date = TRAIN_END, horizon: int = HORIZON) -> DataFrame:
@@ -189,21 +216,16 @@ def forecast_demand(series: DataFrame, by: Keys = (), cutoff: dt.date = TRAIN_EN
     decimals, null when no predicted month has an actual) repeated on each row.
     """
     by = keys(by)
-    series = validate_series(series)
-    preds = ensemble_forecast(training_origins(series, by, cutoff, horizon), by, cutoff, horizon)
-    scored = with_actuals(preds, series, by)
-    error = (F.col("predicted_order_count") - F.col("actual_order_count")).cast("double")
-    grp = Window.partitionBy(*by) if by else Window.partitionBy(F.lit(0))
-    rmse, mae, _ = _scores(error, grp)
-    return scored.select(
-        F.lit(MODEL_NAME).alias("model_name"),
-        *by,
-        "month",
-        "predicted_order_count",
-        "actual_order_count",
-        rmse.alias("rmse"),
-        mae.alias("mae"),
-    ).orderBy(*by, "month")
+    rows = _forecast_rows(training_origins(series, by, cutoff), by, cutoff, horizon)
+    scored = F.filter("forecast", lambda f: f["actual_order_count"].isNotNull())
+    errors = F.transform(scored, lambda f: (f["predicted_order_count"] - f["actual_order_count"]).cast("double"))
+    rmse, mae = _scores(F.col("_errors"))
+    return (
+        rows.select(*by, "forecast", errors.alias("_errors"))
+        .select(*by, F.inline("forecast"), rmse.alias("rmse"), mae.alias("mae"))
+        .select(F.lit(MODEL_NAME).alias("model_name"), *by, "month", "predicted_order_count", "actual_order_count", "rmse", "mae")
+        .orderBy(*by, "month")
+    )
 
 
 def forecast_errors(forecast: DataFrame, by: Keys = ()) -> DataFrame:
@@ -248,14 +270,21 @@ def train_holdout_split(series: DataFrame, by: Keys = (), cutoff: dt.date = TRAI
     )
 
 
-def forecast_timeline(series: DataFrame, forecast: DataFrame, by: Keys = (), cutoff: dt.date = TRAIN_END, horizon: int = HORIZON) -> DataFrame:
+def forecast_timeline(series: DataFrame, by: Keys = (), cutoff: dt.date = TRAIN_END, horizon: int = HORIZON) -> DataFrame:
     """Training series, holdout actuals and forecast stacked as ``(series, month, orders)``."""
     by = keys(by)
-    split = train_holdout_split(series, by, cutoff, horizon)
-    label = F.when(F.col("split") == "train", "Train").otherwise("Actual holdout")
-    hist = split.select(*by, label.alias("series"), "month", F.col("order_count").alias("orders"))
-    fc = forecast.select(*by, F.lit("Forecast").alias("series"), "month", F.col("predicted_order_count").alias("orders"))
-    return hist.unionByName(fc)
+    rows = _forecast_rows(training_origins(series, by, cutoff), by, cutoff, horizon)
+
+    def labelled(entries: Column | str, label: str, value: str) -> Column:
+        return F.transform(entries, lambda e: F.struct(
+            F.lit(label).alias("series"), e["month"].alias("month"), e[value].alias("orders")
+        ))
+
+    return rows.select(*by, F.inline(F.concat(
+        labelled("train", "Train", "order_count"),
+        labelled(F.slice("later", 1, max(horizon, 0)), "Actual holdout", "order_count"),
+        labelled("forecast", "Forecast", "predicted_order_count"),
+    )))
 
 
 def moving_average_forecast(origins: DataFrame, by: Keys = ()) -> DataFrame:
@@ -290,10 +319,6 @@ def seasonal_naive_forecast(origins: DataFrame, by: Keys = (), cutoff: dt.date =
     )
 
 
-def _total(arr: Column) -> Column:
-    return F.aggregate(arr, F.lit(0.0), lambda acc, v: acc + v)
-
-
 def forecast_backtest(series: DataFrame, by: Keys = (), cutoff: dt.date = TRAIN_END, horizon: int = HORIZON) -> DataFrame:
     """Rolling-origin evaluation: a forecast at every month from each series' 2nd month to
     the cutoff's month, scored on the following ``horizon`` months inside the series.
@@ -311,16 +336,16 @@ def forecast_backtest(series: DataFrame, by: Keys = (), cutoff: dt.date = TRAIN_
     errors = F.slice(
         F.zip_with(preds, F.col("future"), lambda p, a: p - a), 1, F.least(F.size("future"), F.lit(max(horizon, 0)))
     ) if horizon > 0 else F.array().cast("array<double>")
-    k = F.size("_err")
+    rmse, mae = _scores(F.col("_err"))
     return (
         feats.select(*by, "month", "n", errors.alias("_err"))
         .select(
             *by,
             F.col("month").alias("cutoff_month"),
             F.col("n").alias("training_months"),
-            k.cast("long").alias("months_scored"),
-            F.when(k > 0, half_even(F.sqrt(_total(F.transform("_err", lambda e: e * e)) / k), 2)).alias("rmse"),
-            F.when(k > 0, half_even(_total(F.transform("_err", lambda e: F.abs(e))) / k, 2)).alias("mae"),
+            F.size("_err").cast("long").alias("months_scored"),
+            rmse.alias("rmse"),
+            mae.alias("mae"),
         )
         .orderBy(*by, "cutoff_month")
     )

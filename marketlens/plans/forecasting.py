@@ -242,8 +242,7 @@ FROM scored
 @inputs.query
 def forecast_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training series, holdout actuals and forecast in one long table."""
-    series = demand_series(spark, data_dir)
-    return fc.forecast_timeline(series, fc.forecast_demand(series))
+    return fc.forecast_timeline(demand_series(spark, data_dir))
 
 
 FORECAST_TIMELINE_SQL = f"""

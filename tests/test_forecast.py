@@ -57,7 +57,7 @@ BRANCHES = {
 def test_branch_vectors_alone(spark, name):
     values, horizon, expected = BRANCHES[name]
     s = series_df(spark, values, dt.date(2017, 1, 1))
-    got = fc.ensemble_forecast(fc.training_origins(s, cutoff=dt.date(2030, 1, 1), horizon=horizon),
+    got = fc.ensemble_forecast(fc.training_origins(s, cutoff=dt.date(2030, 1, 1)),
                                cutoff=dt.date(2030, 1, 1), horizon=horizon)
     assert [r.predicted_order_count for r in got.orderBy("step").collect()] == expected
 
@@ -69,7 +69,7 @@ def test_branch_vectors_grouped_and_shuffled(spark):
     for p in parts[1:]:
         union = union.unionByName(p)
     shuffled = union.repartition(7).orderBy(F.rand(3))
-    got = fc.ensemble_forecast(fc.training_origins(shuffled, ["g"], dt.date(2030, 1, 1), 13), ["g"],
+    got = fc.ensemble_forecast(fc.training_origins(shuffled, ["g"], dt.date(2030, 1, 1)), ["g"],
                                dt.date(2030, 1, 1), 13)
     by_group = {}
     for r in got.orderBy("g", "step").collect():
@@ -95,7 +95,7 @@ def test_whole_marketplace_without_months_still_forecasts(spark):
 
 def test_horizon_guard(spark):
     s = series_df(spark, [1, 2, 3])
-    assert fc.ensemble_forecast(fc.training_origins(s, horizon=0), horizon=0).count() == 0
+    assert fc.ensemble_forecast(fc.training_origins(s), horizon=0).count() == 0
 
 
 def test_no_actuals_gives_null_scores(spark):

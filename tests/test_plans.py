@@ -63,3 +63,13 @@ def test_command_line_catalogue():
     for name in ("business_overview", "demand_forecast_by_state", "seller_recommendations", "streaming_payment_mix"):
         assert name in names
     assert "seller_brief_parts" not in names  # returns line rows and groups, not a table
+
+
+@pytest.mark.parametrize("query", [
+    marketplace.monthly_demand, segments.monthly_demand_by_seller, forecasting.demand_forecast,
+    forecasting.demand_forecast_by_state, forecasting.demand_forecast_by_category, forecasting.forecast_timeline,
+    forecasting.forecast_backtest,
+])
+def test_orders_are_read_once(spark, data_root, query):
+    text = plan_text(query(spark, f"{data_root}/sf0.001"))
+    assert sum("FileScan" in line and "market_orders" in line for line in text.splitlines()) == 1
