@@ -104,8 +104,12 @@ def thousands(c: str | Column) -> Column:
 
 
 def percent(c: str | Column, digits: int = 1) -> Column:
-    """A share as a percentage with ``digits`` decimals, e.g. 0.0812 -> '8.1%'."""
-    return F.concat(F.format_number(col_of(c).cast("double") * 100, digits), F.lit("%"))
+    """A share as a percentage with ``digits`` decimals, e.g. 0.0812 -> '8.1%'.
+
+    Ties are those of the share's decimal form and go to the even digit.
+    """
+    exact = col_of(c).cast("double").cast("decimal(30,18)") * 100
+    return F.concat(F.format_number(F.bround(exact, digits), digits), F.lit("%"))
 
 
 def short_decimal(c: str | Column) -> Column:

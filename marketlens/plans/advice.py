@@ -6,11 +6,11 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens import settings
-from marketlens.functions.columns import money_average, money_sum
+from marketlens.functions.columns import money_average, money_sum, month_start
 from marketlens.operators import briefs, categories, customers, delivery, demand, payments, replies, reviews, revenue
 from marketlens.operators import forecast as fc
 from marketlens.operators.categories import item_revenue_col
@@ -29,27 +29,35 @@ INSTRUCTIONS = (
     "medium or low. A number that is not among the figures must not appear."
 )
 
-SELLER_LABELS = ("Orders with own items", "Item revenue", "Item revenue per order")
+SELLER_WORDING = briefs.Wording("Orders with own items", "Item revenue", "Item revenue per order")
+FIGURE_WORDING = briefs.Wording(
+    "Total orders", "Total revenue", "Average order value", "Date range: %s to %s", "Holdout RMSE: %s; MAE: %s"
+)
 
 
-def holdout_start(cutoff: dt.date = settings.TRAIN_END) -> dt.date:
-    """First day of the month after the cutoff's month."""
-    return (cutoff.replace(day=1) + dt.timedelta(days=32)).replace(day=1)
+def holdout_note(cutoff: dt.date = settings.TRAIN_END) -> str:
+    """Which months test the forecast: those after the cutoff's month."""
+    first = (cutoff.replace(day=1) + dt.timedelta(days=32)).replace(day=1)
+    return f"Months that test the forecast: {first:%Y-%m} up to {settings.HOLDOUT_END:%Y-%m}"
 
 
 @dataclass
 class Briefs:
-    """Line rows of a set of briefs, the groups they describe and their grouping keys."""
+    """The gathered lines of a set of briefs, their grouping keys and title."""
 
-    lines: DataFrame
-    groups: DataFrame
+    gathered: DataFrame
     by: list[str]
+    title: Column | None = None
+
+    def stored(self, path: str) -> Briefs:
+        """The same briefs with their lines computed once and kept at ``path``."""
+        return Briefs(sinks.materialize(self.gathered, path), self.by, self.title)
 
     def texts(self) -> DataFrame:
-        return briefs.analysis_context(self.lines, self.by)
+        return briefs.analysis_context(self.gathered, self.by, [holdout_note()], self.title)
 
     def rules(self) -> DataFrame:
-        return briefs.rule_recommendations(self.lines, self.groups, self.by)
+        return briefs.rule_recommendations(self.gathered, self.by)
 
 
 FACT_COLUMNS = [STATE, "order_delivered_customer_date", "order_estimated_delivery_date"]
@@ -77,9 +85,7 @@ def order_briefs(
     """
     by = [STATE] if by_state else []
     facts = order_facts(spark, data_dir) if facts is None else facts
-    series = demand.monthly_series(
-        facts.where(F.col("month").isNotNull()).select("order_id", "month", *by).distinct(), by
-    )
+    series = demand.monthly_series(facts.select("order_id", "month", *by), by)
     overview = revenue.business_overview(facts, by, with_span=True)
     recent = revenue.recent_revenue(revenue.revenue_by_month(facts, by), settings.HOLDOUT_END,
                                     settings.RECENT_MONTHS, by)
@@ -99,7 +105,7 @@ def order_briefs(
     deliv = delivery.delivery_summary(delivery.delivery_facts(facts, by), by)
 
     bodies = [
-        briefs.overview_lines(overview, by, holdout_start(), settings.HOLDOUT_END),
+        briefs.overview_lines(overview, by),
         briefs.recent_lines(recent, by),
         briefs.forecast_lines(forecast, by),
         briefs.ranked_lines(top_cats, by, briefs.CATEGORIES, "category", "item_revenue"),
@@ -110,9 +116,8 @@ def order_briefs(
     if not by_state:
         top_states = customers.top_customer_states(facts, settings.TOP_N)
         bodies.append(briefs.ranked_lines(top_states, by, briefs.STATES, STATE, None))
-    groups = overview.select(*by)
     title = F.concat(F.lit(briefs.TITLE + ": customer state "), F.coalesce(F.col(STATE), F.lit("unknown"))) if by_state else None
-    return Briefs(briefs.brief_lines(groups, by, bodies, title), groups, by)
+    return Briefs(briefs.gather_lines(bodies, by), by, title)
 
 
 def seller_subjects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,22 +129,28 @@ def seller_subjects(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def seller_orders(spark: SparkSession, data_dir: str, facts: DataFrame) -> DataFrame:
+def seller_orders(spark: SparkSession, data_dir: str, items: DataFrame) -> DataFrame:
     """One row per (seller, order) holding the seller's items: its item revenue and the
     order's month, state and delivery facts (null when the order is missing), stored once."""
-    items = inputs.table(spark, data_dir, "order_items")
     per_order = items.groupBy(SELLER, "order_id").agg(money_sum(item_revenue_col()).alias("item_revenue"))
-    one_row = facts.dropDuplicates(["order_id"]).select(
-        "order_id", "month", STATE, "order_status", "order_purchase_timestamp", *FACT_COLUMNS[1:]
+    one_row = inputs.orders_with_state(spark, data_dir).dropDuplicates(["order_id"]).select(
+        "order_id", month_start("order_purchase_timestamp").alias("month"), "order_status",
+        "order_purchase_timestamp", *FACT_COLUMNS,
     )
     return sinks.materialize(per_order.join(one_row, "order_id", "left"), sinks.work_dir(spark, "seller_orders"))
 
 
-def seller_brief_parts(spark: SparkSession, data_dir: str) -> Briefs:
-    """One brief per seller from its items, the orders holding them, their payments,
-    reviews, deliveries and customers' states."""
+def seller_lines(
+    spark: SparkSession, data_dir: str, wording: briefs.Wording, only: DataFrame | None = None
+) -> list[DataFrame]:
+    """Brief lines of every seller with items, from those items, the orders holding them,
+    their payments, reviews, deliveries and customers' states. ``only`` (a table of seller
+    ids) leaves the other sellers' items unread by the steps after the scan."""
     by = [SELLER]
-    so = seller_orders(spark, data_dir, order_facts(spark, data_dir))
+    items, sales = inputs.table(spark, data_dir, "order_items"), inputs.category_sales(spark, data_dir)
+    if only is not None:
+        items, sales = (x.join(only.select(SELLER), SELLER, "left_semi") for x in (items, sales))
+    so = seller_orders(spark, data_dir, items)
     members = so.select(SELLER, "order_id")
     dated = so.where(F.col("month").isNotNull())
 
@@ -155,7 +166,7 @@ def seller_brief_parts(spark: SparkSession, data_dir: str) -> Briefs:
     monthly = dated.groupBy(SELLER, "month").agg(money_sum("item_revenue").alias("revenue"))
     recent = revenue.recent_revenue(monthly, settings.HOLDOUT_END, settings.RECENT_MONTHS, by)
     forecast = fc.forecast_demand(series, by)
-    top_cats = categories.top_categories(inputs.category_sales(spark, data_dir), settings.TOP_N, by)
+    top_cats = categories.top_categories(sales, settings.TOP_N, by)
     mix = payments.payment_mix(
         payments.order_type_totals(inputs.payments(spark, data_dir)).join(members, "order_id", "inner"),
         settings.TOP_N, by,
@@ -165,19 +176,25 @@ def seller_brief_parts(spark: SparkSession, data_dir: str) -> Briefs:
     state_orders = so.where(F.col(STATE).isNotNull()).groupBy(SELLER, STATE).agg(F.count(F.lit(1)).alias("orders"))
     top_states = top_n(state_orders, by, [F.desc("orders"), F.asc(STATE)], settings.TOP_N)
 
-    bodies = [
-        briefs.overview_lines(overview, by, holdout_start(), settings.HOLDOUT_END, SELLER_LABELS),
+    return [
+        briefs.overview_lines(overview, by, wording),
         briefs.recent_lines(recent, by),
-        briefs.forecast_lines(forecast, by),
+        briefs.forecast_lines(forecast, by, wording),
         briefs.ranked_lines(top_cats, by, briefs.CATEGORIES, "category", "item_revenue"),
         briefs.ranked_lines(mix, by, briefs.PAYMENTS, "payment_type", "payment_value"),
         briefs.satisfaction_lines(review, by),
         briefs.delivery_lines(deliv, by),
         briefs.ranked_lines(top_states, by, briefs.STATES, STATE, None),
     ]
-    groups = seller_subjects(spark, data_dir)
+
+
+def seller_brief_parts(spark: SparkSession, data_dir: str, only: DataFrame | None = None) -> Briefs:
+    """One brief per seller that has items, is in the seller table or has a stored reply;
+    with ``only``, one per seller named there."""
+    groups = seller_subjects(spark, data_dir) if only is None else only
+    gathered = briefs.gather_lines(seller_lines(spark, data_dir, SELLER_WORDING, only), [SELLER], groups)
     title = F.concat(F.lit(briefs.TITLE + ": seller "), F.col(SELLER))
-    return Briefs(briefs.brief_lines(groups, by, bodies, title), groups, by)
+    return Briefs(gathered.where(F.col(SELLER).isNotNull()), [SELLER], title)
 
 
 def with_prompt(texts: DataFrame) -> DataFrame:
@@ -257,7 +274,7 @@ def rule_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
 def recommendation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole marketplace recommendation job: brief, prompt, rules (no stored reply is
     addressed to the whole marketplace), and one JSON record written."""
-    parts = order_briefs(spark, data_dir)
+    parts = order_briefs(spark, data_dir).stored(sinks.work_dir(spark, "brief_lines"))
     ordered = parts.rules().agg(
         F.array_sort(F.collect_list(F.struct("position", "theme", "priority", "action", "rationale"))).alias("_rules")
     )
@@ -288,12 +305,21 @@ def seller_briefs(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@inputs.query
+def seller_brief_figures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every figure of every seller's brief as a row: section, position in it and item."""
+    gathered = briefs.gather_lines(seller_lines(spark, data_dir, FIGURE_WORDING), [SELLER])
+    return briefs.brief_figures(gathered, [SELLER])
+
+
 @inputs.query
 def seller_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Final items per seller (chosen reply or rules) with provenance, and one JSON record
     per seller written."""
     resolved = replies.resolve_recommendations(inputs.table(spark, data_dir, "advice_replies"), seller_subjects(spark, data_dir))
-    rules = seller_brief_parts(spark, data_dir).rules()
+    resolved = sinks.materialize(resolved, sinks.work_dir(spark, "resolved_replies"))
+    unanswered = resolved.where(F.col("chosen_items").isNull()).select(SELLER)
+    rules = seller_brief_parts(spark, data_dir, unanswered).rules()
     items = replies.final_items(resolved, rules, [SELLER]).select(
         SELLER, "position", "source", "action", "rationale", "priority", "model_used"
     )

@@ -118,7 +118,7 @@ def _market_base(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFra
     every artifact of a job."""
     facts = advice.order_facts(spark, data_dir)
     series = sinks.materialize(
-        demand.monthly_series(facts.where(F.col("month").isNotNull()).select("order_id", "month").distinct()),
+        demand.monthly_series(facts.select("order_id", "month")),
         sinks.work_dir(spark, "monthly_series"),
     )
     return facts, series
@@ -141,10 +141,7 @@ def marketplace_report_run(spark: SparkSession, data_dir: str) -> DataFrame:
     and row count."""
     root = sinks.artifact_dir(spark, "report_run")
     facts, series = _market_base(spark, data_dir)
-    parts = advice.order_briefs(spark, data_dir, facts=facts)
-    lines = sinks.materialize(parts.lines, f"{root}/brief_lines")
-    parts = advice.Briefs(lines, parts.groups, parts.by)
-
+    parts = advice.order_briefs(spark, data_dir, facts=facts).stored(f"{root}/brief_lines")
     texts = advice.with_prompt(parts.texts())
     sinks.text_sink(texts, "context", f"{root}/analysis_context.txt")
     rules = sinks.materialize(parts.rules(), f"{root}/rules")

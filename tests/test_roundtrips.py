@@ -3,12 +3,12 @@ queries and read-back artifacts."""
 
 import json
 import re
-from decimal import Decimal
+from decimal import ROUND_HALF_EVEN, Decimal
 
 import pytest
 
 from marketlens.operators import briefs
-from marketlens.plans import advice, exports, forecasting, marketplace
+from marketlens.plans import advice, exports, forecasting, marketplace, segments
 
 
 @pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
@@ -56,6 +56,11 @@ def brl(v) -> str:
     return f"BRL {Decimal(v):,.2f}"
 
 
+def percent(share: float) -> str:
+    """One decimal; ties of the decimal form go to the even digit, unlike those of the binary one."""
+    return f"{(Decimal(str(share)) * 100).quantize(Decimal('0.1'), ROUND_HALF_EVEN)}%"
+
+
 def test_brief_sections_match_queries(spark, data_root):
     d = f"{data_root}/sf0.01"
     texts = advice.order_briefs(spark, d).texts()
@@ -80,12 +85,12 @@ def test_brief_sections_match_queries(spark, data_root):
     rv = marketplace.review_summary(spark, d).first()
     assert sections[briefs.SECTION_TITLES[briefs.SATISFACTION]] == [
         f"Reviews: {rv.review_count:,}", f"Average review score: {rv.avg_review_score}",
-        f"Share of scores 1-2: {rv.low_score_share:.1%}",
+        f"Share of scores 1-2: {percent(rv.low_score_share)}",
     ]
     dv = marketplace.delivery_summary(spark, d).first()
     assert sections[briefs.SECTION_TITLES[briefs.DELIVERY]] == [
         f"Delivered orders: {dv.delivered_orders:,}", f"Average delivery time: {dv.avg_delivery_days} days",
-        f"Late delivery share: {dv.late_delivery_share:.1%}",
+        f"Late delivery share: {percent(dv.late_delivery_share)}",
     ]
     rules = advice.rule_recommendations(spark, d).collect()
     assert rules[1].evidence == "; ".join(cats[:3])
@@ -146,12 +151,12 @@ def test_seller_briefs_match_seller_queries(spark, data_root):
     for r in deliveries:
         assert got[(r.seller_id, briefs.SECTION_TITLES[briefs.DELIVERY])] == [
             f"Delivered orders: {r.delivered_orders:,}", f"Average delivery time: {r.avg_delivery_days} days",
-            f"Late delivery share: {r.late_delivery_share:.1%}",
+            f"Late delivery share: {percent(r.late_delivery_share)}",
         ]
     for r in segments.review_summary_by_seller(spark, d).collect():
         assert got[(r.seller_id, briefs.SECTION_TITLES[briefs.SATISFACTION])] == [
             f"Reviews: {r.review_count:,}", f"Average review score: {r.avg_review_score}",
-            f"Share of scores 1-2: {r.low_score_share:.1%}",
+            f"Share of scores 1-2: {percent(r.low_score_share)}",
         ]
     forecasts = {}
     for r in forecasting.demand_forecast_by_seller(spark, d).orderBy("seller_id", "month").collect():
@@ -161,3 +166,19 @@ def test_seller_briefs_match_seller_queries(spark, data_root):
         if rows[0].rmse is not None:
             expected.append(f"Error on those months: RMSE {rows[0].rmse}, MAE {rows[0].mae}")
         assert got[(seller, briefs.SECTION_TITLES[briefs.FORECAST])] == expected
+
+
+def test_seller_figures_match_seller_queries(spark, data_root):
+    d = f"{data_root}/odd"
+    items = {}
+    for r in advice.seller_brief_figures(spark, d).orderBy("position").collect():
+        items.setdefault((r.seller_id, r.section), []).append(r["item"])
+    sellers = segments.seller_item_revenue(spark, d).collect()
+    assert {s for s, _ in items} == {r.seller_id for r in sellers}
+    for r in sellers:
+        assert items[r.seller_id, "overview"][:2] == [f"Total orders: {r.orders:,}", f"Total revenue: BRL {r.item_revenue:,.2f}"]
+    months = {}
+    for r in segments.monthly_demand_by_seller(spark, d).orderBy("month").collect():
+        months.setdefault(r.seller_id, []).append(r.month)
+    spans = {s: x[3] for (s, section), x in items.items() if section == "overview" and len(x) > 3}
+    assert spans == {s: f"Date range: {m[0]} to {m[-1]}" for s, m in months.items()}
