@@ -14,9 +14,9 @@ from marketlens.llm.text import map_texts
 from marketlens.session import ensure_rdd_checkpoint_dir
 
 SYMBOLS = re.compile(r"[#*$%&|<>]+")
-#: Least entropy of a text's tokens, as a share of what a text of its length can have (8 bits at
-#: most), and most tokens that may be single bytes.
-LEAST_ENTROPY, MOST_BYTES = 0.73, 0.2
+#: How far outside the quartiles of its language a text's entropy or share of single-byte tokens
+#: may lie, in quartile ranges: the usual limit for outliers.
+FENCE = 1.5
 #: How far characters per token may lie from their language's median, in quartile ranges. Short
 #: texts vary more: 2 / sqrt(tokens) is added to the range.
 SPREAD, NOISE = 3.0, 2.0
@@ -95,8 +95,10 @@ def quality_rules(docs: DataFrame, path: str, text: str = "text", lang: str = "l
     """Measures of every text, base_failed and kept.
 
     base_failed: under 10 words, or over a fifth of the words in repeated 5-word windows. The
-    rest is kept if its tokens vary enough, few are single bytes, and its characters per token
-    lie near the median of all texts in its language. Rows without a language form one group.
+    rest is kept if, for its language, its tokens vary enough, few are single bytes, and its
+    characters per token lie near the median. All limits come from the texts themselves, as a
+    vocabulary splits some scripts into words and others into letters or bytes. Texts with equal
+    measures count once, so copies don't narrow them. Rows without a language form one group.
     """
     ensure_rdd_checkpoint_dir(docs.sparkSession)
     named = docs.select("doc_id", F.col(text).alias("text"), F.col(lang).alias("language"))
@@ -104,17 +106,25 @@ def quality_rules(docs: DataFrame, path: str, text: str = "text", lang: str = "l
     found = found.withColumn(
         "base_failed", (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
     ).checkpoint()
-    quarters = F.percentile_approx("chars_per_token", [0.25, 0.5, 0.75], 1000)
+    measures = ("chars_per_token", "entropy", "byte_share")
+    quarters = [F.percentile_approx(m, [0.25, 0.5, 0.75], 1000).alias(m) for m in measures]
     bands = (
-        found.where("not base_failed").groupBy("language").agg(quarters.alias("quarters"))
-    ).withColumnRenamed("language", "of")
-    low, middle, high = (F.col("quarters")[i] for i in range(3))
-    room = SPREAD * (high - low + NOISE / F.sqrt(F.greatest("n_tokens", F.lit(1))))
+        found.where("not base_failed")
+        .select("language", "n_tokens", *measures)
+        .distinct()
+        .groupBy(F.col("language").alias("of"))
+        .agg(F.struct(*quarters).alias("quarters"))
+    )
+    low, middle, high = ({m: F.col("quarters")[m][i] for m in measures} for i in range(3))
+    reach = {m: FENCE * (high[m] - low[m]) for m in measures}
+    tokens = F.greatest("n_tokens", F.lit(1))
+    room = SPREAD * (high["chars_per_token"] - low["chars_per_token"] + NOISE / F.sqrt(tokens))
     kept = (
         ~F.col("base_failed")
-        & (F.col("entropy") >= LEAST_ENTROPY)
-        & (F.col("byte_share") <= MOST_BYTES)
-        & F.coalesce(F.abs(F.col("chars_per_token") - middle) <= room, F.lit(True))
+        & (F.col("entropy") >= low["entropy"] - reach["entropy"])
+        # One token more or less never decides.
+        & (F.col("byte_share") <= high["byte_share"] + reach["byte_share"] + 1 / tokens)
+        & (F.abs(F.col("chars_per_token") - middle["chars_per_token"]) <= room)
     )
     return (
         found.join(bands, found["language"].eqNullSafe(bands["of"]), "left")
