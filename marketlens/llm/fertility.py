@@ -6,7 +6,7 @@ import re
 from collections import Counter
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.llm.pieces import encoder
@@ -14,12 +14,12 @@ from marketlens.llm.text import map_texts
 from marketlens.session import ensure_rdd_checkpoint_dir
 
 SYMBOLS = re.compile(r"[#*$%&|<>]+")
-#: How far outside the quartiles of its language a text's entropy or share of single-byte tokens
-#: may lie, in quartile ranges: the usual limit for outliers.
+#: How far outside the quartiles of similar texts a text's measures may lie, in quartile ranges:
+#: the usual limit for outliers.
 FENCE = 1.5
-#: How far characters per token may lie from their language's median, in quartile ranges. Short
-#: texts vary more: 2 / sqrt(tokens) is added to the range.
-SPREAD, NOISE = 3.0, 2.0
+#: Texts are similar if they share language and the power of two below their number of tokens, as
+#: short texts vary more. With fewer than so many, all texts of the language are taken.
+FEWEST = 20
 
 
 def repeated_words(words: list[bytes], size: int = 5) -> int:
@@ -95,39 +95,44 @@ def quality_rules(docs: DataFrame, path: str, text: str = "text", lang: str = "l
     """Measures of every text, base_failed and kept.
 
     base_failed: under 10 words, or over a fifth of the words in repeated 5-word windows. The
-    rest is kept if, for its language, its tokens vary enough, few are single bytes, and its
-    characters per token lie near the median. All limits come from the texts themselves, as a
+    rest is kept if, for its language and length, its tokens vary enough, few are single bytes,
+    and its characters per token are usual. All limits come from the texts themselves, as a
     vocabulary splits some scripts into words and others into letters or bytes. Texts with equal
     measures count once, so copies don't narrow them. Rows without a language form one group.
     """
     ensure_rdd_checkpoint_dir(docs.sparkSession)
-    named = docs.select("doc_id", F.col(text).alias("text"), F.col(lang).alias("language"))
+    named = docs.select("doc_id", F.col(text).alias("text"), F.coalesce(lang, F.lit("")).alias("language"))
     found = text_measures(named, path, carry=("doc_id", "language"))
     found = found.withColumn(
         "base_failed", (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
-    ).checkpoint()
+    )
+    tokens = F.greatest("n_tokens", F.lit(1))
+    found = found.withColumn("size", F.floor(F.log2(tokens))).checkpoint()
     measures = ("chars_per_token", "entropy", "byte_share")
-    quarters = [F.percentile_approx(m, [0.25, 0.5, 0.75], 1000).alias(m) for m in measures]
+    quarters = [F.percentile_approx(m, [0.25, 0.75], 1000).alias(m) for m in measures]
     bands = (
         found.where("not base_failed")
-        .select("language", "n_tokens", *measures)
+        .select("language", "size", "n_tokens", *measures)
         .distinct()
-        .groupBy(F.col("language").alias("of"))
-        .agg(F.struct(*quarters).alias("quarters"))
+        .rollup("language", "size")
+        .agg(F.count("*").alias("texts"), F.struct(*quarters).alias("own"))
     )
-    low, middle, high = ({m: F.col("quarters")[m][i] for m in measures} for i in range(3))
+    whole = F.max(F.when(F.col("size").isNull(), F.col("own"))).over(Window.partitionBy("language"))
+    chosen = F.when(F.col("texts") >= FEWEST, F.col("own")).otherwise(whole)
+    bands = bands.select("language", "size", chosen.alias("quarters")).where("size is not null")
+    low, high = ({m: F.col("quarters")[m][i] for m in measures} for i in range(2))
     reach = {m: FENCE * (high[m] - low[m]) for m in measures}
-    tokens = F.greatest("n_tokens", F.lit(1))
-    room = SPREAD * (high["chars_per_token"] - low["chars_per_token"] + NOISE / F.sqrt(tokens))
+    least = {m: low[m] - reach[m] for m in measures}
+    most = {m: high[m] + reach[m] for m in measures}
     kept = (
         ~F.col("base_failed")
-        & (F.col("entropy") >= low["entropy"] - reach["entropy"])
+        & F.col("chars_per_token").between(least["chars_per_token"], most["chars_per_token"])
+        & (F.col("entropy") >= least["entropy"])
         # One token more or less never decides.
-        & (F.col("byte_share") <= high["byte_share"] + reach["byte_share"] + 1 / tokens)
-        & (F.abs(F.col("chars_per_token") - middle["chars_per_token"]) <= room)
+        & (F.col("byte_share") <= most["byte_share"] + 1 / tokens)
     )
     return (
-        found.join(bands, found["language"].eqNullSafe(bands["of"]), "left")
+        found.join(bands, ["language", "size"], "left")
         .withColumn("kept", kept)
-        .drop("language", "of", "quarters")
+        .drop("language", "size", "quarters")
     )
