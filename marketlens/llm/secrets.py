@@ -26,6 +26,11 @@ CONTEXT = re.compile(
     r"""([^\s"'<>]{6,})""",
     re.ASCII | re.IGNORECASE,
 )
+#: What words of prose don't have: digits beside letters, capitals after small letters, symbols
+#: between letters or five consonants in a row.
+MIXED = re.compile(
+    r"[^\W\d_][\W_]*\d|\d[\W_]*[^\W\d_]|[a-z][A-Z]|\w[#$%&*+=@^~!?|]+\w|(?i:[b-df-hj-np-tv-xz]{5})"
+)
 KINDS = ("assign", "access", "hex", "guess")
 
 #: Words that people put into passwords, the most frequent first.
@@ -107,9 +112,18 @@ def guess_cost(value: str, words: tuple[str, ...] = tuple(WORDS)) -> float:
     return best[-1]
 
 
+def hard_to_guess(value: str, least: float = 10.0) -> bool:
+    """Whether guessing takes `least`, or nearly all that a value of its length can take.
+
+    A word that the list lacks costs as much as random letters, so short values must be mixed.
+    """
+    cost = guess_cost(value)
+    return cost >= least or (cost >= 0.8 * len(value) and MIXED.search(value) is not None)
+
+
 def find_secrets(text: str | None, least: float = 10.0) -> list[Span]:
-    """Spans by start, then kind. `least` is the guess cost of values that only their context
-    gives away; the others count whatever they cost."""
+    """Spans by start, then kind. Values that only their context gives away must be hard to
+    guess, see there for `least`; the others count whatever they cost."""
     if not text:
         return []
     found = [Span(m.start(), 0, m.end()) for m in ASSIGN.finditer(text) if len(m[2]) >= 6]
@@ -117,7 +131,7 @@ def find_secrets(text: str | None, least: float = 10.0) -> list[Span]:
     found += [Span(m.start(), 2, m.end()) for m in HEX.finditer(text)]
     for m in CONTEXT.finditer(text):
         start, end = m.span(1)
-        if not any(s.start < end and start < s.end for s in found) and guess_cost(m[1]) >= least:
+        if not any(s.start < end and start < s.end for s in found) and hard_to_guess(m[1], least):
             found.append(Span(start, 3, end))
     return sorted(found)
 
