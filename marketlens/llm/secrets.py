@@ -131,7 +131,12 @@ def find_secrets(text: str | None, least: float = 10.0) -> list[Span]:
     found += [Span(m.start(), 2, m.end()) for m in HEX.finditer(text)]
     for m in CONTEXT.finditer(text):
         start, end = m.span(1)
-        if not any(s.start < end and start < s.end for s in found) and hard_to_guess(m[1], least):
+        near = [s for s in found if s.start < end and start < s.end]
+        if any(s.start <= start and end <= s.end for s in near):
+            continue
+        # A known shape may end within the value; what it leaves can be a secret by itself.
+        rest = text[max((s.end for s in near), default=start) : end]
+        if hard_to_guess(m[1], least) or hard_to_guess(rest, least):
             found.append(Span(start, 3, end))
     return sorted(found)
 
