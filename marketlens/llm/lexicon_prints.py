@@ -16,8 +16,7 @@ from marketlens.llm.text import slices
 #: The lexicon holds terms that this share of all documents has, at least and at most. A document
 #: has few distinct terms, so the lower share bounds the lexicon whatever the corpus holds.
 RAREST, COMMONEST = 0.002, 0.1
-#: Documents counted together. Terms below a quarter of RAREST in a block are not reported, so a
-#: share is at most that quarter too low.
+#: Documents counted together before their terms are added up.
 BLOCK = 8192
 #: Each subset keeps one lexicon term in KEEP[i]; COPIES subsets are drawn for each such share.
 KEEP, COPIES = (4, 16, 64, 256, 1024), 16
@@ -46,11 +45,8 @@ def document_shares(docs: DataFrame, text: str = "text") -> DataFrame:
             yield report(counts, size)
 
     def report(counts: Counter, size: int) -> pa.RecordBatch:
-        least = RAREST / 4 * size
-        found = [(t, n) for t, n in counts.items() if n >= least]
-        found.append((b"", size))
         return pa.RecordBatch.from_arrays(
-            [pa.array([t for t, _ in found], pa.binary()), pa.array([n for _, n in found])],
+            [pa.array([*counts, b""], pa.binary()), pa.array([*counts.values(), size])],
             names=["term", "documents"],
         )
 
