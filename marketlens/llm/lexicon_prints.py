@@ -21,6 +21,8 @@ BLOCK = 8192
 #: Each subset keeps one lexicon term in KEEP[i]; COPIES subsets are drawn for each such share.
 KEEP, COPIES = (4, 16, 64, 256, 1024), 16
 EMPTY = "...."
+#: Hex digits of the part that hashes the whole lexicon.
+WHOLE = 16
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -71,7 +73,7 @@ class Lexicon:
         self._in = _mixed(self._hash[:, None] ^ seeds) % draws == 0
 
     def print(self, text: str | None) -> str:
-        """The fingerprint of a text: four hex digits for the whole lexicon and for each subset.
+        """The fingerprint of a text: WHOLE hex digits for the lexicon and four for each subset.
 
         Each part hashes the sorted distinct terms that text and subset share; EMPTY stands for
         none. A text without any lexicon term is hashed by all its terms instead, in the first
@@ -81,13 +83,13 @@ class Lexicon:
         numbers = sorted({n for n in map(self._number.get, found) if n is not None})
         if not numbers:
             own = xxhash.xxh64_intdigest(b" ".join(sorted(set(found))))
-            return f"{own & 0xFFFF:04x}" + EMPTY * self._in.shape[1]
+            return f"{own:016x}" + EMPTY * self._in.shape[1]
         hashes, chosen = self._hash[numbers], self._in[numbers]
         # Sums don't depend on order and tell apart sets as well as a hash of their list.
         sums = np.where(chosen, hashes[:, None], np.uint64(0)).sum(0, dtype=np.uint64)
-        parts = (_mixed(np.append(hashes.sum(dtype=np.uint64), sums)) >> np.uint64(48)).tolist()
-        some = [True, *chosen.any(0).tolist()]
-        return "".join([f"{p:04x}" if s else EMPTY for p, s in zip(parts, some)])
+        whole, *parts = _mixed(np.append(hashes.sum(dtype=np.uint64), sums)).tolist()
+        some = chosen.any(0).tolist()
+        return f"{whole:016x}" + "".join([f"{p >> 48:04x}" if s else EMPTY for p, s in zip(parts, some)])
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:
@@ -102,10 +104,10 @@ def likeness(a: str, b: str) -> float:
     with terms of either text, for the share of kept terms where it is largest; shares that
     leave terms in under a quarter of their subsets don't count.
     """
-    if a[:4] == b[:4]:
+    if a[:WHOLE] == b[:WHOLE]:
         return 1.0
     best = 0.0
-    for at in range(4, len(a), 4 * COPIES):
+    for at in range(WHOLE, len(a), 4 * COPIES):
         pairs = [(a[i : i + 4], b[i : i + 4]) for i in range(at, at + 4 * COPIES, 4)]
         some = [x == y for x, y in pairs if x != EMPTY or y != EMPTY]
         if len(some) >= COPIES // 4:
