@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +24,9 @@ KEEP, COPIES = (4, 16, 64, 256, 1024), 16
 EMPTY = "...."
 #: Hex digits of the part that hashes the whole lexicon.
 WHOLE = 16
+#: The lexicon doesn't speak for texts with fewer of its terms, or with a smaller share of terms in
+#: it, as in languages that are rare in the corpus. Their own terms are compared instead.
+FEWEST, LEAST_SHARE = 16, 0.25
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -68,28 +72,50 @@ class Lexicon:
     def __init__(self, words: list[bytes]) -> None:
         self._number = {w: i for i, w in enumerate(sorted(words))}
         self._hash = np.array([xxhash.xxh64_intdigest(w) for w in sorted(words)], np.uint64)
-        draws = np.repeat(np.array(KEEP, np.uint64), COPIES)
-        seeds = np.arange(1, len(draws) + 1, dtype=np.uint64) * _MIX
-        self._in = _mixed(self._hash[:, None] ^ seeds) % draws == 0
+        self._in = _drawn(self._hash)
 
+    # Neighbours are compared in turn, so a text often comes again at once.
+    @lru_cache(maxsize=2)
     def print(self, text: str | None) -> str:
-        """The fingerprint of a text: WHOLE hex digits for the lexicon and four for each subset.
+        """The fingerprint of a text: WHOLE hex digits for all terms, a mark, and four digits for
+        each subset of the lexicon and then for each subset of all terms.
 
-        Each part hashes the sorted distinct terms that text and subset share; EMPTY stands for
-        none. A text without any lexicon term is hashed by all its terms instead, in the first
-        part.
+        Each part hashes the distinct terms that text and subset share; EMPTY stands for none.
+        The first part hashes the lexicon's terms only, unless the mark is 1: the text has too
+        few of them.
         """
-        found = terms(text or "")
+        found = set(terms(text or ""))
         numbers = sorted({n for n in map(self._number.get, found) if n is not None})
-        if not numbers:
-            own = xxhash.xxh64_intdigest(b" ".join(sorted(set(found))))
-            return f"{own:016x}" + EMPTY * self._in.shape[1]
-        hashes, chosen = self._hash[numbers], self._in[numbers]
+        others = [xxhash.xxh64_intdigest(w) for w in found if w not in self._number]
+        rest = np.array(others, np.uint64)
+        few = len(numbers) < max(FEWEST, LEAST_SHARE * len(found))
+        hashes = self._hash[numbers]
+        whole = hashes.sum(dtype=np.uint64, keepdims=True)
+        if few:
+            whole += rest.sum(dtype=np.uint64)
         # Sums don't depend on order and tell apart sets as well as a hash of their list.
-        sums = np.where(chosen, hashes[:, None], np.uint64(0)).sum(0, dtype=np.uint64)
-        whole, *parts = _mixed(np.append(hashes.sum(dtype=np.uint64), sums)).tolist()
-        some = chosen.any(0).tolist()
-        return f"{whole:016x}" + "".join([f"{p >> 48:04x}" if s else EMPTY for p, s in zip(parts, some)])
+        sums, some = _sums(hashes, self._in[numbers])
+        more, any_more = _sums(rest, _drawn(rest))
+        parts = _parts(sums, some) + _parts(sums + more, some | any_more)
+        return f"{_mixed(whole)[0]:016x}{few:d}{parts}"
+
+
+def _drawn(hashes: np.ndarray) -> np.ndarray:
+    """Which subsets hold the terms with these hashes."""
+    draws = np.repeat(np.array(KEEP, np.uint64), COPIES)
+    seeds = np.arange(1, len(draws) + 1, dtype=np.uint64) * _MIX
+    # Shares are powers of two.
+    return _mixed(hashes[:, None] ^ seeds) & (draws - np.uint64(1)) == 0
+
+
+def _sums(hashes: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sum of the hashes in every subset, and whether it has any."""
+    return np.where(chosen, hashes[:, None], np.uint64(0)).sum(0, dtype=np.uint64), chosen.any(0)
+
+
+def _parts(sums: np.ndarray, some: np.ndarray) -> str:
+    parts = (_mixed(sums) >> np.uint64(48)).tolist()
+    return "".join([f"{p:04x}" if s else EMPTY for p, s in zip(parts, some.tolist())])
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:
@@ -100,14 +126,17 @@ def _mixed(x: np.ndarray) -> np.ndarray:
 def likeness(a: str, b: str) -> float:
     """How alike two fingerprints are, from 0 to 1.
 
-    1 if the whole lexicon's parts agree. Otherwise the share of agreeing subsets among those
+    1 if the parts for all terms agree. Otherwise, by the lexicon's subsets or, if either text has
+    few of its terms, by those of all terms: the share of agreeing subsets among those
     with terms of either text, for the share of kept terms where it is largest; shares that
     leave terms in under a quarter of their subsets don't count.
     """
     if a[:WHOLE] == b[:WHOLE]:
         return 1.0
     best = 0.0
-    for at in range(WHOLE, len(a), 4 * COPIES):
+    size = 4 * COPIES * len(KEEP)
+    start = WHOLE + 1 + size * ("1" in (a[WHOLE], b[WHOLE]))
+    for at in range(start, start + size, 4 * COPIES):
         pairs = [(a[i : i + 4], b[i : i + 4]) for i in range(at, at + 4 * COPIES, 4)]
         some = [x == y for x, y in pairs if x != EMPTY or y != EMPTY]
         if len(some) >= COPIES // 4:
