@@ -24,14 +24,20 @@ def order_months(orders: DataFrame, keep: Keys = ()) -> DataFrame:
     )
 
 
-def members_by_month(members: DataFrame, months: DataFrame, key: str) -> DataFrame:
-    """Attach purchase months to ``(key, order_id)`` memberships, such as seller or category.
+def with_month(rows: DataFrame, months: DataFrame) -> DataFrame:
+    """Rows that carry ``order_id``, such as items, with their order's purchase month.
 
-    Memberships whose order is missing or undated drop out. Orders are dealt by ``order_id``
-    before they are made distinct, so the join finds them in place and moves them only once.
+    A repeated order row counts once, so no row is repeated; rows whose order is missing or
+    undated drop out. Orders are dealt by ``order_id`` before they are made distinct, so the
+    join finds them in place and moves them only once.
     """
     once = months.select("order_id", "month").repartition("order_id").distinct()
-    return members.select(key, "order_id").join(once, "order_id", "inner")
+    return rows.join(once, "order_id", "inner")
+
+
+def members_by_month(members: DataFrame, months: DataFrame, key: str) -> DataFrame:
+    """Attach purchase months to ``(key, order_id)`` memberships, such as seller or category."""
+    return with_month(members.select(key, "order_id"), months)
 
 
 def monthly_counts(rows: DataFrame, by: Keys = ()) -> DataFrame:

@@ -282,7 +282,7 @@ FROM t
 def seller_revenue_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Item revenue and distinct orders per seller and purchase month."""
     items = inputs.table(spark, data_dir, "order_items").select("seller_id", "order_id", item_revenue_col().alias("rev"))
-    dated = items.join(inputs.order_months(spark, data_dir), "order_id", "inner")
+    dated = demand.with_month(items, inputs.order_months(spark, data_dir))
     return dated.groupBy("seller_id", "month").agg(
         money_sum("rev").alias("item_revenue"), F.count_distinct("order_id").alias("orders")
     )
@@ -376,7 +376,7 @@ SELECT category, month, order_count FROM series
 @inputs.query
 def category_revenue_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Item revenue, distinct orders and items per category and purchase month."""
-    dated = inputs.category_sales(spark, data_dir).join(inputs.order_months(spark, data_dir), "order_id", "inner")
+    dated = demand.with_month(inputs.category_sales(spark, data_dir), inputs.order_months(spark, data_dir))
     return categories.category_revenue_by_month(dated)
 
 
