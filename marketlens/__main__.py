@@ -12,10 +12,20 @@ import inspect
 
 from pyspark.sql import SparkSession
 
-from marketlens.plans import advice, exports, forecasting, marketplace, segments
+from marketlens.plans import (
+    advice,
+    buyers,
+    exports,
+    feedback,
+    forecasting,
+    logistics,
+    marketplace,
+    release,
+    segments,
+)
 from marketlens.streaming import queries as streaming
 
-MODULES = (marketplace, segments, forecasting, advice, exports, streaming)
+MODULES = (marketplace, segments, buyers, logistics, feedback, forecasting, advice, exports, release, streaming)
 
 
 def catalogue() -> dict:

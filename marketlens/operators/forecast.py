@@ -349,3 +349,80 @@ def forecast_backtest(series: DataFrame, by: Keys = (), cutoff: dt.date = TRAIN_
         )
         .orderBy(*by, "cutoff_month")
     )
+
+
+#: The models to choose from; the first of equally good ones is taken.
+MODELS = ("ensemble", "seasonal", "trend", "moving_average")
+#: Months that a series needs before its past tells the models apart.
+CHOICE_MONTHS = SEASON + HORIZON
+
+
+def model_predictions(n: Column, hist: Column, ma: Column, h: Column | int) -> dict[str, Column]:
+    """What each of ``MODELS`` predicts for step ``h``: whole counts, none below 0."""
+    count = lambda value: F.greatest(F.lit(0.0), round_count(value)).cast("long")
+    return {
+        "ensemble": predict(n, hist, ma, h),
+        "seasonal": count(season_at(hist, h)),
+        "trend": count(trend_at(hist, h)),
+        "moving_average": count(ma),
+    }
+
+
+def choose_models(series: DataFrame, by: Keys, cutoff: dt.date = TRAIN_END, horizon: int = HORIZON) -> DataFrame:
+    """The model that served each series best in the past, and its forecast after the cutoff.
+
+    ``series`` has the distinct orders of every month with any. A series counts from its first
+    month to the cutoff's, with 0 for empty months. Every month from its 12th on that leaves
+    ``horizon`` months before the cutoff is an origin from which each model forecasts; the
+    lowest sum of squared errors wins. Series of under ``CHOICE_MONTHS`` months take the
+    ensemble. All models are tried on one row per origin, so series are never joined.
+    """
+    by = keys(by)
+    cutoff_month = F.trunc(F.lit(cutoff), "month")
+    month = F.expr("INTERVAL 1 MONTH")
+    end = F.add_months(cutoff_month, horizon)
+    found = series.groupBy(*by).agg(
+        F.min("month").alias("_first"), F.map_from_entries(F.collect_list(F.struct("month", "order_count"))).alias("_counts")
+    )
+    # Without training months a series still has the cutoff's month, as a row that counts none.
+    spread = found.select(*by, "_counts", "_first", F.explode(F.sequence(F.least("_first", cutoff_month), end, month)).alias("month"))
+    trained = F.col("month") <= cutoff_month
+    filled = spread.select(
+        *by, "month", trained.alias("_trained"), (F.col("_first") <= cutoff_month).alias("_any"),
+        F.coalesce(F.col("_counts")[F.col("month")], F.lit(0)).cast("long").alias("order_count"),
+    )
+    w = _window(by)
+    back = lambda size: w.rowsBetween(-(size - 1), 0)
+    y = F.col("order_count")
+    origins = filled.select(
+        *by, "month", "_trained",
+        F.when(F.col("_any"), F.row_number().over(w)).otherwise(0).cast("long").alias("n"),
+        F.collect_list(y).over(back(TREND_WINDOW)).alias("hist"),
+        F.avg(y.cast("double")).over(back(MA_WINDOW)).alias("ma"),
+        F.collect_list(y).over(w.rowsBetween(1, horizon)).alias("future"),
+    ).where("_trained")
+    steps = F.sequence(F.lit(0), F.lit(horizon - 1))
+    features = F.col("n"), F.col("hist"), F.col("ma")
+    made = F.transform(steps, lambda h: F.struct(*(v.alias(k) for k, v in model_predictions(*features, h).items())))
+    rows = origins.select(*by, "month", "n", "future", made.alias("_made"))
+    scored = (F.col("n") >= SEASON) & (F.add_months("month", horizon) <= cutoff_month)
+
+    def squares(model: str) -> Column:
+        errors = F.zip_with(F.col("_made")[model], "future", lambda p, a: ((p - a) * (p - a)).cast("long"))
+        return F.sum(F.when(scored, F.aggregate(errors, F.lit(0).cast("long"), lambda total, e: total + e)))
+
+    last = F.max_by(F.struct("n", "future", "_made"), "month")
+    best = rows.groupBy(*by).agg(last.alias("_last"), *(squares(m).alias(f"_{m}") for m in MODELS))
+    least = F.least(*(f"_{m}" for m in MODELS))
+    choice = F.when(F.col("_last.n") < CHOICE_MONTHS, MODELS[0])
+    for model in MODELS:
+        choice = choice.when(F.col(f"_{model}") == least, model)
+    chosen = best.select(*by, "_last", choice.alias("model_name"), F.posexplode("_last._made").alias("_step", "_p"))
+    predicted = F.coalesce(*(F.when(F.col("model_name") == m, F.col("_p")[m]) for m in MODELS))
+    return chosen.select(
+        *by,
+        F.add_months(cutoff_month, F.col("_step") + 1).alias("month"),
+        "model_name",
+        predicted.alias("predicted_order_count"),
+        F.element_at("_last.future", F.col("_step") + 1).alias("actual_order_count"),
+    )

@@ -326,3 +326,13 @@ FORECAST_BACKTEST_BY_STATE_SQL = f"""
 WITH {STATE_SERIES_CTE}, {backtest_sql("customer_state")}
 SELECT customer_state, cutoff_month, months_scored, rmse, mae FROM bts
 """
+
+
+@inputs.query
+def forecast_model_choice(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The next quarter of every customer state and category, forecast by the model that served
+    that series best in the past."""
+    by = [segments.STATE, "category"]
+    dated = demand.order_months(inputs.orders_with_state(spark, data_dir), [segments.STATE]).distinct()
+    sales = inputs.category_sales(spark, data_dir).select("order_id", "category")
+    return fc.choose_models(demand.monthly_counts(sales.join(dated, "order_id"), by), by)

@@ -7,6 +7,9 @@ column becomes a typed null, extra columns are ignored, and nothing is inferred.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,10 +38,6 @@ MISSING_TOKENS = [
     "1.#QNAN", "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null",
 ]
 
-# Tables with free text that may hold quoted line breaks; only these need multi-line
-# parsing, which cannot split a file across tasks.
-_MULTILINE = {"order_reviews", "advice_replies"}
-
 _TS_TEXT = r"\A\d{4}-\d{2}-\d{2}( \d{2}:\d{2}:\d{2})?\z"
 
 # Without these columns a table has no meaning; others may be absent.
@@ -93,10 +92,17 @@ def bind_by_name(df: DataFrame, schema: T.StructType) -> DataFrame:
     return df.select(*cols)
 
 
-def _read_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
+def has_line_breaks(spark: SparkSession, path: str) -> bool:
+    """Whether any cell of a CSV file holds a line break: its line then has an odd number of quotes."""
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
+    return not spark.read.text(path).where(quotes % 2 == 1).isEmpty()
+
+
+def _read_csv(spark: SparkSession, path: str, missing: Sequence[str]) -> DataFrame:
+    # A file whose cells hold line breaks can't be split across tasks; any other can.
     raw = (
         spark.read.option("header", True)
-        .option("multiLine", name in _MULTILINE)
+        .option("multiLine", has_line_breaks(spark, path))
         .option("quote", '"')
         .option("escape", '"')
         .option("mode", "PERMISSIVE")
@@ -104,12 +110,29 @@ def _read_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
         .csv(path)
     )
     # Every CSV column arrives as text: turn the missing-value tokens into nulls.
-    tokens = F.array(*[F.lit(t) for t in MISSING_TOKENS])
+    tokens = F.array(*[F.lit(t) for t in ["", *missing]])
     return raw.select(
         *[F.when(~F.array_contains(tokens, F.col(c)), F.col(c)).alias(c) for c in raw.columns]
     )
 
 
+_SCHEMAS: dict[tuple, T.StructType] = {}
+
+
+def _read_parquet(spark: SparkSession, path: str) -> DataFrame:
+    """A Parquet table. Spark runs a job to find a stored schema, so it is kept for the
+    session and looked up again only after the table has changed."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    try:
+        changed = place.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(place).getModificationTime()
+    except Py4JJavaError:  # absent, or a pattern: Spark tells which
+        return spark.read.parquet(path)
+    key = (spark.sparkContext.applicationId, path, changed)
+    if key not in _SCHEMAS:
+        _SCHEMAS[key] = spark.read.parquet(path).schema
+    return spark.read.schema(_SCHEMAS[key]).parquet(path)
+
+
 def read_table(
     spark: SparkSession,
     data_dir: str,
@@ -117,22 +140,26 @@ def read_table(
     fmt: str | None = None,
     optional: bool = False,
     typed: bool = False,
+    missing: Sequence[str] = MISSING_TOKENS,
+    needed: Sequence[str] = (),
 ) -> DataFrame:
     """Load one table bound to its stored schema (with ``typed``, to the typed one).
 
     The folder may hold Parquet tables, typed copies written by ingestion or the CSV release;
-    ``fmt`` insists on one format. A missing file raises ``FileNotFoundError`` naming the table,
+    ``fmt`` insists on one format, and ``missing`` lists the CSV texts that stand for a missing
+    cell beside the empty one. A missing file raises ``FileNotFoundError`` naming the table,
     unless ``optional`` is set: then an empty table with the declared schema is returned, so
-    dependent results come out empty. A table without its key columns raises ``ValueError``.
+    dependent results come out empty. A table without its key columns or one of ``needed``
+    raises ``ValueError``.
     """
     check_name(name)
     schema = typed_schema(name) if typed else STORED[name]
-    raw = read_stored(spark, data_dir, name, fmt)
+    raw = read_stored(spark, data_dir, name, fmt, missing)
     if raw is None:
         if optional and name not in REQUIRED:
             return spark.createDataFrame([], schema)
         raise FileNotFoundError(f"table {name!r} not found in {data_dir}")
-    if absent := [c for c in _NEEDED.get(name, ()) if c not in raw.columns]:
+    if absent := [c for c in dict.fromkeys([*_NEEDED.get(name, ()), *needed]) if c not in raw.columns]:
         raise ValueError(f"table {name!r} in {data_dir} lacks {', '.join(absent)}")
     return bind_by_name(raw, schema)
 
@@ -147,12 +174,14 @@ def optional_scan(spark: SparkSession, data_dir: str, name: str, fmt: str | None
     return read_table(spark, data_dir, name, fmt, optional=True)
 
 
-def read_stored(spark: SparkSession, data_dir: str, name: str, fmt: str | None = None) -> DataFrame | None:
+def read_stored(
+    spark: SparkSession, data_dir: str, name: str, fmt: str | None = None, missing: Sequence[str] = MISSING_TOKENS
+) -> DataFrame | None:
     """A table exactly as stored (its own columns, no binding), or None when absent."""
     for kind in [fmt] if fmt else ["parquet", "csv"]:
         path = table_path(data_dir, name, kind)
         try:
-            return _read_csv(spark, path, name) if kind == "csv" else spark.read.parquet(path)
+            return _read_csv(spark, path, missing) if kind == "csv" else _read_parquet(spark, path)
         except AnalysisException as exc:
             if exc.getCondition() != "PATH_NOT_FOUND":
                 raise

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from marketlens.operators import demand
-from marketlens.plans import advice, exports, forecasting, inputs, marketplace, segments
+from marketlens.plans import advice, buyers, exports, forecasting, inputs, logistics, marketplace, segments
 
 
 def plan_text(df) -> str:
@@ -41,7 +41,7 @@ def test_grouped_equals_separate(spark, data_root):
 
 def query_functions():
     found = []
-    for module in (marketplace, segments, forecasting, advice, exports):
+    for module in (marketplace, segments, buyers, logistics, forecasting, advice, exports):
         for name, fn in vars(module).items():
             if inspect.isfunction(fn) and hasattr(fn, "__wrapped__") and fn.__module__ == module.__name__:
                 found.append(pytest.param(fn, id=name))

@@ -102,3 +102,12 @@ def test_table_without_its_key_fails(spark, scratch):
     orders.write.parquet(f"{scratch}/other/market_orders.parquet")
     with pytest.raises(ValueError, match="market_orders.*order_id"):
         marketplace.business_overview(spark, f"{scratch}/other")
+
+
+def test_schemas_are_looked_up_once(spark, scratch):
+    src = write_tables(spark, scratch, tea_shop())
+    first = read_table(spark, src, "customers").schema
+    spark.sparkContext.setJobGroup("second look", "")
+    assert read_table(spark, src, "customers").schema == first
+    assert spark.sparkContext.statusTracker().getJobIdsForGroup("second look") == []
+    spark.sparkContext.setJobGroup("", "")
