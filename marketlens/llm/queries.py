@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.llm import (
+    archives,
     fertility,
     lexicon_prints,
     packing,
@@ -118,3 +119,24 @@ def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tokens of every document, and whether they exceed the context."""
     path = tokenizer_path(BYTE_IDS)
     return token_counts.count_tokens(documents(spark, data_dir), path, CONTEXT_TOKENS)
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes all pages to web archives that hold every payload once, and reads these back."""
+    pages, folder = spark.read.parquet(f"{data_dir}/pages.parquet"), fresh_dir(spark, "archives")
+    index = archives.index_archives(archives.write_archives(pages, folder), folder)
+    return archives.resolve_revisits(index)
+
+
+ARCHIVED_PAGES_SQL = f"""
+WITH p AS (
+  SELECT page_id, strlen(COALESCE(html, '')) AS payload_bytes, sha1(COALESCE(html, '')) AS payload_digest FROM pages
+),
+originals AS (
+  SELECT payload_digest, MAX(page_id) AS original FROM p WHERE payload_bytes >= {archives.LEAST_BYTES} GROUP BY 1
+)
+SELECT page_id, payload_bytes, payload_digest,
+       CASE WHEN page_id < original THEN 'revisit' ELSE 'response' END AS record_type,
+       CASE WHEN page_id < original THEN original END AS refers_to
+FROM p LEFT JOIN originals USING (payload_digest)
+"""
