@@ -145,6 +145,6 @@ def _fit(
     names.setBinary(True)
     # Spark averages the loss over the rows, so the penalty shrinks with them.
     learner = LogisticRegression(
-        labelCol=label, regParam=1 / rows, standardization=False, maxIter=500, tol=precision, aggregationDepth=3
+        labelCol=label, regParam=1 / rows, standardization=False, maxIter=500, tol=precision
     )
     return names, learner.fit(_vectors(table, names, measures).select(label, "features"))
