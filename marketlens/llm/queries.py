@@ -12,6 +12,7 @@ from marketlens.llm import (
     fertility,
     lexicon_prints,
     packing,
+    phrases,
     pieces,
     repeats,
     secrets,
@@ -140,3 +141,8 @@ SELECT page_id, payload_bytes, payload_digest,
        CASE WHEN page_id < original THEN original END AS refers_to
 FROM p LEFT JOIN originals USING (payload_digest)
 """
+
+
+def language_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The phrases of every language whose words stand together most often against apart."""
+    return phrases.collocations(documents(spark, data_dir))
