@@ -29,7 +29,7 @@ ENDS = b".,;:!?\n\x0b\x0c\r"
 BREAK = b"\xff"
 TO_BREAK = bytes.maketrans(ENDS, BREAK * len(ENDS))
 #: Text bytes counted at once in a task.
-BLOCK = 8 << 20
+BLOCK = 4 << 20
 #: Bits of each map, in groups of the size that Spark builds.
 MAP_BITS, GROUP_BITS = 25, 15
 #: How many pairs above the threshold there are in the first round for each phrase wanted, and
@@ -39,9 +39,9 @@ SCALE = 1_000_000
 UNKNOWN = "und"
 
 
-def word_blocks(texts: list[str]) -> Iterator[tuple[list[bytes], int]]:
-    """The words and breaks of the texts in blocks, and how many of a block are the last ones of
-    the block before, which phrases may begin with."""
+def word_blocks(texts: list[str]) -> Iterator[tuple[np.ndarray, pa.Array, int]]:
+    """The texts in blocks: a number for every word or break, the word that each number stands for,
+    and how many of a block are the last ones of the block before, which phrases may begin with."""
     spaced = b" " + BREAK + b" "
     data = spaced.join(t.encode().lower().translate(TO_BREAK).replace(BREAK, spaced) for t in texts)
     at, tail = 0, []
@@ -51,8 +51,10 @@ def word_blocks(texts: list[str]) -> Iterator[tuple[list[bytes], int]]:
             end = data.find(b" ", at + BLOCK)
             end = len(data) if end < 0 else end
         words = tail + data[at:end].split()
-        yield words, len(tail)
+        coded, before = pa.array(words, pa.binary()).dictionary_encode(), len(tail)
         at, tail = end, words[-2:]
+        del words
+        yield coded.indices.to_numpy(), coded.dictionary, before
 
 
 def pair_hashes(first: np.ndarray, second: np.ndarray) -> np.ndarray:
@@ -66,10 +68,10 @@ def _pair_hash(lang: Column, first: Column, second: Column) -> Column:
     return turned.bitwiseXOR(F.xxhash64(second)).bitwiseXOR(F.xxhash64(lang))
 
 
-def count_block(words: list[bytes], before: int, size: int, lang: str, maps: dict[str, np.ndarray] | None):
+def count_block(
+    ids: np.ndarray, known: pa.Array, before: int, size: int, lang: str, maps: dict[str, np.ndarray] | None
+) -> tuple[pa.Array, pa.Array]:
     """Phrases of `size` words in a block, with their counts; with `maps`, only triples that matter."""
-    coded = pa.array(words, pa.binary()).dictionary_encode()
-    ids, known = coded.indices.to_numpy().astype(np.int64), coded.dictionary
     n = len(known)
     breaks = pc.index(known, pa.scalar(BREAK, pa.binary())).as_py()
     # What lies wholly in the last words of the block before was counted there.
@@ -86,7 +88,7 @@ def count_block(words: list[bytes], before: int, size: int, lang: str, maps: dic
         a, b = starts, starts + 1
         starts = starts[often[a] & often[b] & (grows[a] & ends[b] | settled[a] | settled[b])]
     # Numbers of phrases: one digit per word would overflow for three, so pairs are numbered first.
-    codes = ids[starts]
+    codes = ids[starts].astype(np.int64)
     for i in range(1, size):
         if i > 1:
             codes = np.unique(codes, return_inverse=True)[1]
@@ -107,9 +109,9 @@ def count_phrases(docs: DataFrame, sizes: tuple[int, ...], maps: dict[str, np.nd
     shared = docs.sparkSession.sparkContext.broadcast(maps) if maps is not None else None
 
     def counted(texts: list[str], lang: str) -> Iterator[pa.RecordBatch]:
-        for words, before in word_blocks(texts):
+        for block in word_blocks(texts):
             for size in sizes:
-                phrases, counts = count_block(words, before, size, lang, shared and shared.value)
+                phrases, counts = count_block(*block, size, lang, shared and shared.value)
                 same = [pa.repeat(lang, len(counts)), pa.repeat(pa.scalar(size, pa.int32()), len(counts))]
                 yield pa.RecordBatch.from_arrays([*same, phrases, counts], names)
 
