@@ -14,6 +14,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,7 +25,15 @@ from marketlens.llm.text import slices
 WORD = re.compile("[A-Za-zÀ-ÿ]+")
 #: Letters by how common they are in European languages, dealt out so that groups are of like weight.
 GROUPS = 10
-LETTERS = {c: i % GROUPS for i, c in enumerate("eainrstolducmpgbvfhqyxjkwz")}
+COMMON = "eainrstolducmpgbvfhqyxjkwz"
+LETTERS = {c: i % GROUPS for i, c in enumerate(COMMON)}
+#: Within a task every common letter has a level of its own; all others share a few.
+COLUMNS = len(COMMON) + 6
+PLACES = np.array([COMMON.find(chr(c)) if chr(c) in COMMON else len(COMMON) + c % 6 for c in range(256)])
+#: Branches with so few words are not split further; asked words compared with them at once.
+LEAF_WORDS, BATCH = 128, 4096
+#: Letters at each end of a word that are compared for many pairs at once.
+WIDTH = 23
 #: Words that a cell of the dealt part of the trie holds at most, unless all levels are dealt.
 CELL_WORDS = 5000
 
@@ -48,35 +57,70 @@ def reachable(counts: tuple[int, ...]) -> Iterator[tuple[int, ...]]:
                 yield tuple(c + (k == i) - (k == j) for k, c in enumerate(counts))
 
 
+def letter_matrix(words: list[str]) -> np.ndarray:
+    """How often every word has each letter: one row per word, COLUMNS counts."""
+    sizes = np.fromiter(map(len, words), np.int64, len(words))
+    codes = np.frombuffer("".join(words).encode("latin-1"), np.uint8)
+    cells = np.repeat(np.arange(len(words)) * COLUMNS, sizes) + PLACES[codes]
+    return np.bincount(cells, minlength=len(words) * COLUMNS).reshape(-1, COLUMNS).clip(max=127).astype(np.int8)
+
+
+def letter_bits(counts: np.ndarray) -> np.ndarray:
+    """One bit for every letter that a word has, and one for every letter that it has twice: one
+    edit changes two at most."""
+    return np.packbits(np.hstack([counts > 0, counts > 1]), axis=1).view(np.uint64).ravel()
+
+
+def word_ends(words: list[str], edge: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The first WIDTH letters of every word, the last WIDTH from behind, and its length. `edge`
+    closes both, so that two words with different edges differ somewhere."""
+    first = "".join(w[:WIDTH].ljust(WIDTH, "\0") + edge for w in words)
+    last = "".join(w[: -WIDTH - 1 : -1].ljust(WIDTH, "\0") + edge for w in words)
+    rows = (np.frombuffer(x.encode("latin-1"), np.uint8).reshape(-1, WIDTH + 1) for x in (first, last))
+    return *rows, np.fromiter(map(len, words), np.int64, len(words))
+
+
 class LetterTrie:
-    """Words by the counts of their letter groups, one level per group."""
-
-    def __init__(self) -> None:
-        self._root: dict = {}
-
-    def add(self, word: str, n: int) -> None:
-        *upper, last = letter_counts(word)
-        node = self._root
-        for count in upper:
-            node = node.setdefault(count, {})
-        node.setdefault(last, []).append((word, n))
-
-    def near(self, word: str) -> Iterator[tuple[str, int]]:
-        """Words of which one edit makes `word`."""
-        counts = letter_counts(word)
-        nodes = [(self._root, 0, 1, 1)]
+    """Words arranged by how often they have each letter, one letter per level."""
+
+    def __init__(self, words: list[str]) -> None:
+        self.words, self._counts = words, letter_matrix(words)
+        self._bits, self._ends = letter_bits(self._counts), word_ends(words, "\1")
+
+    def near(self, asked: list[str]) -> Iterator[tuple[int, int]]:
+        """Places of an asked word and of a stored word that one edit makes it.
+
+        The search goes down with all asked words at once and drops, branch by branch, those that
+        have spent more than one surplus or one missing letter.
+        """
+        own = letter_matrix(asked)
+        bits, ends = letter_bits(own), word_ends(asked, "\2")
+        none = np.zeros(len(asked), np.int8)
+        nodes = [(0, np.arange(len(self.words)), np.arange(len(asked)), none, none)]
         while nodes:
-            node, level, surplus, missing = nodes.pop()
-            if level == GROUPS:
-                yield from (entry for entry in node if one_edit_apart(word, entry[0]))
+            level, stored, live, surplus, missing = nodes.pop()
+            if len(stored) <= LEAF_WORDS or level == COLUMNS:
+                yield from self._verified(asked, ends, bits, live, stored)
                 continue
-            count = counts[level]
-            if count in node:
-                nodes.append((node[count], level + 1, surplus, missing))
-            if surplus and count + 1 in node:
-                nodes.append((node[count + 1], level + 1, 0, missing))
-            if missing and count - 1 in node:
-                nodes.append((node[count - 1], level + 1, surplus, 0))
+            counts, wanted = self._counts[stored, level], own[live, level]
+            for count in np.unique(counts):
+                more = surplus + np.maximum(count - wanted, 0)
+                less = missing + np.maximum(wanted - count, 0)
+                stay = (more <= 1) & (less <= 1)
+                if stay.any():
+                    nodes.append((level + 1, stored[counts == count], live[stay], more[stay], less[stay]))
+
+    def _verified(self, asked: list[str], ends: tuple, bits: np.ndarray, live: np.ndarray, stored: np.ndarray) -> Iterator[tuple[int, int]]:
+        for at in range(0, len(live), BATCH):
+            part = live[at : at + BATCH]
+            i, j = np.nonzero(np.bitwise_count(bits[part, None] ^ self._bits[None, stored]) <= 2)
+            i, j = part[i], stored[j]
+            same = sum((a[i] != b[j]).argmax(1) for a, b in zip(ends[:2], self._ends[:2], strict=True))
+            longest = np.maximum(ends[2][i], self._ends[2][j])
+            possible = (same >= longest - 1) | (longest > WIDTH)
+            for x, y in zip(i[possible].tolist(), j[possible].tolist(), strict=True):
+                if one_edit_apart(asked[x], self.words[y]):
+                    yield x, y
 
 
 def one_edit_apart(a: str, b: str) -> bool:
@@ -134,20 +178,33 @@ def near_words(words: DataFrame) -> DataFrame:
     word, with its form_n. Ties go to the first in code-point order."""
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        trie, own = LetterTrie(), None
+        stored, own, trie = [], None, None
         for batch in batches:
-            rows = []
+            waiting: dict[bytes, list[str]] = {}
+            rows: list[tuple] = []
             for cell, asked, word, n in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                if not asked:
+                if asked and cell == own:
+                    waiting.setdefault(cell, []).append(word)
+                elif not asked:
                     if cell != own:
-                        trie, own = LetterTrie(), cell
-                    trie.add(word, n)
-                elif cell == own and (found := list(trie.near(word))):
-                    form, most = min(found, key=lambda entry: (-entry[1], entry[0]))
-                    rows.append((word, len(found), -most, form))
+                        rows += answers(trie, stored, waiting.pop(own, []))
+                        stored, own, trie = [], cell, None
+                    stored.append((word, n))
+            if waiting:
+                trie = trie or LetterTrie([w for w, _ in stored])
+                rows += answers(trie, stored, waiting[own])
             columns = zip(*rows, strict=True) if rows else [[]] * 4
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names)
 
+    def answers(trie: LetterTrie | None, stored: list[tuple[str, int]], asked: list[str]) -> Iterator[tuple]:
+        if not asked:
+            return
+        found: dict[int, list[tuple[int, str]]] = {}
+        for i, place in (trie or LetterTrie([w for w, _ in stored])).near(asked):
+            word, n = stored[place]
+            found.setdefault(i, []).append((-n, word))
+        yield from ((asked[i], len(near), *min(near)) for i, near in found.items())
+
     names, types = ["word", "n_near", "less", "form"], [pa.string(), pa.int64(), pa.int64(), pa.string()]
     levels = _dealt_levels(words)
     stored, asked = (_cells(words, levels, copies).withColumn("asked", F.lit(copies)) for copies in (False, True))
