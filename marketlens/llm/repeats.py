@@ -1,6 +1,7 @@
 """Removal of long strings that occur more than once in a corpus, byte by byte.
 
-Every string of WINDOW bytes holds an anchor: the least of the hashes of its ANCHOR-byte parts.
+Strings of `window` bytes are compared, WINDOW unless stated. Each holds an anchor: the least of the
+hashes of its ANCHOR-byte parts.
 Equal strings have equal anchors at the same place, so strings need comparing only where their
 anchors agree. Neighbouring strings with one anchor form a segment, and most segments are settled
 by counting: they are alone with their anchor, or occur twice as a whole. The others are laid
@@ -25,9 +26,6 @@ from marketlens.llm.storage import scratch
 from marketlens.llm.text import slices
 
 WINDOW, ANCHOR = 400, 32
-#: Places that the anchor of a window can have, and columns of aligned segments.
-PLACES = WINDOW - ANCHOR + 1
-COLUMNS = PLACES - 1 + WINDOW
 #: Bytes of a text that are searched for anchors at once.
 CHUNK = 1 << 20
 #: Different segments with one anchor beyond which their strings are counted one by one instead
@@ -38,6 +36,13 @@ BLANK = 0xFF
 BLOCK = 4096
 
 
+def places_of(window: int) -> int:
+    """Places that the anchor of a window can have."""
+    if window < ANCHOR:
+        raise ValueError(f"windows need {ANCHOR} bytes or more, not {window}")
+    return window - ANCHOR + 1
+
+
 def anchor_hashes(data: np.ndarray) -> np.ndarray:
     """A 64-bit hash of every ANCHOR-byte part, by doubling the length that a hash covers."""
     found = data.astype(np.uint64) + np.uint64(1)
@@ -51,23 +56,23 @@ def anchor_hashes(data: np.ndarray) -> np.ndarray:
     return found * np.uint64(0x94D049BB133111EB)
 
 
-def segments(data: bytes) -> list[tuple[int, int, int, int, int]]:
+def segments(data: bytes, window: int = WINDOW) -> list[tuple[int, int, int, int, int]]:
     """Runs of windows with one anchor: start, windows, place of the anchor in the first window,
     anchor and digest of all their bytes (both as signed 64-bit integers)."""
-    found = []
-    for at in range(0, len(data) - WINDOW + 1, CHUNK):
-        part = np.frombuffer(data[at : at + CHUNK + WINDOW - 1], np.uint8)
+    found, room = [], places_of(window)
+    for at in range(0, len(data) - window + 1, CHUNK):
+        part = np.frombuffer(data[at : at + CHUNK + window - 1], np.uint8)
         hashes = anchor_hashes(part)
         # The low bits hold the place, so that the first of equal hashes is the least.
         low = np.uint64(2 * CHUNK - 1)
         ranked = hashes & ~low | np.arange(len(hashes), dtype=np.uint64)
-        blocks = np.full(-(-len(hashes) // PLACES) * PLACES, ~np.uint64(0))
+        blocks = np.full(-(-len(hashes) // room) * room, ~np.uint64(0))
         blocks[: len(hashes)] = ranked
-        rows = blocks.reshape(-1, PLACES)
+        rows = blocks.reshape(-1, room)
         ahead = np.minimum.accumulate(rows[:, ::-1], 1)[:, ::-1].ravel()
         behind = np.minimum.accumulate(rows, 1).ravel()
-        n = len(part) - WINDOW + 1
-        places = (np.minimum(ahead[:n], behind[PLACES - 1 : PLACES - 1 + n]) & low).astype(np.int64)
+        n = len(part) - window + 1
+        places = (np.minimum(ahead[:n], behind[room - 1 : room - 1 + n]) & low).astype(np.int64)
         starts = np.flatnonzero(np.diff(places, prepend=-1))
         sizes = np.diff(starts, append=n)
         anchors = hashes[places[starts]].view(np.int64)
@@ -75,12 +80,12 @@ def segments(data: bytes) -> list[tuple[int, int, int, int, int]]:
         for start, size, lead, anchor in zip(
             (starts + at).tolist(), sizes.tolist(), leads.tolist(), anchors.tolist(), strict=True
         ):
-            digest = xxhash.xxh3_64_intdigest(data[start : start + size + WINDOW - 1])
+            digest = xxhash.xxh3_64_intdigest(data[start : start + size + window - 1])
             found.append((start, size, lead, anchor, digest - (1 << 63)))
     return found
 
 
-def find_segments(docs: DataFrame) -> DataFrame:
+def find_segments(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     """Different segments of every text, with all places where the text has them."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -89,7 +94,7 @@ def find_segments(docs: DataFrame) -> DataFrame:
                 done: list[tuple] = []
                 for doc, own, value in zip(*(c.to_pylist() for c in rows.columns), strict=True):
                     known: dict[tuple, list[int]] = {}
-                    for start, *segment in segments(value.encode()):
+                    for start, *segment in segments(value.encode(), window):
                         known.setdefault(tuple(segment), []).append(start)
                     done += [(doc, own, *s, starts) for s, starts in known.items()]
                 if done:
@@ -100,13 +105,14 @@ def find_segments(docs: DataFrame) -> DataFrame:
     long, int_ = pa.int64(), pa.int32()
     types = [long, long, int_, int_, long, long, pa.list_(int_)]
     fields = "doc long, own long, size int, lead int, anchor long, digest long, starts array<int>"
-    return docs.where(F.octet_length("text") >= WINDOW).mapInArrow(run, fields)
+    return docs.where(F.octet_length("text") >= window).mapInArrow(run, fields)
 
 
 class SegmentColumns:
     """Aligned segments in a temporary file, one column of symbols after the other per block."""
 
-    def __init__(self) -> None:
+    def __init__(self, window: int = WINDOW) -> None:
+        self.window, self.width = window, places_of(window) - 1 + window
         self._file = tempfile.TemporaryFile()
         self._blocks: list[tuple[int, int]] = []
         self.count = 0
@@ -114,7 +120,7 @@ class SegmentColumns:
     def append(self, pieces: list[bytes], places: list[int]) -> None:
         for at in range(0, len(pieces), BLOCK):
             block = pieces[at : at + BLOCK]
-            rows = np.full((len(block), COLUMNS), BLANK, np.uint8)
+            rows = np.full((len(block), self.width), BLANK, np.uint8)
             for row, piece, place in zip(rows, block, places[at : at + BLOCK]):
                 row[place : place + len(piece)] = np.frombuffer(piece, np.uint8)
             self._blocks.append((self._file.seek(0, 2), len(block)))
@@ -140,18 +146,19 @@ def repeated_windows(
     agree, and else none.
     """
     n = columns.count
+    window, room = columns.window, places_of(columns.window)
     order = np.arange(n)
     common = np.zeros(n + 1, np.uint16)
     last = np.full(n, -1)
-    for c in range(COLUMNS - 1, -1, -1):
+    for c in range(columns.width - 1, -1, -1):
         symbols = columns.column(c)[order]
         moved = np.argsort(symbols, kind="stable")
         order, symbols = order[moved], symbols[moved]
         shared = np.minimum.reduceat(common, moved + 1) + np.uint16(1)
         common[1:n] = np.where(symbols[1:] == symbols[:-1], shared[: n - 1], 0)
-        if c >= PLACES:
+        if c >= room:
             continue
-        long = common >= WINDOW
+        long = common >= window
         found = np.zeros(n, bool)
         found[order[long[:-1] | long[1:]]] = True
         found &= (places <= c) & (c < places + sizes)
@@ -165,13 +172,13 @@ def repeated_windows(
         yield row, int(-places[row]), int(last[row] - places[row])
 
 
-def sort_segments(pieces: DataFrame) -> DataFrame:
+def sort_segments(pieces: DataFrame, window: int = WINDOW) -> DataFrame:
     """Repeated runs of windows among segments that share their anchor."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        columns, held = SegmentColumns(), []
+        columns, held = SegmentColumns(window), []
         for batch in batches:
-            places = PLACES - 1 - batch.column("lead").to_numpy()
+            places = places_of(window) - 1 - batch.column("lead").to_numpy()
             columns.append(batch.column("piece").to_pylist(), places.tolist())
             names = ("anchor", "digest", "size")
             held.append([places, *(batch.column(x).to_numpy() for x in names)])
@@ -191,7 +198,7 @@ def sort_segments(pieces: DataFrame) -> DataFrame:
 DECISION = "anchor long, digest long, first long, last long"
 
 
-def count_windows(pieces: DataFrame) -> DataFrame:
+def count_windows(pieces: DataFrame, window: int = WINDOW) -> DataFrame:
     """The same as `sort_segments` by counting every window's digest, however many there are."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -200,7 +207,7 @@ def count_windows(pieces: DataFrame) -> DataFrame:
             for row in batch.to_pylist():
                 windows = range(row["size"])
                 piece = row["piece"]
-                own = [digest(piece[i : i + WINDOW]) - (1 << 63) for i in windows]
+                own = [digest(piece[i : i + window]) - (1 << 63) for i in windows]
                 columns = [[row["anchor"]] * len(own), [row["digest"]] * len(own), own, [*windows]]
                 names = ["anchor", "digest", "window", "at"]
                 yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names)
@@ -212,7 +219,7 @@ def count_windows(pieces: DataFrame) -> DataFrame:
     )
 
 
-def _cut_pieces(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+def _cut_pieces(docs: DataFrame, wanted: DataFrame, window: int) -> DataFrame:
     """The bytes of the wanted segments, each from one document that has it."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -222,7 +229,7 @@ def _cut_pieces(docs: DataFrame, wanted: DataFrame) -> DataFrame:
                 for value, parts in zip(rows.column("text"), rows.column("parts"), strict=True):
                     data = value.as_py().encode()
                     for p in parts.as_py():
-                        piece = data[p["start"] : p["start"] + p["size"] + WINDOW - 1]
+                        piece = data[p["start"] : p["start"] + p["size"] + window - 1]
                         done.append(p | {"piece": piece})
                 yield pa.RecordBatch.from_pylist(done, schema)
 
@@ -242,15 +249,16 @@ def _keyed(docs: DataFrame, text: str) -> DataFrame:
     )
 
 
-def find_repeats(docs: DataFrame, text: str = "text") -> DataFrame:
-    """Where texts have strings of WINDOW bytes that start anywhere else too, own text included.
+def find_repeats(docs: DataFrame, text: str = "text", window: int = WINDOW) -> DataFrame:
+    """Where texts have strings of `window` bytes that start anywhere else too, own text included.
 
     Returns doc (doc_id, or the least integer without one), own (hash of the text) and runs, an
     array of first and last starts of such strings in bytes. Texts without any are left out.
     """
+    places_of(window)  # fails here if it is too short, not in a task
     texts = _keyed(docs, text).select("doc", "own", F.coalesce(text, F.lit("")).alias("text"))
     with scratch(docs.sparkSession, "repeats") as work:
-        found = work.stored("segments", find_segments(texts.select("doc", "own", "text")))
+        found = work.stored("segments", find_segments(texts.select("doc", "own", "text"), window))
         source = F.struct("doc", "own", F.col("starts")[0].alias("start"))
         kinds = found.groupBy("anchor", "digest", "size", "lead").agg(
             F.sum(F.size("starts")).alias("times"), F.min(source).alias("source")
@@ -259,9 +267,9 @@ def find_repeats(docs: DataFrame, text: str = "text") -> DataFrame:
         shared = kinds.groupBy("anchor").agg(F.count("*").alias("kinds"), F.min("times").alias("least"))
         shared = shared.where("kinds > 1 and least = 1").drop("least")
         wanted = kinds.join(shared, "anchor").select("*", "source.*")
-        pieces = work.stored("pieces", _cut_pieces(texts, wanted))
-        sorted_ = sort_segments(pieces.where(F.col("kinds") <= CROWD))
-        counted = count_windows(pieces.where(F.col("kinds") > CROWD))
+        pieces = work.stored("pieces", _cut_pieces(texts, wanted, window))
+        sorted_ = sort_segments(pieces.where(F.col("kinds") <= CROWD), window)
+        counted = count_windows(pieces.where(F.col("kinds") > CROWD), window)
         whole = kinds.where("times > 1").select(
             "anchor", "digest", F.lit(0).cast("long").alias("first"), (F.col("size") - 1).alias("last")
         )
@@ -274,14 +282,14 @@ def find_repeats(docs: DataFrame, text: str = "text") -> DataFrame:
         return decided.groupBy("doc", "own").agg(F.flatten(F.collect_list("runs")).alias("runs")).checkpoint()
 
 
-def removed_spans(runs: list[dict] | None) -> list[tuple[int, int]]:
+def removed_spans(runs: list[dict] | None, window: int = WINDOW) -> list[tuple[int, int]]:
     """Maximal spans of bytes that the strings starting in `runs` cover."""
     spans: list[list[int]] = []
     for first, last in sorted((r["first"], r["last"]) for r in runs or ()):
         if spans and first <= spans[-1][1]:
-            spans[-1][1] = max(spans[-1][1], last + WINDOW)
+            spans[-1][1] = max(spans[-1][1], last + window)
         else:
-            spans.append([first, last + WINDOW])
+            spans.append([first, last + window])
     return [(a, b) for a, b in spans]
 
 
@@ -317,18 +325,18 @@ def repeat_digests(docs: DataFrame, text: str = "text") -> DataFrame:
     return joined.mapInArrow(run, fields)
 
 
-def remove_repeats(docs: DataFrame, text: str = "text") -> DataFrame:
-    """The same rows and columns, with repeated strings cut out of the texts. Characters that
-    lose a byte go as a whole; a text may end up empty."""
+def remove_repeats(docs: DataFrame, text: str = "text", window: int = WINDOW) -> DataFrame:
+    """The same rows and columns, with repeated strings of `window` bytes cut out of the texts.
+    Characters that lose a byte go as a whole. A text may end up empty; null texts stay null."""
 
     @F.udf("string", useArrow=True)
     def cut(value: str | None, runs: list | None) -> str | None:
         if not value or runs is None:
             return value
-        return without(value.encode(), removed_spans(runs)).decode(errors="ignore")
+        return without(value.encode(), removed_spans(runs, window)).decode(errors="ignore")
 
     names = {"doc": "_doc", "own": "_own", "runs": "_runs"}
     keys = {"_doc": F.coalesce("doc_id", F.lit(-(1 << 63))), "_own": F.xxhash64(text)}
-    found = find_repeats(docs, text).withColumnsRenamed(names)
+    found = find_repeats(docs, text, window).withColumnsRenamed(names)
     joined = docs.withColumns(keys).join(found, ["_doc", "_own"], "left")
     return joined.withColumn(text, cut(text, "_runs")).select(docs.columns)
