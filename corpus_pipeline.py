@@ -15,6 +15,10 @@ from marketlens.llm.text import tokenizer_path
 from marketlens.session import fresh_dir
 
 
+#: Passages of over 50 words have more bytes than this in any language with an alphabet.
+REPEATED_BYTES = 200
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that a model of the labels in `data_dir` takes for harmless."""
     model = queries.toxicity_model(spark, docs, data_dir)
@@ -27,8 +31,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """All documents without the long strings that occur more than once."""
-    return _counted(repeats.remove_repeats(docs))
+    """All documents without the passages that occur more than once."""
+    return _counted(repeats.remove_repeats(docs, window=REPEATED_BYTES))
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
