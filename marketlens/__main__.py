@@ -20,12 +20,13 @@ from marketlens.plans import (
     forecasting,
     logistics,
     marketplace,
+    records,
     release,
     segments,
 )
 from marketlens.streaming import queries as streaming
 
-MODULES = (marketplace, segments, buyers, logistics, feedback, forecasting, advice, exports, release, streaming)
+MODULES = (marketplace, segments, buyers, logistics, feedback, forecasting, advice, exports, records, release, streaming)
 
 
 def catalogue() -> dict:

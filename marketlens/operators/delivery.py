@@ -7,7 +7,7 @@ arrival during the promised day (after its midnight) is late; a null estimate is
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.functions.columns import SECONDS_PER_DAY, elapsed_days, half_even, money, money_sum
@@ -15,18 +15,27 @@ from marketlens.operators.geo import great_circle_km
 from marketlens.operators.grouping import Keys, grouped_agg, keys
 
 
+def is_delivered() -> Column:
+    return F.col("order_purchase_timestamp").isNotNull() & F.col("order_delivered_customer_date").isNotNull()
+
+
+def days_to_customer() -> Column:
+    return elapsed_days("order_purchase_timestamp", "order_delivered_customer_date")
+
+
+def is_late() -> Column:
+    late = F.col("order_delivered_customer_date") > F.col("order_estimated_delivery_date")
+    return F.coalesce(late, F.lit(False))
+
+
 def delivery_facts(orders: DataFrame, keep: Keys = ()) -> DataFrame:
     """One row per delivered order row: ``delivery_days`` (fractional) and ``is_late``."""
-    return orders.where(
-        F.col("order_purchase_timestamp").isNotNull() & F.col("order_delivered_customer_date").isNotNull()
-    ).select(
+    return orders.where(is_delivered()).select(
         "order_id",
         "order_status",
         *keys(keep),
-        elapsed_days("order_purchase_timestamp", "order_delivered_customer_date").alias("delivery_days"),
-        F.coalesce(
-            F.col("order_delivered_customer_date") > F.col("order_estimated_delivery_date"), F.lit(False)
-        ).alias("is_late"),
+        days_to_customer().alias("delivery_days"),
+        is_late().alias("is_late"),
     )
 
 

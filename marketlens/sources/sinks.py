@@ -79,3 +79,10 @@ def materialize(df: DataFrame, path: str) -> DataFrame:
     their lineage starts at the table, so a lost executor does not recompute the job."""
     df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def materialize_by(df: DataFrame, path: str, column: str) -> DataFrame:
+    """As ``materialize``, with one folder per value of ``column`` (nulls have their own). Rows
+    are gathered by that value into files of like size; a value with many rows gets several."""
+    df.hint("rebalance", F.col(column)).write.mode("errorifexists").partitionBy(column).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)  # there may be no file

@@ -27,6 +27,10 @@ def _norm(v):
         return None
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None)
+    if isinstance(v, dict):
+        v = tuple(v.values())
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm(x) for x in v)
     return v
 
 
@@ -47,6 +51,8 @@ def _close(a, b) -> bool:
         return a is None and b is None
     if isinstance(a, float) or isinstance(b, float):
         return math.isclose(float(a), float(b), rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, tuple):
+        return len(a) == len(b) and all(map(_close, a, b))
     return a == b
 
 

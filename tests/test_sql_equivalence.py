@@ -6,11 +6,11 @@ import inspect
 
 import pytest
 
-from marketlens.plans import buyers, exports, feedback, forecasting, logistics, marketplace, segments
+from marketlens.plans import buyers, exports, feedback, forecasting, logistics, marketplace, records, segments
 from marketlens.streaming import queries as streaming
 from tests.compare import assert_same_rows, duckdb_tables, rows_of_spark, rows_of_sql
 
-MODULES = (marketplace, segments, buyers, logistics, feedback, forecasting, exports, streaming)
+MODULES = (marketplace, segments, buyers, logistics, feedback, forecasting, exports, records, streaming)
 
 
 def pairs():
