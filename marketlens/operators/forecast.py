@@ -29,7 +29,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlens.functions.columns import half_even, round_count
+from marketlens.functions.columns import bound, half_even, round_count
 from marketlens.operators.grouping import Keys, grouped_agg, keys
 from marketlens.settings import HORIZON, MODEL_NAME, TRAIN_END
 
@@ -75,22 +75,30 @@ def origin_features(series: DataFrame, by: Keys = (), horizon: int = HORIZON) ->
     )
 
 
-def _trend_parts(hist: Column) -> tuple[Column, Column, Column]:
-    """Least-squares intercept and slope of ``hist`` on x = 0..w-1, and w (null when w < 2)."""
-    w = F.size(hist).cast("double")
-    sy = F.aggregate(hist, F.lit(0.0), lambda acc, v: acc + v)
-    sxy = F.aggregate(F.transform(hist, lambda v, i: v * i), F.lit(0.0), lambda acc, v: acc + v)
-    sx = w * (w - 1) / 2
-    sxx = (w - 1) * w * (2 * w - 1) / 6
-    den = w * sxx - sx * sx
-    slope = F.when(w >= 2, (w * sxy - sx * sy) / den)
-    intercept = F.when(w >= 2, (sy - slope * sx) / w)
-    return intercept, slope, w
+def trend_line(hist: Column) -> Column:
+    """Least-squares ``intercept`` and ``slope`` of ``hist`` on x = 0..w-1, null when w < 2, and ``w``."""
+    sums = F.struct(
+        F.size(hist).cast("double").alias("w"),
+        _total(hist).alias("sy"),
+        _total(F.transform(hist, lambda v, i: v * i)).alias("sxy"),
+    )
+
+    def slope(s: Column) -> Column:
+        w = s["w"]
+        sx = w * (w - 1) / 2
+        sxx = (w - 1) * w * (2 * w - 1) / 6
+        return F.when(w >= 2, (w * s["sxy"] - sx * s["sy"]) / (w * sxx - sx * sx))
+
+    def line(s: Column, b: Column) -> Column:
+        w = s["w"]
+        intercept = F.when(w >= 2, (s["sy"] - b * (w * (w - 1) / 2)) / w)
+        return F.struct(intercept.alias("intercept"), b.alias("slope"), w.alias("w"))
 
+    return bound(sums, lambda s: bound(slope(s), lambda b: line(s, b)))
 
-def trend_at(hist: Column, h: Column | int) -> Column:
-    a, b, w = _trend_parts(hist)
-    return a + b * (w + h)
+
+def trend_at(line: Column, h: Column | int) -> Column:
+    return line["intercept"] + line["slope"] * (line["w"] + h)
 
 
 def season_at(hist: Column, h: Column | int) -> Column:
@@ -98,9 +106,9 @@ def season_at(hist: Column, h: Column | int) -> Column:
     return F.when(F.size(hist) >= SEASON, F.element_at(hist, (F.lit(h) % SEASON) + 1))
 
 
-def predict(n: Column, hist: Column, ma: Column, h: Column | int) -> Column:
-    """The blended prediction for step ``h`` (0-based) from an origin's features."""
-    trend = trend_at(hist, h)
+def predict(n: Column, hist: Column, ma: Column, line: Column, h: Column | int) -> Column:
+    """The blended prediction for step ``h`` (0-based) from an origin's features and its trend line."""
+    trend = trend_at(line, h)
     short = F.greatest(F.lit(0.0), round_count(0.6 * ma + 0.4 * trend))
     full = F.greatest(F.lit(0.0), round_count(0.5 * season_at(hist, h) + 0.3 * trend + 0.2 * ma))
     return (
@@ -125,24 +133,28 @@ def training_origins(series: DataFrame, by: Keys = (), cutoff: dt.date = TRAIN_E
     cutoff_month = F.trunc(F.lit(cutoff), "month")
     entry = F.struct("month", F.col("order_count").cast("long").alias("order_count"))
     months = grouped_agg(validate_series(series), by, F.array_sort(F.collect_list(entry)).alias("_months"))
-    split = months.select(
-        *by,
+    split = F.struct(
         F.filter("_months", lambda m: m["month"] <= cutoff_month).alias("train"),
         F.filter("_months", lambda m: m["month"] > cutoff_month).alias("later"),
     )
-    n = F.size("train")
-    return split.select(
-        *by,
-        F.when(n > 0, F.element_at("train", -1)["month"]).alias("origin_month"),
-        n.cast("long").alias("n"),
-        F.when(n > 0, _last_values("train", TREND_WINDOW)).alias("hist"),
-        F.when(n > 0, _mean(_last_values("train", MA_WINDOW))).alias("ma"),
-        "train",
-        "later",
-    )
 
+    def features(entries: Column) -> Column:
+        train = entries["train"]
+        n = F.size(train)
+        return F.struct(
+            F.when(n > 0, F.element_at(train, -1)["month"]).alias("origin_month"),
+            n.cast("long").alias("n"),
+            F.when(n > 0, _last_values(train, TREND_WINDOW)).alias("hist"),
+            F.when(n > 0, _mean(_last_values(train, MA_WINDOW))).alias("ma"),
+            train.alias("train"),
+            entries["later"].alias("later"),
+        )
+
+    # There is always one entry; Spark would build the array again to look for empty ones.
+    return months.select(*by, F.inline_outer(F.transform(F.array(split), features)))
 
-def _last_values(entries: str, count: int) -> Column:
+
+def _last_values(entries: Column, count: int) -> Column:
     """``order_count`` of the last ``count`` entries, or of all when there are fewer."""
     tail = F.slice(entries, F.greatest(F.size(entries) - (count - 1), F.lit(1)), F.lit(count))
     return F.transform(tail, lambda m: m["order_count"])
@@ -170,7 +182,10 @@ def ensemble_forecast(origins: DataFrame, by: Keys = (), cutoff: dt.date = TRAIN
         *by,
         F.col("step").cast("int").alias("step"),
         "month",
-        predict(F.col("n"), F.col("hist"), F.col("ma"), F.col("step") - 1).alias("predicted_order_count"),
+        bound(
+            trend_line(F.col("hist")),
+            lambda line: predict(F.col("n"), F.col("hist"), F.col("ma"), line, F.col("step") - 1),
+        ).alias("predicted_order_count"),
     )
 
 
@@ -180,7 +195,7 @@ def _total(arr: Column) -> Column:
 
 def _mean(arr: Column) -> Column:
     """Mean of an array's values, null for an empty array."""
-    return F.when(F.size(arr) > 0, _total(arr) / F.size(arr))
+    return bound(arr, lambda a: F.when(F.size(a) > 0, _total(a) / F.size(a)))
 
 
 def _scores(errors: Column) -> tuple[Column, Column]:
@@ -194,20 +209,18 @@ def _scores(errors: Column) -> tuple[Column, Column]:
 def _forecast_rows(origins: DataFrame, by: list[str], cutoff: dt.date, horizon: int) -> DataFrame:
     """Origins with ``forecast``: an array of forecast months, their predictions and actuals."""
     base = F.coalesce("origin_month", F.trunc(F.lit(cutoff), "month"))
-    predicted = F.transform(_steps(horizon), lambda step: F.struct(
-        F.add_months(base, step).alias("month"),
-        predict(F.col("n"), F.col("hist"), F.col("ma"), step - 1).alias("predicted_order_count"),
-    ))
-    actual = F.map_from_entries("later")
-    return origins.withColumn("forecast", predicted).withColumn("_actual", actual).withColumn(
-        "forecast",
-        F.transform("forecast", lambda f: F.struct(
-            f["month"].alias("month"),
-            f["predicted_order_count"].alias("predicted_order_count"),
-            F.col("_actual")[f["month"]].alias("actual_order_count"),
-        )),
+    inputs = F.struct(
+        base.alias("base"), trend_line(F.col("hist")).alias("line"), F.map_from_entries("later").alias("actual")
     )
 
+    def month(x: Column, step: Column) -> Column:
+        count = predict(F.col("n"), F.col("hist"), F.col("ma"), x["line"], step - 1)
+        return bound(F.add_months(x["base"], step), lambda m: F.struct(
+            m.alias("month"), count.alias("predicted_order_count"), x["actual"][m].alias("actual_order_count")
+        ))
+
+    return origins.withColumn("forecast", bound(inputs, lambda x: F.transform(_steps(horizon), lambda s: month(x, s))))
+
 
 def forecast_demand(series: DataFrame, by: Keys = (), cutoff: dt.date = TRAIN_END, horizon: int = HORIZON) -> DataFrame:
     """Whole forecasting step: validate, train to the cutoff, predict, score on actuals.
@@ -220,9 +233,10 @@ def forecast_demand(series: DataFrame, by: Keys = (), cutoff: dt.date = TRAIN_EN
     scored = F.filter("forecast", lambda f: f["actual_order_count"].isNotNull())
     errors = F.transform(scored, lambda f: (f["predicted_order_count"] - f["actual_order_count"]).cast("double"))
     rmse, mae = _scores(F.col("_errors"))
+    spread = F.inline_outer if horizon > 0 else F.inline  # as for the origins
     return (
         rows.select(*by, "forecast", errors.alias("_errors"))
-        .select(*by, F.inline("forecast"), rmse.alias("rmse"), mae.alias("mae"))
+        .select(*by, spread("forecast"), rmse.alias("rmse"), mae.alias("mae"))
         .select(F.lit(MODEL_NAME).alias("model_name"), *by, "month", "predicted_order_count", "actual_order_count", "rmse", "mae")
         .orderBy(*by, "month")
     )
@@ -295,15 +309,14 @@ def moving_average_forecast(origins: DataFrame, by: Keys = ()) -> DataFrame:
 def linear_trend_forecast(origins: DataFrame, by: Keys = (), cutoff: dt.date = TRAIN_END, horizon: int = HORIZON) -> DataFrame:
     """Intercept, slope and extrapolated trend per step; series need 2 training months."""
     by = keys(by)
-    a, b, _ = _trend_parts(F.col("hist"))
     cal = forecast_calendar(origins.where(F.col("n") >= 2), by, cutoff, horizon)
-    return cal.select(
+    return cal.withColumn("_line", trend_line(F.col("hist"))).select(
         *by,
         F.col("step").cast("int"),
         "month",
-        a.alias("intercept"),
-        b.alias("slope"),
-        trend_at(F.col("hist"), F.col("step") - 1).alias("trend"),
+        "_line.intercept",
+        "_line.slope",
+        trend_at(F.col("_line"), F.col("step") - 1).alias("trend"),
     )
 
 
@@ -332,7 +345,11 @@ def forecast_backtest(series: DataFrame, by: Keys = (), cutoff: dt.date = TRAIN_
         (F.col("n") >= 2) & (F.col("month") <= cutoff_month)
     )
     steps = F.sequence(F.lit(0), F.lit(horizon - 1)) if horizon > 0 else F.array().cast("array<int>")
-    preds = F.transform(steps, lambda h: predict(F.col("n"), F.col("hist"), F.col("ma"), h).cast("double"))
+    features = F.col("n"), F.col("hist"), F.col("ma")
+    preds = bound(
+        trend_line(F.col("hist")),
+        lambda line: F.transform(steps, lambda h: predict(*features, line, h).cast("double")),
+    )
     errors = F.slice(
         F.zip_with(preds, F.col("future"), lambda p, a: p - a), 1, F.least(F.size("future"), F.lit(max(horizon, 0)))
     ) if horizon > 0 else F.array().cast("array<double>")
@@ -357,13 +374,13 @@ MODELS = ("ensemble", "seasonal", "trend", "moving_average")
 CHOICE_MONTHS = SEASON + HORIZON
 
 
-def model_predictions(n: Column, hist: Column, ma: Column, h: Column | int) -> dict[str, Column]:
+def model_predictions(n: Column, hist: Column, ma: Column, line: Column, h: Column | int) -> dict[str, Column]:
     """What each of ``MODELS`` predicts for step ``h``: whole counts, none below 0."""
     count = lambda value: F.greatest(F.lit(0.0), round_count(value)).cast("long")
     return {
-        "ensemble": predict(n, hist, ma, h),
+        "ensemble": predict(n, hist, ma, line, h),
         "seasonal": count(season_at(hist, h)),
-        "trend": count(trend_at(hist, h)),
+        "trend": count(trend_at(line, h)),
         "moving_average": count(ma),
     }
 
@@ -403,7 +420,9 @@ def choose_models(series: DataFrame, by: Keys, cutoff: dt.date = TRAIN_END, hori
     ).where("_trained")
     steps = F.sequence(F.lit(0), F.lit(horizon - 1))
     features = F.col("n"), F.col("hist"), F.col("ma")
-    made = F.transform(steps, lambda h: F.struct(*(v.alias(k) for k, v in model_predictions(*features, h).items())))
+    made = bound(trend_line(F.col("hist")), lambda line: F.transform(steps, lambda h: F.struct(
+        *(v.alias(k) for k, v in model_predictions(*features, line, h).items())
+    )))
     rows = origins.select(*by, "month", "n", "future", made.alias("_made"))
     scored = (F.col("n") >= SEASON) & (F.add_months("month", horizon) <= cutoff_month)
 

@@ -73,3 +73,10 @@ def test_command_line_catalogue():
 def test_orders_are_read_once(spark, data_root, query):
     text = plan_text(query(spark, f"{data_root}/sf0.001"))
     assert sum("FileScan" in line and "market_orders" in line for line in text.splitlines()) == 1
+
+
+@pytest.mark.parametrize("query", [forecasting.demand_forecast_by_seller, forecasting.forecast_timeline])
+def test_forecast_inputs_are_computed_once(spark, data_root, query):
+    """The months are split into training and later ones once, and the trend is fitted once."""
+    text = query(spark, f"{data_root}/sf0.01")._jdf.queryExecution().optimizedPlan().toString()
+    assert text.count("filter(") <= 3 and text.count("sxy,") == 1
