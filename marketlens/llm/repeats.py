@@ -3,9 +3,9 @@
 Strings of `window` bytes are compared, WINDOW unless stated. Each holds an anchor: the least of the
 hashes of its ANCHOR-byte parts.
 Equal strings have equal anchors at the same place, so strings need comparing only where their
-anchors agree. Neighbouring strings with one anchor form a segment, and most segments are settled
-by counting: they are alone with their anchor, or occur twice as a whole. The others are laid
-under each other by anchor and sorted column by column, as a Burrows-Wheeler transform of many
+anchors agree. Neighbouring strings with one anchor form a segment. One that occurs once and is
+alone with its anchor repeats nothing. Of all others one copy, with its count, is laid under
+those of the same anchor, and they are sorted column by column, as a Burrows-Wheeler transform of many
 documents is built: each round puts one more symbol before every segment and updates the order of
 their suffixes and the prefixes that neighbours in this order share.
 """
@@ -136,9 +136,10 @@ class SegmentColumns:
 
 
 def repeated_windows(
-    columns: SegmentColumns, places: np.ndarray, sizes: np.ndarray
+    columns: SegmentColumns, places: np.ndarray, sizes: np.ndarray, times: np.ndarray
 ) -> Iterator[tuple[int, int, int]]:
-    """Runs of windows that another segment has too: row, first and last window.
+    """Runs of windows that occur elsewhere too: row, first and last window. A row stands for
+    `times` equal segments, whose suffixes would be neighbours that agree to the end.
 
     From the last column to the first, every segment gets one more symbol in front. A stable
     sort by that symbol keeps `order`, the sorted suffixes. Two neighbours share one byte more
@@ -159,7 +160,7 @@ def repeated_windows(
         if c >= room:
             continue
         long = common >= window
-        found = np.zeros(n, bool)
+        found = times > 1
         found[order[long[:-1] | long[1:]]] = True
         found &= (places <= c) & (c < places + sizes)
         ended = np.flatnonzero((last >= 0) & ~found)
@@ -180,12 +181,12 @@ def sort_segments(pieces: DataFrame, window: int = WINDOW) -> DataFrame:
         for batch in batches:
             places = places_of(window) - 1 - batch.column("lead").to_numpy()
             columns.append(batch.column("piece").to_pylist(), places.tolist())
-            names = ("anchor", "digest", "size")
+            names = ("anchor", "digest", "size", "times")
             held.append([places, *(batch.column(x).to_numpy() for x in names)])
         if not held:
             return
-        places, anchors, digests, sizes = map(np.concatenate, zip(*held, strict=True))
-        found = np.array([*repeated_windows(columns, places, sizes)], np.int64).reshape(-1, 3)
+        places, anchors, digests, sizes, times = map(np.concatenate, zip(*held, strict=True))
+        found = np.array([*repeated_windows(columns, places, sizes, times)], np.int64).reshape(-1, 3)
         rows = found[:, 0]
         yield pa.RecordBatch.from_arrays(
             [pa.array(x) for x in (anchors[rows], digests[rows], found[:, 1], found[:, 2])],
@@ -208,12 +209,13 @@ def count_windows(pieces: DataFrame, window: int = WINDOW) -> DataFrame:
                 windows = range(row["size"])
                 piece = row["piece"]
                 own = [digest(piece[i : i + window]) - (1 << 63) for i in windows]
-                columns = [[row["anchor"]] * len(own), [row["digest"]] * len(own), own, [*windows]]
-                names = ["anchor", "digest", "window", "at"]
+                same = [[row[name]] * len(own) for name in ("anchor", "digest", "times")]
+                columns = [*same, own, [*windows]]
+                names = ["anchor", "digest", "times", "window", "at"]
                 yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names)
 
-    windows = pieces.mapInArrow(run, "anchor long, digest long, window long, at long")
-    often = windows.groupBy("anchor", "window").count().where("count > 1").drop("count")
+    windows = pieces.mapInArrow(run, "anchor long, digest long, times long, window long, at long")
+    often = windows.groupBy("anchor", "window").agg(F.sum("times").alias("n")).where("n > 1").drop("n")
     return windows.join(often, ["anchor", "window"]).select(
         "anchor", "digest", F.col("at").alias("first"), F.col("at").alias("last")
     )
@@ -233,12 +235,12 @@ def _cut_pieces(docs: DataFrame, wanted: DataFrame, window: int) -> DataFrame:
                         done.append(p | {"piece": piece})
                 yield pa.RecordBatch.from_pylist(done, schema)
 
-    names = ["anchor", "digest", "size", "lead", "kinds"]
+    names = ["anchor", "digest", "size", "lead", "kinds", "times"]
     long, int_ = pa.int64(), pa.int32()
-    schema = pa.schema([*zip(names, [long, long, int_, int_, long], strict=True), ("piece", pa.binary())])
+    schema = pa.schema([*zip(names, [long, long, int_, int_, long, long], strict=True), ("piece", pa.binary())])
     parts = F.collect_list(F.struct(*names, "start")).alias("parts")
     by_doc = wanted.groupBy("doc", "own").agg(parts)
-    fields = "anchor long, digest long, size int, lead int, kinds long, piece binary"
+    fields = "anchor long, digest long, size int, lead int, kinds long, times long, piece binary"
     return docs.join(by_doc, ["doc", "own"]).select("text", "parts").mapInArrow(run, fields)
 
 
@@ -264,21 +266,15 @@ def find_repeats(docs: DataFrame, text: str = "text", window: int = WINDOW) -> D
             F.sum(F.size("starts")).alias("times"), F.min(source).alias("source")
         )
         kinds = work.stored("kinds", kinds)
-        shared = kinds.groupBy("anchor").agg(F.count("*").alias("kinds"), F.min("times").alias("least"))
-        shared = shared.where("kinds > 1 and least = 1").drop("least")
-        wanted = kinds.join(shared, "anchor").select("*", "source.*")
+        shared = kinds.groupBy("anchor").agg(F.count("*").alias("kinds"))
+        wanted = kinds.join(shared, "anchor").where("kinds > 1 or times > 1").select("*", "source.*")
         pieces = work.stored("pieces", _cut_pieces(texts, wanted, window))
         sorted_ = sort_segments(pieces.where(F.col("kinds") <= CROWD), window)
         counted = count_windows(pieces.where(F.col("kinds") > CROWD), window)
-        whole = kinds.where("times > 1").select(
-            "anchor", "digest", F.lit(0).cast("long").alias("first"), (F.col("size") - 1).alias("last")
-        )
-        alone = kinds.where("times = 1").select("anchor", "digest")
-        partial = sorted_.union(counted).join(alone, ["anchor", "digest"], "left_semi")
         runs = F.transform(
             "starts", lambda s: F.struct((s + F.col("first")).alias("first"), (s + F.col("last")).alias("last"))
         )
-        decided = found.join(whole.union(partial), ["anchor", "digest"]).select("doc", "own", runs.alias("runs"))
+        decided = found.join(sorted_.union(counted), ["anchor", "digest"]).select("doc", "own", runs.alias("runs"))
         return decided.groupBy("doc", "own").agg(F.flatten(F.collect_list("runs")).alias("runs")).checkpoint()
 
 
