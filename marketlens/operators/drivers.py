@@ -2,6 +2,8 @@
 
 Models are fitted with Spark ML, which sums gradients over the partitions, so no rows are
 sampled or gathered. Facts are plain columns; categories and states become 0/1 factors.
+The joined facts are stored once in the session's checkpoint folder: counting, fitting and
+scoring each read them, and would otherwise join all tables again.
 """
 
 from __future__ import annotations
@@ -17,6 +19,7 @@ from marketlens.functions.columns import elapsed_days
 from marketlens.operators.delivery import delivery_facts
 from marketlens.operators.geo import great_circle_km
 from marketlens.operators.reviews import LOW_SCORE, scored_reviews
+from marketlens.sources import sinks
 
 # ------------------------------------------------------------------ late deliveries
 
@@ -35,7 +38,7 @@ def purchase_facts(orders: DataFrame, items: DataFrame) -> DataFrame:
         F.max(F.struct("seller_lat", "seller_lng")).alias("_from"),
         F.sum("freight_value").alias("_freight"),
         F.sum("product_weight_g").alias("_weight"),
-        F.count_distinct("seller_id").alias("_sellers"),
+        F.size(F.collect_set("seller_id")).alias("_sellers"),
     )
     km = great_circle_km(F.col("_from.seller_lat"), F.col("_from.seller_lng"), F.col("buyer_lat"), F.col("buyer_lng"))
     days = F.greatest(elapsed_days("order_purchase_timestamp", "order_estimated_delivery_date"), F.lit(0.5))
@@ -76,6 +79,8 @@ def late_delivery_risk(facts: DataFrame, since: dt.date) -> DataFrame:
     late_risk and is_late (null without a delivery time). Without any known outcome, or when
     all were alike, every order gets the same risk: (late + 1) / (known + 2).
     """
+    times = ("order_purchase_timestamp", "order_delivered_customer_date", "order_estimated_delivery_date")
+    facts = _stored(facts.select("order_id", *times, *PURCHASE_FACTS, "state"), "purchase_facts")
     past = known_outcomes(facts, since)
     late, known = past.agg(F.sum("late"), F.count(F.lit(1))).first()
     new = facts.where(F.col("order_purchase_timestamp") >= F.lit(since).cast("timestamp_ntz"))
@@ -130,6 +135,10 @@ def low_score_drivers(reviews: DataFrame, orders: DataFrame, categories: DataFra
 # ------------------------------------------------------------------ fitting
 
 
+def _stored(rows: DataFrame, label: str) -> DataFrame:
+    return sinks.materialize(rows, sinks.work_dir(rows.sparkSession, label))
+
+
 def _vectors(rows: DataFrame, names: CountVectorizerModel, measures: tuple[str, ...]) -> DataFrame:
     return VectorAssembler(inputCols=[*measures, "_named"], outputCol="features").transform(names.transform(rows))
 

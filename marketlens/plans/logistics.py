@@ -14,11 +14,11 @@ from marketlens.plans.marketplace import DELIVERY_FACTS_CTE
 
 def _located_orders(spark: SparkSession, data_dir: str, centroids: DataFrame) -> DataFrame:
     """One row per order id with its buyer's state and coordinate."""
-    orders = inputs.orders(spark, data_dir).dropDuplicates(["order_id"])
-    found = customers.with_customer(
-        orders, inputs.table(spark, data_dir, "customers"), ["customer_state", "customer_zip_code_prefix"]
-    )
-    return geo.located(found, "customer_zip_code_prefix", centroids, "buyer")
+    buyers = geo.located(inputs.table(spark, data_dir, "customers"), "customer_zip_code_prefix", centroids, "buyer")
+    # Ids are made distinct last, so that the rows lie by order id for what is joined next.
+    return customers.with_customer(
+        inputs.orders(spark, data_dir), buyers, ["customer_state", "buyer_lat", "buyer_lng"]
+    ).dropDuplicates(["order_id"])
 
 
 def _located_items(spark: SparkSession, data_dir: str, centroids: DataFrame) -> DataFrame:

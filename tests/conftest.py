@@ -39,3 +39,14 @@ def write_tables(spark, root: str, tables: dict[str, list[tuple]]) -> str:
     for name, rows in tables.items():
         spark.createDataFrame(rows, STORED[name]).write.parquet(f"{root}/{name}.parquet")
     return root
+
+
+def counting(rows, seen):
+    """``rows``, adding to the accumulator ``seen`` each row that a job computes."""
+
+    def run(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    return rows.mapInArrow(run, rows.schema)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from marketlens.operators import drivers, geo
 from marketlens.plans import logistics
-from tests.conftest import write_tables
+from tests.conftest import counting, write_tables
 from tests.fixtures import tea_shop, ts
 
 
@@ -95,3 +95,17 @@ def test_outcomes_due_later_are_not_learned_from(spark):
     fields = "order_id string, order_purchase_timestamp timestamp_ntz, order_delivered_customer_date timestamp_ntz, order_estimated_delivery_date timestamp_ntz"
     found = drivers.known_outcomes(spark.createDataFrame([early, due], fields), dt.date(2018, 6, 1)).collect()
     assert [(r.order_id, r.late) for r in found] == [("b", 1.0)]
+
+
+def test_purchase_facts_are_computed_once(spark):
+    bought, arrived = ts("2018-05-01 00:00"), ts("2018-05-05 00:00")
+    promised = [ts("2018-05-04 00:00"), ts("2018-05-06 00:00")]
+    rows = [(f"past {i}", bought, arrived, promised[i % 2], ["SP"], *map(float, range(i, i + 9))) for i in range(6)]
+    rows.append(("new", ts("2018-06-02 00:00"), None, ts("2018-06-09 00:00"), ["SP"], *[1.0] * 9))
+    times = "order_purchase_timestamp", "order_delivered_customer_date", "order_estimated_delivery_date"
+    fields = ["order_id string", *(f"{c} timestamp_ntz" for c in times), "state array<string>", *(f"{c} double" for c in drivers.PURCHASE_FACTS)]
+    seen = spark.sparkContext.accumulator(0)
+    facts = counting(spark.createDataFrame(rows, ", ".join(fields)), seen)
+    found = drivers.late_delivery_risk(facts, dt.date(2018, 6, 1)).collect()
+    assert [(r.order_id, r.is_late) for r in found] == [("new", None)] and 0 < found[0].late_risk < 1
+    assert seen.value == len(rows)
