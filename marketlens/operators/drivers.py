@@ -110,15 +110,17 @@ def low_score_drivers(reviews: DataFrame, orders: DataFrame, categories: DataFra
     regression with half the sum of squared coefficients as penalty. Returns factor,
     odds_ratio and reviews (where the factor isn't 0); no rows if no score or every score is low.
     """
-    named = categories.groupBy("order_id").agg(F.collect_set(F.concat(F.lit("category:"), "category")).alias("_categories"))
+    named = categories.groupBy("order_id").agg(F.collect_set("category").alias("_categories"))
     delivered = delivery_facts(orders, ["customer_state"]).join(named, "order_id", "left")
     state = F.concat(F.lit("state:"), "customer_state")
+    labels = F.transform(F.coalesce("_categories", F.array().cast("array<string>")), lambda c: F.concat(F.lit("category:"), c))
     rows = scored_reviews(reviews).join(delivered, "order_id").select(
         (F.col("review_score") <= LOW_SCORE).cast("double").alias("low"),
         F.col("is_late").cast("double").alias("late"),
         "delivery_days",
-        F.array_compact(F.concat(F.coalesce("_categories", F.array().cast("array<string>")), F.array(state))).alias("named"),
+        F.array_compact(F.concat(labels, F.array(state))).alias("named"),
     )
+    rows = _stored(rows, "score_factors")
     measures = ("late", "delivery_days")
     low, known, *used = rows.agg(F.sum("low"), F.count(F.lit(1)), *(F.count_if(F.col(m) != 0) for m in measures)).first()
     if not low or low == known:

@@ -7,9 +7,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from marketlens.operators import reviews
+from marketlens.operators import drivers, reviews
 from marketlens.plans import feedback, inputs
 from marketlens.sources.schemas import STORED
+from tests.conftest import counting
+from tests.fixtures import ts
 
 
 def test_words():
@@ -71,3 +73,20 @@ def test_no_drivers_without_low_scores(spark, tmp_path):
     tables = tea_shop()
     tables["order_reviews"] = [r for r in tables["order_reviews"] if r[2] > 2]
     assert feedback.low_score_drivers(spark, write_tables(spark, str(tmp_path), tables)).count() == 0
+
+
+def test_scored_deliveries_are_joined_once(spark):
+    bought, arrived = ts("2018-05-01 00:00"), ts("2018-05-05 00:00")
+    orders = [(str(i), "delivered", bought, arrived, arrived, "SP") for i in range(6)]
+    times = "order_purchase_timestamp", "order_delivered_customer_date", "order_estimated_delivery_date"
+    fields = ["order_id string", "order_status string", *(f"{c} timestamp_ntz" for c in times), "customer_state string"]
+    scores = [(f"r{i}", str(i), 1 + i % 5, None, None, None, None) for i in range(6)]
+    seen = spark.sparkContext.accumulator(0)
+    found = drivers.low_score_drivers(
+        spark.createDataFrame(scores, STORED["order_reviews"]),
+        counting(spark.createDataFrame(orders, ", ".join(fields)), seen),
+        spark.createDataFrame([("0", "tea"), ("0", "cups"), ("1", "tea")], "order_id string, category string"),
+    ).collect()
+    expected = {"late": 0, "delivery_days": 6, "category:tea": 2, "category:cups": 1, "state:SP": 6}
+    assert {r.factor: r.reviews for r in found} == expected
+    assert seen.value == len(orders)
